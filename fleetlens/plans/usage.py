@@ -44,8 +44,9 @@ def install_period_cube(installs: DataFrame, as_of: str | dt.date = DEFAULT_AS_O
                         app: str = DEFAULT_APP) -> DataFrame:
     """Active rows per (build, platform, arch, release) and period, wide.
 
-    One scan serves the version, platform and release reports: each re-sums
-    this small aggregate to its own keys.
+    When the version, platform and release reports run together (the nightly
+    snapshot), one scan serves all three: each re-sums this aggregate to its
+    own keys.  Run alone, each report aggregates only its own keys.
     """
     return period_counts(app_installs(installs, app), "updated_at",
                          ["app_build", "os_platform", "os_arch", "os_release"], as_of)
@@ -54,7 +55,8 @@ def install_period_cube(installs: DataFrame, as_of: str | dt.date = DEFAULT_AS_O
 def users_by_platform(installs: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF,
                       app: str = DEFAULT_APP, cube: DataFrame | None = None) -> DataFrame:
     """Active installations per period, platform and architecture (raw values)."""
-    cube = cube if cube is not None else install_period_cube(installs, as_of, app)
+    cube = cube if cube is not None else period_counts(
+        app_installs(installs, app), "updated_at", ["os_platform", "os_arch"], as_of)
     wide = sum_period_counts(cube.withColumnRenamed("os_platform", "platform")
                              .withColumnRenamed("os_arch", "arch"), ["platform", "arch"])
     return unpivot_periods(wide, ["platform", "arch"], "user_count")
@@ -68,7 +70,8 @@ def users_by_os_release(installs: DataFrame, as_of: str | dt.date = DEFAULT_AS_O
     the first aggregation, and the two label columns are kept apart, so a
     release holding ``:`` is reported whole.
     """
-    cube = cube if cube is not None else install_period_cube(installs, as_of, app)
+    cube = cube if cube is not None else period_counts(
+        app_installs(installs, app), "updated_at", ["os_platform", "os_release"], as_of)
     releases = sum_period_counts(cube, ["os_platform", "os_release"])
     grouped = releases.select(
         F.col("os_platform").alias("platform"),
@@ -97,7 +100,8 @@ def users_by_version(installs: DataFrame, aliases: DataFrame,
                      as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP,
                      cube: DataFrame | None = None) -> DataFrame:
     """Active installations per period and normalised release version."""
-    cube = cube if cube is not None else install_period_cube(installs, as_of, app)
+    cube = cube if cube is not None else period_counts(
+        app_installs(installs, app), "updated_at", ["app_build"], as_of)
     per_build = sum_period_counts(cube, ["app_build"])
     versions = build_versions(per_build, aliases)
     wide = sum_period_counts(versions, ["version"])
