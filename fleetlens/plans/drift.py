@@ -85,8 +85,11 @@ def decoded_files(repo_files: DataFrame, paths: list[str] | None = None) -> Data
     """One row per (repo_id, path) with decoded ``raw`` bytes, ``content`` text and ``status``.
 
     Copies of a (repo_id, path) are identical rows, so keeping one is exact.
+    A frame that is already decoded (see :func:`audit_files`) is only filtered.
     """
     files = repo_files if paths is None else repo_files.filter(F.col("path").isin(paths))
+    if "status" in repo_files.columns:
+        return files
     files = files.dropDuplicates(["repo_id", "path"])
     raw = body_bytes("content", "encoding")
     return (files.withColumn("raw", raw)
@@ -95,6 +98,23 @@ def decoded_files(repo_files: DataFrame, paths: list[str] | None = None) -> Data
             .drop("content").withColumnRenamed("text", "content"))
 
 
+def audit_paths(templates: list[Template]) -> list[str]:
+    """Every path an audit check reads: manifest, marker, lock file, yarn files, templates."""
+    fixed = [MANIFEST_PATH, OPT_OUT_MARKER, FORBIDDEN_PATH, PACKAGE_JSON, YARNRC]
+    return fixed + [t.path for t in templates if t.path not in fixed]
+
+
+def audit_files(repo_files: DataFrame, templates: list[Template]) -> DataFrame:
+    """The files the audit reads, decoded once and checkpointed for all checks.
+
+    The export is scanned once with a path filter, so READMEs, sources and
+    other bodies never leave the scan; the small decoded result is written to
+    the checkpoint folder and every check reads it instead of the export.
+    """
+    work_dir(repo_files.sparkSession)
+    return decoded_files(repo_files, audit_paths(templates)).checkpoint()
+
+
 def managed_repos(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """Unarchived org repositories named with a module prefix that hold a manifest."""
     prefix_ok = F.lit(False)
@@ -227,6 +247,8 @@ def yarnrc_policy_gaps(managed: DataFrame, repo_files: DataFrame,
 def change_plan(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
                 org: str = DEFAULT_ORG) -> DataFrame:
     """Every planned file change of managed repositories, tagged with its commit step."""
+    if "status" not in repo_files.columns:
+        repo_files = audit_files(repo_files, templates)
     managed = managed_repos(repos, repo_files, org)
     step = {name: (order, message) for order, name, message in STEPS}
 
@@ -247,10 +269,12 @@ def change_plan(repos: DataFrame, repo_files: DataFrame, templates: list[Templat
     upgrades = tag(package_manager_upgrades(managed, repo_files)
                    .withColumn("path", F.lit(PACKAGE_JSON)),
                    "yarn", F.lit("update"), none, F.col("new_content"))
+    # A readable file has a gap exactly when a script or age-gate setting is
+    # missing (a missing list alone is never a gap), so the rows come straight
+    # from one inspection.
     rc = yarnrc_inspection(managed, repo_files)
-    rc_changes = (yarnrc_policy_gaps(managed, repo_files, rc)
-                  .filter(F.col("action") != "needs_review").select("repo_id").distinct()
-                  .join(rc, on="repo_id").withColumn("path", F.lit(YARNRC)))
+    rc_changes = (rc.filter(F.col("rc.readable") & (~F.col("rc.has_scripts") | ~F.col("rc.has_gate")))
+                  .withColumn("path", F.lit(YARNRC)))
     rc_rows = tag(rc_changes, "yarn", F.lit("update"), none, F.col("rc.amended"))
     changes = workflow.unionByName(drift).unionByName(locks).unionByName(upgrades) \
         .unionByName(rc_rows)
@@ -261,6 +285,8 @@ def change_plan(repos: DataFrame, repo_files: DataFrame, templates: list[Templat
 def compliance_report(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
                       org: str = DEFAULT_ORG) -> DataFrame:
     """One line per managed repository telling which checks pass."""
+    if "status" not in repo_files.columns:
+        repo_files = audit_files(repo_files, templates)
     managed = managed_repos(repos, repo_files, org)
 
     def flag(df: DataFrame, name: str) -> DataFrame:

@@ -48,8 +48,8 @@ def candidates(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     return rows.dropDuplicates(["pr_id"]).withColumn("repo", repo_of(F.col("repository_url")))
 
 
-def in_scope(df: DataFrame) -> DataFrame:
-    """Requests by the exact bot login in module or surface repositories, not protected."""
+def in_scope_condition() -> Column:
+    """Exact bot login, module or surface repository, no protected package in the title."""
     prefix_ok = F.lit(False)
     for prefix in REPO_PREFIXES:
         prefix_ok = prefix_ok | F.col("repo").startswith(prefix)
@@ -57,7 +57,12 @@ def in_scope(df: DataFrame) -> DataFrame:
     protected = F.lit(False)
     for package in PROTECTED_PACKAGES:
         protected = protected | title.contains(package)
-    return df.filter((F.col("user_login") == F.lit(BOT_LOGIN)) & prefix_ok & ~protected)
+    return (F.col("user_login") == F.lit(BOT_LOGIN)) & prefix_ok & ~protected
+
+
+def in_scope(df: DataFrame) -> DataFrame:
+    """Requests by the exact bot login in module or surface repositories, not protected."""
+    return df.filter(in_scope_condition())
 
 
 def with_bump(df: DataFrame) -> DataFrame:
@@ -123,14 +128,16 @@ def merge_plan(prs: DataFrame, org: str = DEFAULT_ORG, limit: int = DEFAULT_LIMI
 
 
 def bot_pr_backlog(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
-    """Per repository: open candidates, how many are safe, oldest and latest activity."""
-    cands = candidates(prs, org)
-    safe = (classify(with_bump(in_scope(cands))).filter(F.col("compatible"))
-            .select("pr_id", F.lit(True).alias("_safe")))
-    joined = cands.join(safe, on="pr_id", how="left")
-    return joined.groupBy("repo").agg(
+    """Per repository: open candidates, how many are safe, oldest and latest activity.
+
+    One pass: the verdict is a column of each candidate, counted in the same
+    aggregate, so the candidates are shuffled once (by repository).
+    """
+    judged = classify(with_bump(candidates(prs, org)))
+    safe = F.coalesce(in_scope_condition() & F.col("compatible"), F.lit(False))
+    return judged.groupBy("repo").agg(
         F.count(F.lit(1)).alias("open_prs"),
-        F.count_if(F.coalesce(F.col("_safe"), F.lit(False))).alias("compatible_prs"),
+        F.count_if(safe).alias("compatible_prs"),
         F.min("created_at").alias("oldest_created_at"),
         F.max("updated_at").alias("latest_updated_at"))
 
