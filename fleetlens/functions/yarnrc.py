@@ -59,6 +59,8 @@ def inspect_text(text: str | None) -> dict:
         return unreadable
     pairs = [] if root is None else root.value
     keys = {k.value: v for k, v in pairs if isinstance(k, yaml.ScalarNode)}
+    if len(keys) != sum(isinstance(k, yaml.ScalarNode) for k, _ in pairs):
+        return unreadable  # a mapping's keys must be unique (YAML 1.2)
     has_scripts = SCRIPTS_KEY in keys
     has_gate = AGE_GATE_KEY in keys
     listed = keys.get(PREAPPROVED_KEY)

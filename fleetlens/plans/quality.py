@@ -40,16 +40,22 @@ def unknown_module_sightings(known_modules: DataFrame, module_last_seen: DataFra
 
 
 def orphan_user_sightings(installs: DataFrame, module_last_seen: DataFrame) -> DataFrame:
-    """Per module id: sightings by user ids matching no installation, and their share."""
+    """Per module id: sightings by user ids matching no installation, and their share.
+
+    Sightings are first folded to one row per (module_id, user_id) with its
+    row count, so the join with installations sees at most one row per module
+    for each user - a user holding a large share of all rows cannot skew it.
+    """
+    pairs = module_last_seen.groupBy("module_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
     known_users = installs.select(F.col("install_id").alias("user_id"), F.lit(True).alias("_known"))
-    tagged = module_last_seen.join(known_users, "user_id", "left")
+    tagged = pairs.join(known_users, "user_id", "left")
     orphan = F.col("_known").isNull()
     per_module = tagged.groupBy("module_id").agg(
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col("user_id"))).alias("orphan_users"),
-        F.count(F.lit(1)).alias("_rows"))
+        F.sum(F.when(orphan, F.col("n")).otherwise(F.lit(0))).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_users"),
+        F.sum("n").alias("_rows"))
     return (per_module.filter(F.col("orphan_rows") > 0)
-            .select("module_id", "orphan_rows", "orphan_users",
+            .select("module_id", F.col("orphan_rows").cast("bigint"), "orphan_users",
                     (F.col("orphan_rows") / F.col("_rows")).alias("share")))
 
 

@@ -68,9 +68,11 @@ def read_export_stream(spark: SparkSession, folder: str, name: str,
 
 def _change_log_writer(output: str, partition_by: list[str] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # One writer task per partition value, not one file per (task, value).
+            writer = batch.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        else:
+            writer = batch.write.mode("overwrite")
         writer.parquet(f"{output}/batch_id={batch_id}")
     return write
 

@@ -112,6 +112,7 @@ def test_plan_converges(tables):
     ("enableScripts:\nnpmMinimalAgeGate: ~\n", set()),
     ("", {"enableScripts", "npmMinimalAgeGate", "npmPreapprovedPackages:create"}),
     ("- a\n", None),
+    ("enableScripts: false\nenableScripts: true\n", None),
     ("a: [1\n", None),
 ])
 def test_yarnrc_rules(text, gaps):
