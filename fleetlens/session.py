@@ -38,13 +38,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and stored tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is read from
-    the session.  Only when it is unset (a local run) is a fresh folder made and
-    registered, so lineage cuts and state still have a home.
+    the session.  Only when it is unset and the master is local (tests, a
+    laptop) is a fresh folder made and registered; on a cluster an unset
+    setting is an error, since a machine-local folder would not be shared.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="fleetlens-")
         spark.conf.set("spark.checkpoint.dir", current)
     if spark.sparkContext.getCheckpointDir() is None:
