@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.periods import DEFAULT_AS_OF, as_date, cutoff
 from fleetlens.functions.versions import release_group
 from fleetlens.plans.usage import build_versions, module_sightings
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import read_table
 
 # Days after the reference point within which an installation must report again.
@@ -79,7 +80,10 @@ def inactivity_pipeline() -> Pipeline:
 def install_inactivity_model(installs: DataFrame, aliases: DataFrame,
                              as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Score every example: probability of stopping, trained on the train split only."""
-    examples = inactivity_examples(installs, aliases, as_of)
+    # Every pipeline stage scans its input; checkpointing the examples once
+    # keeps the fit from recomputing the normalisation join per stage.
+    work_dir(installs.sparkSession)
+    examples = inactivity_examples(installs, aliases, as_of).checkpoint()
     model = inactivity_pipeline().fit(examples.filter(F.col("split") == "train"))
     scored = model.transform(examples)
     return scored.select("install_id", "version", "platform", "release_group", "age_days", "label",

@@ -24,8 +24,8 @@ from fleetlens.plans.usage import (build_versions, module_catalog, module_sighti
 from fleetlens.session import work_dir
 from fleetlens.sources.tables import read_table
 
-# Relative standard deviation asked of HyperLogLog++ distinct counts.
-APPROX_RSD = 0.01
+# log2 of the HLL sketch size (DataSketches): 2^14 slots, about 0.8% standard error.
+SKETCH_LG_K = 14
 
 
 def recent_sightings(known_modules: DataFrame, module_last_seen: DataFrame,
@@ -105,18 +105,24 @@ def module_rank_by_users(known_modules: DataFrame, module_last_seen: DataFrame,
             .select("type", "module", "user_count", "rank"))
 
 
+def _distinct_estimate(value: F.Column) -> F.Column:
+    """Approximate distinct count of ``value`` through a mergeable HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_LG_K))
+
+
 def approx_module_usage(known_modules: DataFrame, module_last_seen: DataFrame,
                         as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """The module report with HyperLogLog++ distinct counts (zero stays exactly zero).
+    """The module report with HLL sketch distinct counts (zero stays exactly zero).
 
-    No (module, user) shuffle: each task keeps one sketch per module and
-    period, and sketches merge after the shuffle.
+    No (module, user) shuffle: each task builds one compact binary sketch per
+    module and period, and sketches are unioned after the shuffle, so a
+    module holding a tenth of all rows costs one sketch per task.  Small
+    counts are exact (the sketch keeps a list until it fills).
     """
     sightings = module_sightings(known_modules, module_last_seen).filter(
         F.col("last_seen") >= cutoff(as_of, 30))
-    aggs = [F.approx_count_distinct(F.when(F.col("last_seen") >= cutoff(as_of, d), F.col("user_id")),
-                                    APPROX_RSD).alias(f"n_{label}")
-            for label, d in PERIODS]
+    aggs = [_distinct_estimate(F.when(F.col("last_seen") >= cutoff(as_of, d), F.col("user_id")))
+            .alias(f"n_{label}") for label, d in PERIODS]
     wide = sightings.groupBy("module").agg(*aggs)
     catalog = module_catalog(known_modules).select("module")
     filled = catalog.join(wide, "module", "left").fillna(0, subset=[f"n_{l}" for l, _ in PERIODS])
@@ -124,9 +130,9 @@ def approx_module_usage(known_modules: DataFrame, module_last_seen: DataFrame,
 
 
 def approx_surface_totals(surface_last_seen: DataFrame) -> DataFrame:
-    """All-time distinct pair ids per full description, by HyperLogLog++."""
+    """All-time distinct pair ids per full description, by HLL sketch."""
     totals = surface_last_seen.groupBy("surface_description").agg(
-        F.approx_count_distinct("id", APPROX_RSD).alias("count"))
+        _distinct_estimate(F.col("id")).alias("count"))
     return totals.select(F.substring("surface_description", 1, 128).alias("description"),
                          F.col("count").cast("bigint").alias("count"))
 
