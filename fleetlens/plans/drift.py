@@ -84,13 +84,14 @@ def _str_array(values) -> Column:
 def decoded_files(repo_files: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """One row per (repo_id, path) with decoded ``raw`` bytes, ``content`` text and ``status``.
 
-    Copies of a (repo_id, path) are identical rows, so keeping one is exact.
-    A frame that is already decoded (see :func:`audit_files`) is only filtered.
+    Copies of a (repo_id, path) are identical rows, so a whole-row distinct
+    keeps exactly one (and plans as a hash aggregate).  A frame that is
+    already decoded (see :func:`audit_files`) is only filtered.
     """
     files = repo_files if paths is None else repo_files.filter(F.col("path").isin(paths))
     if "status" in repo_files.columns:
         return files
-    files = files.dropDuplicates(["repo_id", "path"])
+    files = files.distinct()
     raw = body_bytes("content", "encoding")
     return (files.withColumn("raw", raw)
             .withColumn("text", body_text("raw"))
@@ -178,7 +179,7 @@ def template_drift(managed: DataFrame, repo_files: DataFrame,
 def forbidden_files(managed: DataFrame, repo_files: DataFrame) -> DataFrame:
     """Root ``package-lock.json`` files of managed repositories, with the sha to delete."""
     locks = (repo_files.filter(F.col("path") == F.lit(FORBIDDEN_PATH))
-             .dropDuplicates(["repo_id", "path"]).select("repo_id", "path", "sha"))
+             .select("repo_id", "path", "sha").distinct())
     return managed.select("repo_id", "repo").join(locks, on="repo_id", how="inner") \
         .select("repo_id", "repo", "path", "sha")
 

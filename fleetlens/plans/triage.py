@@ -44,8 +44,13 @@ def candidates(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     rows = prs.filter(
         F.col("is_pr") & (F.col("state") == F.lit("open")) & ~F.col("repo_archived")
         & (F.col("owner") == F.lit(org)) & (F.lower(F.col("user_login")) == F.lit(BOT_LOGIN)))
-    # Copies of one pr_id are identical rows (overlapping result pages).
-    return rows.dropDuplicates(["pr_id"]).withColumn("repo", repo_of(F.col("repository_url")))
+    # Copies of one pr_id are identical rows (overlapping result pages), so a
+    # whole-row distinct keeps one per pr_id; unlike dropDuplicates on the id,
+    # it plans as a hash aggregate on the row instead of sorting first() values.
+    # On a stream, dropDuplicates is the stateful dedup operator the
+    # append-mode sink accepts.
+    unique = rows.dropDuplicates(["pr_id"]) if rows.isStreaming else rows.distinct()
+    return unique.withColumn("repo", repo_of(F.col("repository_url")))
 
 
 def in_scope_condition() -> Column:
