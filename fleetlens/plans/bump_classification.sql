@@ -1,4 +1,4 @@
--- Title versions and verdict for every in-scope candidate.
+-- Title versions and classification of every in-scope candidate.
 WITH c AS (
   SELECT DISTINCT pr_id, number, title, user_login,
          regexp_extract(repository_url, '[^/]*$', 0) AS repo

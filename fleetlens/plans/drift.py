@@ -5,7 +5,7 @@ Per-file probes of a forge become joins over the exported file table: every
 check first filters ``repo_files`` to the few paths it needs (the filter
 reaches the Parquet scan), so unrelated bodies such as lock files and READMEs
 are never decoded or shuffled.  The template table is configuration, a handful
-of rows: it is read once on the driver behind a size check and becomes column
+of rows: it is read once on the Spark driver behind a size check and becomes column
 literals, so pairing each repository with each template is a generator
 (``explode``) rather than a join.
 """
@@ -47,7 +47,7 @@ STEPS: tuple[tuple[int, str, str], ...] = (
     (4, "yarn", "chore: update yarn config"),
 )
 
-# Upper bound on configuration rows read to the driver.
+# Upper bound on configuration rows read to the Spark driver.
 MAX_TEMPLATES = 1000
 
 PLAN_SCHEMA = T.StructType([

@@ -116,7 +116,7 @@ def in_scope_prs(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
 
 
 def bump_classification(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
-    """Parsed versions and verdict for every in-scope candidate."""
+    """Parsed versions and classification of every in-scope candidate."""
     parsed = classify(with_bump(in_scope(candidates(prs, org))))
     return parsed.select("pr_id", "repo", "number", "from_version", "to_version", "compatible",
                          "reason")
@@ -135,12 +135,12 @@ def merge_plan(prs: DataFrame, org: str = DEFAULT_ORG, limit: int = DEFAULT_LIMI
 def bot_pr_backlog(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """Per repository: open candidates, how many are safe, oldest and latest activity.
 
-    One pass: the verdict is a column of each candidate, counted in the same
+    One pass: the classification is a column of each candidate, counted in the same
     aggregate, so the candidates are shuffled once (by repository).
     """
-    judged = classify(with_bump(candidates(prs, org)))
+    classified = classify(with_bump(candidates(prs, org)))
     safe = F.coalesce(in_scope_condition() & F.col("compatible"), F.lit(False))
-    return judged.groupBy("repo").agg(
+    return classified.groupBy("repo").agg(
         F.count(F.lit(1)).alias("open_prs"),
         F.count_if(safe).alias("compatible_prs"),
         F.min("created_at").alias("oldest_created_at"),
