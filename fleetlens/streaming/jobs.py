@@ -14,9 +14,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, PERIODS, cutoff
 from fleetlens.plans import triage
@@ -59,9 +61,8 @@ def read_export_stream(spark: SparkSession, folder: str, name: str,
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    from pathlib import Path
-    local = Path(path.replace("file:", ""))
-    if "://" in path and not path.startswith("file:") or local.is_dir():
+    remote = "://" in path and not path.startswith("file:")
+    if remote or Path(path.replace("file:", "")).is_dir():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -97,7 +98,7 @@ def current_from_log(spark: SparkSession, output: str, keys: list[str], value: s
     """The current table: the greatest ``value`` per key over all logged changes."""
     try:
         log = spark.read.parquet(output)
-    except Exception:  # nothing was logged: an empty input stream
+    except AnalysisException:  # nothing was logged: an empty input stream
         return spark.createDataFrame([], schema)
     return log.groupBy(*keys).agg(F.max(value).alias(value))
 
