@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, PERIODS, cutoff
-from fleetlens.functions.versions import normalize_version, release_group, version_rule
+from fleetlens.functions.versions import (normalize_version, release_channel, release_group,
+                                         version_rule)
 from fleetlens.operators.periods import (distinct_period_counts, period_counts,
                                          sum_period_counts, unpivot_periods)
 from fleetlens.sources.tables import read_table
@@ -138,6 +139,23 @@ def os_release_groups(installs: DataFrame) -> DataFrame:
                         "installs")
 
 
+def release_channel_mix(installs: DataFrame, aliases: DataFrame,
+                        as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
+    """Active installations per period, platform and release channel.
+
+    Tracks how much of the field runs beta and nightly ("main") builds.  Rows
+    are reduced to one per (build, platform) before the channel is derived.
+    """
+    wide = period_counts(app_installs(installs, app), "updated_at", ["app_build", "os_platform"], as_of)
+    labelled = wide.join(aliases.select("app_build", F.col("version").alias("_alias")),
+                         on="app_build", how="left")
+    grouped = labelled.select(F.col("os_platform").alias("platform"),
+                              release_channel("app_build", "_alias").alias("channel"),
+                              *[F.col(f"n_{label}") for label, _ in PERIODS])
+    summed = sum_period_counts(grouped, ["platform", "channel"])
+    return unpivot_periods(summed, ["platform", "channel"], "user_count")
+
+
 # ---------------------------------------------------------------- modules
 
 
@@ -180,6 +198,24 @@ def module_usage(known_modules: DataFrame, module_last_seen: DataFrame,
     return unpivot_periods(filled, ["module"], "user_count", keep_zero=True)
 
 
+def module_reach(known_modules: DataFrame, module_last_seen: DataFrame,
+                 as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each catalog module's share of the installations using any counted module, per period.
+
+    The denominator is itself a distinct count (installations seen with any
+    counted module in the period), computed in the same way as the numerators
+    and joined on the period label (three rows).
+    """
+    usage = module_usage(known_modules, module_last_seen, as_of)
+    sightings = module_sightings(known_modules, module_last_seen)
+    totals = unpivot_periods(distinct_period_counts(sightings, "last_seen", [], "user_id", as_of),
+                             [], "module_users", keep_zero=True)
+    return (usage.join(totals, on="type", how="inner")
+            .select("type", "module", "user_count", "module_users",
+                    F.when(F.col("module_users") > 0, F.col("user_count") / F.col("module_users"))
+                    .otherwise(F.lit(0.0)).alias("reach")))
+
+
 # ---------------------------------------------------------------- surfaces
 
 
@@ -251,6 +287,16 @@ def module_usage_job(spark: SparkSession, root: str) -> DataFrame:
                         read_table(spark, root, "module_last_seen"))
 
 
+def release_channel_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return release_channel_mix(read_table(spark, root, "installs"),
+                               read_table(spark, root, "build_aliases"))
+
+
+def module_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    return module_reach(read_table(spark, root, "known_modules"),
+                        read_table(spark, root, "module_last_seen"))
+
+
 def surface_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return surface_counts(read_table(spark, root, "surface_last_seen"))
 
