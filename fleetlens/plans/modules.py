@@ -144,6 +144,8 @@ def approx_surface_totals(surface_last_seen: DataFrame) -> DataFrame:
 DENSE_MODULES = 2048
 # Distinct pair cells a task holds before flushing partial sums (sparse catalogs).
 SPARSE_FLUSH = 4_000_000
+# Users per indicator matrix (at most 2048 x 2048 float32 = 16 MiB per chunk).
+GRAM_CHUNK_ROWS = 2048
 
 
 def _gram_cells(batches, size: int):
@@ -161,15 +163,16 @@ def _gram_cells(batches, size: int):
     if size <= DENSE_MODULES:
         gram = np.zeros((size, size), dtype=np.int64)
         for batch in batches:
-            lists = batch["modules"]
-            lengths = lists.map(len).to_numpy()
-            if lengths.sum() == 0:
-                continue
-            rows = np.repeat(np.arange(len(lists)), lengths)
-            cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if len(x)])
-            x = np.zeros((len(lists), size), dtype=np.float32)
-            x[rows, cols] = 1.0
-            gram += np.rint(x.T @ x).astype(np.int64)
+            for start in range(0, len(batch), GRAM_CHUNK_ROWS):
+                lists = batch["modules"].iloc[start:start + GRAM_CHUNK_ROWS]
+                lengths = lists.map(len).to_numpy()
+                if lengths.sum() == 0:
+                    continue
+                rows = np.repeat(np.arange(len(lists)), lengths)
+                cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if len(x)])
+                x = np.zeros((len(lists), size), dtype=np.float32)
+                x[rows, cols] = 1.0
+                gram += np.rint(x.T @ x).astype(np.int64)
         a, b = np.nonzero(np.triu(gram, k=1))
         if a.size:
             yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),

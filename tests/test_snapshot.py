@@ -57,3 +57,29 @@ def test_report_table_widths(spark):
                    ("users_by_platform", "x" * 33, "x64", "platform longer than 32"),
                    ("users_by_version", "v" * 65, None, "version longer than 64"),
                    ("users_by_version", "unknown", None, None)}
+
+
+def test_sink_retry_leaves_one_copy(spark, data_dir, scratch):
+    tables = _tables(spark, f"{data_dir}/sf0.001")
+    snap = snapshot.run_usage_snapshot(tables, f"{scratch}/snap", "2026-03-01")
+    first = bag(snapshot.store_report_tables(snap, f"{scratch}/tables", "2026-03-01").collect())
+    second = bag(snapshot.store_report_tables(snap, f"{scratch}/tables", "2026-03-01").collect())
+    assert first == second
+    stored = spark.read.parquet(f"{scratch}/tables/users_by_platform")
+    assert stored.count() == sum(n for row, n in first.items() if row[1] == "users_by_platform")
+    assert dict(stored.dtypes)["user_count"] == "int"
+
+
+def test_quarantine_outputs(spark, data_dir, scratch):
+    from fleetlens.plans.drift import load_repo_snapshot_job
+    from fleetlens.plans.quality import load_telemetry
+    summary = {r.table_name: r for r in load_telemetry(spark, f"{data_dir}/odd", f"{scratch}/load").collect()}
+    for name, row in summary.items():
+        assert row.rows_read == row.rows_accepted + row.rows_quarantined
+        accepted = spark.read.parquet(f"{scratch}/load/accepted/{name}").count()
+        quarantined = spark.read.parquet(f"{scratch}/load/quarantine/{name}")
+        assert accepted == row.rows_accepted and quarantined.count() == row.rows_quarantined
+        assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    files = load_repo_snapshot_job(spark, f"{data_dir}/odd", f"{scratch}/files")
+    bad = spark.read.parquet(f"{scratch}/files/quarantine")
+    assert bad.count() == files.filter(F.col("status") != "ok").count() > 0
