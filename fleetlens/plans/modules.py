@@ -11,17 +11,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, PERIODS, cutoff
+from fleetlens.operators.cooccurrence import cooccurrence_counts
+from fleetlens.operators.graph import connected_components
 from fleetlens.operators.periods import unpivot_periods
 from fleetlens.plans.usage import (build_versions, module_catalog, module_sightings,
                                    module_usage)
-from fleetlens.session import work_dir
 from fleetlens.sources.tables import read_table
 
 # log2 of the HLL sketch size (DataSketches): 2^14 slots, about 0.8% standard error.
@@ -140,67 +138,6 @@ def approx_surface_totals(surface_last_seen: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- co-usage
 
 
-# Largest catalog for which a task keeps a dense co-occurrence matrix (32 MiB of int64).
-DENSE_MODULES = 2048
-# Distinct pair cells a task holds before flushing partial sums (sparse catalogs).
-SPARSE_FLUSH = 4_000_000
-# Users per indicator matrix (at most 2048 x 2048 float32 = 16 MiB per chunk).
-GRAM_CHUNK_ROWS = 2048
-
-
-def _gram_cells(batches, size: int):
-    """Partial co-occurrence counts of one partition, emitted as (a, b, shared) cells.
-
-    Each input row is one user's distinct module indexes.  For a catalog of up
-    to ``DENSE_MODULES`` names the partition accumulates ``X^T X`` of the
-    batch's user-by-module indicator matrix (a BLAS product per Arrow batch)
-    and emits its non-zero upper-triangle cells once.  Larger catalogs keep
-    sparse partial sums and flush them whenever ``SPARSE_FLUSH`` cells are
-    held, so memory stays bounded; flushed partials are summed after the
-    shuffle, so the result is exact either way.
-    """
-    schema_cols = ["a", "b", "shared"]
-    if size <= DENSE_MODULES:
-        gram = np.zeros((size, size), dtype=np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), GRAM_CHUNK_ROWS):
-                lists = batch["modules"].iloc[start:start + GRAM_CHUNK_ROWS]
-                lengths = lists.map(len).to_numpy()
-                if lengths.sum() == 0:
-                    continue
-                rows = np.repeat(np.arange(len(lists)), lengths)
-                cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if len(x)])
-                x = np.zeros((len(lists), size), dtype=np.float32)
-                x[rows, cols] = 1.0
-                gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram, k=1))
-        if a.size:
-            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
-                                "shared": gram[a, b]}, columns=schema_cols)
-        return
-    held: dict[int, int] = {}
-    for batch in batches:
-        for ids in batch["modules"]:
-            ids = np.asarray(ids, dtype=np.int64)
-            if ids.size < 2:
-                continue
-            i, j = np.triu_indices(ids.size, k=1)
-            for key in (ids[i] * size + ids[j]).tolist():
-                held[key] = held.get(key, 0) + 1
-            if len(held) >= SPARSE_FLUSH:
-                yield _cells_frame(held, size)
-                held = {}
-    if held:
-        yield _cells_frame(held, size)
-
-
-def _cells_frame(held: dict[int, int], size: int) -> pd.DataFrame:
-    keys = np.fromiter(held.keys(), dtype=np.int64, count=len(held))
-    counts = np.fromiter(held.values(), dtype=np.int64, count=len(held))
-    return pd.DataFrame({"a": (keys // size).astype(np.int32), "b": (keys % size).astype(np.int32),
-                         "shared": counts})
-
-
 def co_usage_pairs(known_modules: DataFrame, module_last_seen: DataFrame,
                    as_of: str | dt.date = DEFAULT_AS_OF, min_shared: int = 20) -> DataFrame:
     """Module pairs sharing at least ``min_shared`` installations over 30 days, with Jaccard.
@@ -222,11 +159,9 @@ def co_usage_pairs(known_modules: DataFrame, module_last_seen: DataFrame,
              .select("module", "user_id").distinct())
     indexed = pairs.join(index, "module", "inner")
     per_user = indexed.groupBy("user_id").agg(F.array_sort(F.collect_list("idx")).alias("modules"))
-    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
-                           T.StructField("shared", T.LongType())])
-    cells = per_user.select("modules").mapInPandas(lambda it: _gram_cells(it, size), schema)
-    shared = cells.groupBy("a", "b").agg(F.sum("shared").alias("shared_users")) \
-        .filter(F.col("shared_users") >= min_shared)
+    shared = (cooccurrence_counts(per_user.select("modules"), "modules", size)
+              .withColumnRenamed("shared", "shared_users")
+              .filter(F.col("shared_users") >= min_shared))
     users = indexed.groupBy("idx").agg(F.count(F.lit(1)).alias("n"))
     named = index.join(users, "idx", "left").select("idx", "module", F.coalesce("n", F.lit(0)).alias("n"))
     left = named.select(F.col("idx").alias("a"), F.col("module").alias("module_a"), F.col("n").alias("na"))
@@ -237,30 +172,6 @@ def co_usage_pairs(known_modules: DataFrame, module_last_seen: DataFrame,
                       (F.col("shared_users") / union).alias("jaccard"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label each node with the smallest node of its component (min-label propagation).
-
-    ``nodes`` has ``node``; ``edges`` has ``src``, ``dst``.  Each round joins
-    labels along edges and keeps the minimum; rounds stop when no label
-    changes.  Labels are checkpointed every round, so lineage stays short.
-    """
-    work_dir(nodes.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                               F.col("src").alias("dst")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        updated = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
-    return labels
-
-
 def module_coadoption_clusters(known_modules: DataFrame, module_last_seen: DataFrame,
                                as_of: str | dt.date = DEFAULT_AS_OF, min_shared: int = 50) -> DataFrame:
     """Connected components of modules linked by at least ``min_shared`` shared installations."""

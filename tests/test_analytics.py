@@ -78,12 +78,18 @@ def test_co_usage_pairs_match_brute_force(odd):
     assert got == want
 
 
-def test_sparse_co_usage_path_is_exact(odd, monkeypatch):
-    monkeypatch.setattr(modules, "DENSE_MODULES", 1)
-    monkeypatch.setattr(modules, "SPARSE_FLUSH", 50)
-    got = {(r.module_a, r.module_b): r.shared_users for r in
-           modules.co_usage_pairs(odd["known_modules"], odd["module_last_seen"], min_shared=5).collect()}
-    assert got == {k: s for k, (s, _) in _brute_pairs(odd, 5).items()}
+@pytest.mark.parametrize("dense_limit, flush", [(2048, 4_000_000), (1, 7), (1, 4_000_000)])
+def test_cooccurrence_paths_are_exact(spark, dense_limit, flush):
+    from fleetlens.operators.cooccurrence import cooccurrence_counts
+    # Item sets made up for the test, including empty and single-item sets.
+    sets = [[0, 1, 2], [1, 2], [2], [], [0, 2, 3, 4], [4, 3], [0, 1, 2, 3, 4]] * 5
+    df = spark.createDataFrame([(s,) for s in sets], "items array<int>").repartition(3)
+    got = {(r.a, r.b): r.shared for r in cooccurrence_counts(df, "items", 5, dense_limit, flush).collect()}
+    want = {}
+    for s in sets:
+        for a, b in itertools.combinations(sorted(s), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == want
 
 
 def test_clusters_match_union_find(odd):
