@@ -56,7 +56,7 @@ def _gram_cells(batches, size: int, dense_limit: int, flush: int):
     held: dict[int, int] = {}
     for batch in batches:
         for ids in batch["modules"]:
-            ids = np.asarray(ids, dtype=np.int64)
+            ids = np.unique(np.asarray(ids, dtype=np.int64))  # sorted, so a < b
             if ids.size < 2:
                 continue
             i, j = np.triu_indices(ids.size, k=1)
