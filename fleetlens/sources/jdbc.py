@@ -34,3 +34,23 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, *,
     declared = SCHEMAS[name]
     check_schema(name, df.schema, declared)
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def delete_snapshot_date(spark: SparkSession, url: str, table: str, day, properties: dict | None = None) -> int:
+    """Delete one ``snapshot_date`` from a relational report table; returns rows deleted.
+
+    Runs one parameterised statement on a single connection from the Spark
+    driver, before the distributed append, so a retried run replaces its date
+    instead of adding a second copy.  ``table`` must be a trusted identifier.
+    """
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        props.setProperty(str(key), str(value))
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        statement = connection.prepareStatement(f"DELETE FROM {table} WHERE snapshot_date = ?")
+        statement.setDate(1, jvm.java.sql.Date.valueOf(str(day)))
+        return int(statement.executeUpdate())
+    finally:
+        connection.close()
