@@ -418,11 +418,11 @@ def yarnrc_policy_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_change_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit job; with ``out`` the plan table is stored there (replacing it) and read back."""
+    """Audit job; with ``out`` (a new path) the plan table is stored there and read back."""
     plan = change_plan(*_inputs(spark, root))
     if out is None:
         return plan
-    plan.write.mode("overwrite").parquet(out)
+    plan.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -443,6 +443,6 @@ def load_repo_snapshot_job(spark: SparkSession, root: str, out: str | None = Non
     table = load_repo_snapshot(read_table(spark, root, "repo_files"))
     if out is None:
         return table
-    table.write.mode("overwrite").parquet(f"{out}/files")
-    table.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/quarantine")
+    table.write.mode("errorifexists").parquet(f"{out}/files")
+    table.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/files")

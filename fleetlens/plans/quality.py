@@ -139,9 +139,9 @@ def load_telemetry(spark: SparkSession, root: str, out: str | None = None) -> Da
         checked = validate_table(read_table(spark, root, name), name)
         if out is not None:
             checked.filter(F.col("reason").isNull()).drop("reason") \
-                .write.mode("overwrite").parquet(f"{out}/accepted/{name}")
+                .write.mode("errorifexists").parquet(f"{out}/accepted/{name}")
             checked.filter(F.col("reason").isNotNull()) \
-                .write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
+                .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
         summaries.append(load_summary(checked, name))
     result = summaries[0]
     for s in summaries[1:]:

@@ -188,8 +188,11 @@ def superseded_bumps_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_merge_plan(plan: DataFrame, path: str) -> None:
-    """Store a merge plan, replacing the previous one (a rerun gives the same table)."""
-    plan.write.mode("overwrite").parquet(path)
+    """Store a merge plan at a new ``path`` (an existing path is never replaced).
+
+    The plan is deterministic, so a rerun over the same export stores the same table.
+    """
+    plan.write.mode("errorifexists").parquet(path)
 
 
 def dependency_merge_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
