@@ -49,8 +49,7 @@ def inactivity_examples(installs: DataFrame, aliases: DataFrame,
     labels = build_versions(rows.select("app_build").distinct(), aliases) \
         .select(F.col("app_build").alias("_build"), "version")
     rows = rows.join(labels, rows["app_build"].eqNullSafe(labels["_build"]), "left")
-    age = (F.unix_micros(t0.cast("timestamp")) - F.unix_micros(F.col("created_at").cast("timestamp"))) \
-        / F.lit(86_400_000_000.0)
+    age = F.timestamp_diff("MICROSECOND", F.col("created_at"), t0) / F.lit(86_400_000_000.0)
     split = F.when((F.abs(F.xxhash64("install_id")) % 1000) < int(TEST_SHARE * 1000), F.lit("test")) \
         .otherwise(F.lit("train"))
     def category(c: F.Column) -> F.Column:
