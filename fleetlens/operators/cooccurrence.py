@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.session import ship_package
+
 # Largest catalog for which a task keeps a dense co-occurrence matrix (32 MiB of int64).
 DENSE_MODULES = 2048
 # Distinct pair cells a task holds before flushing partial sums (sparse catalogs).
@@ -88,6 +90,7 @@ def cooccurrence_counts(sets: DataFrame, column: str, size: int, dense_limit: in
     summed with a grouped aggregate, so the result is exact.  The limits are
     passed to the tasks with the function, not read from module state there.
     """
+    ship_package(sets.sparkSession)
     rows = sets.select(F.col(column).alias("modules"))
     cells = rows.mapInPandas(lambda it: _gram_cells(it, size, dense_limit, flush), CELLS)
     return cells.groupBy("a", "b").agg(F.sum("shared").alias("shared"))

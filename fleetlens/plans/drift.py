@@ -22,7 +22,7 @@ from fleetlens.functions.files import body_bytes, body_status, body_text, git_bl
 from fleetlens.functions.yarnrc import (AGE_GATE_KEY, AGE_GATE_VALUE, PREAPPROVED_KEY,
                                         PREAPPROVED_SCOPE, SCRIPTS_KEY, SCRIPTS_VALUE,
                                         inspect_yarnrc)
-from fleetlens.session import work_dir
+from fleetlens.session import ship_package, work_dir
 from fleetlens.sources.tables import read_table
 
 DEFAULT_ORG = "cuebox-hq"
@@ -213,6 +213,7 @@ def package_manager_upgrades(managed: DataFrame, repo_files: DataFrame) -> DataF
 
 def yarnrc_inspection(managed: DataFrame, repo_files: DataFrame) -> DataFrame:
     """Managed repositories with a ``.yarnrc.yml``: its policy facts and amended text."""
+    ship_package(repo_files.sparkSession)
     rc = decoded_files(repo_files, [YARNRC]).select("repo_id", "content")
     rows = managed.select("repo_id", "repo").join(rc, on="repo_id", how="inner")
     return rows.select("repo_id", "repo", inspect_yarnrc(F.col("content")).alias("rc"))

@@ -60,3 +60,36 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A folder under the work folder for one named job's outputs."""
     return f"{work_dir(spark)}/{name}"
 
+
+
+# Applications whose Python workers have been sent this package.
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``fleetlens`` importable by the Python workers of this application.
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``) unpickle
+    functions of this package there.  The package is zipped once per
+    application into the work folder and added with ``addPyFile``, the
+    standard way to ship Python code to executors at run time.
+    """
+    import zipfile
+    from pathlib import Path
+
+    context = spark.sparkContext
+    key = context.applicationId
+    if key in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    folder = work_dir(spark)
+    local = folder.replace("file:", "") if ("://" not in folder or folder.startswith("file:")) else None
+    if local is None:
+        local = tempfile.mkdtemp(prefix="fleetlens-py-")
+    archive = Path(local) / "pyfiles" / f"fleetlens-{key}.zip"
+    archive.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*.py")):
+            zf.write(path, str(Path("fleetlens") / path.relative_to(package)))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(key)
