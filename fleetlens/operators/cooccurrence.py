@@ -31,7 +31,7 @@ def _gram_cells(batches, size: int, dense_limit: int, flush: int):
     Each input row is one user's distinct module indexes.  For a catalog of up
     to ``dense_limit`` names the partition accumulates ``X^T X`` of the
     batch's user-by-module indicator matrix (a BLAS product per Arrow batch)
-    and emits its non-zero upper-triangle cells once.  Larger catalogs keep
+    and emits its non-zero upper-triangle cells (diagonal included) once.  Larger catalogs keep
     sparse partial sums and flush them whenever ``flush`` cells are
     held, so memory stays bounded; flushed partials are summed after the
     shuffle, so the result is exact either way.
@@ -50,7 +50,7 @@ def _gram_cells(batches, size: int, dense_limit: int, flush: int):
                 x = np.zeros((len(lists), size), dtype=np.float32)
                 x[rows, cols] = 1.0
                 gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram, k=1))
+        a, b = np.nonzero(np.triu(gram))
         if a.size:
             yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
                                 "shared": gram[a, b]}, columns=schema_cols)
@@ -58,10 +58,10 @@ def _gram_cells(batches, size: int, dense_limit: int, flush: int):
     held: dict[int, int] = {}
     for batch in batches:
         for ids in batch["modules"]:
-            ids = np.unique(np.asarray(ids, dtype=np.int64))  # sorted, so a < b
-            if ids.size < 2:
+            ids = np.unique(np.asarray(ids, dtype=np.int64))  # sorted, so a <= b
+            if ids.size == 0:
                 continue
-            i, j = np.triu_indices(ids.size, k=1)
+            i, j = np.triu_indices(ids.size)
             for key in (ids[i] * size + ids[j]).tolist():
                 held[key] = held.get(key, 0) + 1
             if len(held) >= flush:
@@ -84,7 +84,9 @@ CELLS = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.
 
 def cooccurrence_counts(sets: DataFrame, column: str, size: int, dense_limit: int = DENSE_MODULES,
                         flush: int = SPARSE_FLUSH) -> DataFrame:
-    """(a, b, shared) for a < b: how many rows hold both indexes ``a`` and ``b``.
+    """(a, b, shared) for a <= b: how many rows hold both indexes ``a`` and ``b``.
+
+    The diagonal (a = b) is how many rows hold ``a`` at all.
 
     The partial matrices are built in ``mapInPandas`` (Arrow batches) and
     summed with a grouped aggregate, so the result is exact.  The limits are

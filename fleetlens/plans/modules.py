@@ -159,11 +159,12 @@ def co_usage_pairs(known_modules: DataFrame, module_last_seen: DataFrame,
              .select("module", "user_id").distinct())
     indexed = pairs.join(index, "module", "inner")
     per_user = indexed.groupBy("user_id").agg(F.array_sort(F.collect_list("idx")).alias("modules"))
-    shared = (cooccurrence_counts(per_user.select("modules"), "modules", size)
-              .withColumnRenamed("shared", "shared_users")
-              .filter(F.col("shared_users") >= min_shared))
-    users = indexed.groupBy("idx").agg(F.count(F.lit(1)).alias("n"))
-    named = index.join(users, "idx", "left").select("idx", "module", F.coalesce("n", F.lit(0)).alias("n"))
+    cells = cooccurrence_counts(per_user.select("modules"), "modules", size)
+    # The diagonal is each module's user count, so no second pass is needed.
+    counts = cells.filter(F.col("a") == F.col("b")).select(F.col("a").alias("idx"), F.col("shared").alias("n"))
+    shared = (cells.filter((F.col("a") < F.col("b")) & (F.col("shared") >= min_shared))
+              .withColumnRenamed("shared", "shared_users"))
+    named = index.join(counts, "idx", "left").select("idx", "module", F.coalesce("n", F.lit(0)).alias("n"))
     left = named.select(F.col("idx").alias("a"), F.col("module").alias("module_a"), F.col("n").alias("na"))
     right = named.select(F.col("idx").alias("b"), F.col("module").alias("module_b"), F.col("n").alias("nb"))
     out = shared.join(left, "a").join(right, "b")

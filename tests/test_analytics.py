@@ -87,7 +87,7 @@ def test_cooccurrence_paths_are_exact(spark, dense_limit, flush):
     got = {(r.a, r.b): r.shared for r in cooccurrence_counts(df, "items", 5, dense_limit, flush).collect()}
     want = {}
     for s in sets:
-        for a, b in itertools.combinations(sorted(s), 2):
+        for a, b in itertools.combinations_with_replacement(sorted(set(s)), 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
 
