@@ -20,6 +20,7 @@ from fleetlens.operators.graph import connected_components
 from fleetlens.operators.periods import unpivot_periods
 from fleetlens.plans.usage import (build_versions, module_catalog, module_sightings,
                                    module_usage)
+from fleetlens.session import work_dir
 from fleetlens.sources.tables import read_table
 
 # log2 of the HLL sketch size (DataSketches): 2^14 slots, about 0.8% standard error.
@@ -148,8 +149,10 @@ def co_usage_pairs(known_modules: DataFrame, module_last_seen: DataFrame,
     co-occurrence matrix with numpy and only matrix cells are shuffled.
     """
     names = module_catalog(known_modules).select("module")
+    # Catalog-sized, used three times: numbered once and checkpointed.
+    work_dir(known_modules.sparkSession)
     index = names.select("module", (F.row_number().over(Window.orderBy("module")) - 1)
-                         .cast("int").alias("idx"))
+                         .cast("int").alias("idx")).checkpoint()
     size = index.count()
     if size == 0:
         return names.select(F.col("module").alias("module_a"), F.col("module").alias("module_b"),
