@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strict base64: groups of four alphabet characters, padding only at the end.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+# Strict base64: alphabet characters, at most two '=' of padding at the end,
+# and a length divisible by four.  A character class is matched in a loop, so
+# this stays linear on megabyte bodies (a repeated group would recurse).
+BASE64_CHARS = r"^[A-Za-z0-9+/]*={0,2}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -22,8 +24,11 @@ def _col(c: Column | str) -> Column:
 
 def body_bytes(content: Column | str, encoding: Column | str = "encoding") -> Column:
     """Decoded bytes of a base64 body; null when bodiless or not valid base64."""
-    text = F.regexp_replace(_col(content), r"\s", "")
-    ok = (_col(encoding) != F.lit("none")) & text.rlike(BASE64_PATTERN)
+    # Drop the white space of \s (blank, tab, newline, vertical tab, form feed,
+    # carriage return) by character mapping, cheaper than a regex on long bodies.
+    text = F.translate(_col(content), " \t\n\x0b\f\r", "")
+    ok = ((_col(encoding) != F.lit("none")) & text.rlike(BASE64_CHARS)
+          & (F.char_length(text) % 4 == 0))
     return F.when(ok, F.try_to_binary(text, F.lit("base64")))
 
 
