@@ -78,3 +78,18 @@ def test_install_reports_agree(spark, data_dir):
                    users_by_os_release(installs)):
         sums = {r.type: r.total for r in report.groupBy("type").agg(F.sum("user_count").alias("total")).collect()}
         assert sums == {k: v for k, v in heads.items() if v}
+
+
+def test_module_report_invariants(spark, data_dir):
+    from fleetlens.plans.usage import module_catalog, module_usage
+    from fleetlens.sources.tables import read_table
+    root = f"{data_dir}/odd"
+    known, seen = read_table(spark, root, "known_modules"), read_table(spark, root, "module_last_seen")
+    rows = module_usage(known, seen).collect()
+    names = {r.module for r in module_catalog(known).collect()}
+    by_module: dict = {}
+    for r in rows:
+        by_module.setdefault(r.module, {})[r.type] = r.user_count
+    assert set(by_module) == names and len(rows) == 3 * len(names)
+    for counts in by_module.values():
+        assert counts["1day"] <= counts["7day"] <= counts["30day"]
