@@ -74,7 +74,7 @@ def load_templates(file_templates: DataFrame, limit: int = MAX_TEMPLATES) -> lis
     return [Template(r.path, r.kind, tuple(r.accepted or ())) for r in rows]
 
 
-def _str_array(values) -> Column:
+def string_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
 
 
@@ -130,7 +130,7 @@ def managed_repos(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_OR
 def _with_paths(repos: DataFrame, templates: list[Template]) -> DataFrame:
     """Each repository paired with each template: ``path``, ``accepted``, ``wanted``."""
     entries = F.array(*[F.struct(F.lit(t.path).alias("path"),
-                                 _str_array(t.accepted).alias("accepted"))
+                                 string_array(t.accepted).alias("accepted"))
                         for t in templates])
     return (repos.select("*", F.explode(entries).alias("_t"))
             .select(*repos.columns, F.col("_t.path").alias("path"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.files import (git_blob_sha, is_json_object, json_doc, json_members,
                                        json_string, variant_string)
 from fleetlens.plans.drift import (MANIFEST_PATH, PACKAGE_JSON, Template, decoded_files,
-                                   load_templates, managed_repos, _str_array)
+                                   load_templates, managed_repos, string_array)
 from fleetlens.plans.usage import module_catalog
 from fleetlens.sources.tables import read_table
 
@@ -114,7 +114,7 @@ def template_variant_inventory(repos: DataFrame, repo_files: DataFrame, template
     managed = managed_repos(repos, repo_files, org).select("repo_id")
     files = decoded_files(repo_files, [t.path for t in synced]).select("repo_id", "path", "content")
     held = files.join(managed, "repo_id", "left_semi")
-    accepted = F.create_map(*[x for t in synced for x in (F.lit(t.path), _str_array(t.accepted))])
+    accepted = F.create_map(*[x for t in synced for x in (F.lit(t.path), string_array(t.accepted))])
     counts = held.groupBy("path", "content").agg(F.count_distinct("repo_id").alias("repos"))
     position = F.array_position(accepted[F.col("path")], F.col("content"))
     return counts.select("path", "content", "repos",
