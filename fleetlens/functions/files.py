@@ -22,20 +22,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
+
+    Referencing a lambda variable several times does not copy the expression
+    that produced it, so long bodies are stripped, decoded or hashed once per
+    row however often the result is used.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def body_bytes(content: Column | str, encoding: Column | str = "encoding") -> Column:
     """Decoded bytes of a base64 body; null when bodiless or not valid base64."""
     # Drop the white space of \s (blank, tab, newline, vertical tab, form feed,
     # carriage return) by character mapping, cheaper than a regex on long bodies.
-    text = F.translate(_col(content), " \t\n\x0b\f\r", "")
-    ok = ((_col(encoding) != F.lit("none")) & text.rlike(BASE64_CHARS)
-          & (F.char_length(text) % 4 == 0))
-    return F.when(ok, F.try_to_binary(text, F.lit("base64")))
+    stripped = F.translate(_col(content), " \t\n\x0b\f\r", "")
+    delivered = _col(encoding) != F.lit("none")
+    return let(stripped, lambda t: F.when(
+        delivered & t.rlike(BASE64_CHARS) & (F.char_length(t) % 4 == 0),
+        F.try_to_binary(t, F.lit("base64"))))
 
 
 def body_text(raw: Column | str) -> Column:
     """Bytes read as UTF-8 text; null when absent or not valid UTF-8."""
-    as_text = _col(raw).cast("string")
-    return F.when(F.call_function("is_valid_utf8", as_text), as_text)
+    return let(_col(raw).cast("string"), lambda s: F.when(F.call_function("is_valid_utf8", s), s))
 
 
 def body_status(encoding: Column | str, text: Column | str) -> Column:
@@ -47,9 +57,10 @@ def body_status(encoding: Column | str, text: Column | str) -> Column:
 
 def git_blob_sha(raw: Column | str) -> Column:
     """Lower-case hex SHA-1 of ``blob <length>\\0<bytes>``, git's object id of a file."""
-    raw = _col(raw)
-    header = F.concat(F.lit("blob "), F.octet_length(raw).cast("string"), F.lit("\u0000"))
-    return F.sha1(F.concat(F.encode(header, "UTF-8"), raw))
+    def blob_id(body: Column) -> Column:
+        header = F.concat(F.lit("blob "), F.octet_length(body).cast("string"), F.lit("\u0000"))
+        return F.sha1(F.concat(F.encode(header, "UTF-8"), body))
+    return let(_col(raw), blob_id)
 
 
 def json_doc(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlens.functions.files import body_bytes, body_status, body_text, git_blob_sha
+from fleetlens.functions.files import body_bytes, body_status, body_text, git_blob_sha, let
 from fleetlens.functions.yarnrc import (AGE_GATE_KEY, AGE_GATE_VALUE, PREAPPROVED_KEY,
                                         PREAPPROVED_SCOPE, SCRIPTS_KEY, SCRIPTS_VALUE,
                                         inspect_yarnrc)
@@ -193,22 +193,30 @@ def _version_below(parts: list[Column], minimum: tuple[int, ...]) -> Column:
 
 
 def package_manager_upgrades(managed: DataFrame, repo_files: DataFrame) -> DataFrame:
-    """package.json pins of yarn 4 below the minimum, with the first pin replaced."""
+    """package.json pins of yarn 4 below the minimum, with the first pin replaced.
+
+    The decoded text is bound once (``let``) and the row is emitted by a
+    generator, so the body is decoded once however many regex tests read it.
+    """
     pkg = decoded_files(repo_files, [PACKAGE_JSON]).select("repo_id", "content")
     rows = managed.select("repo_id", "repo").join(pkg, on="repo_id", how="inner")
-    content = F.col("content")
-    version = F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 1)
-    canonical = version.rlike(r"^(0|[1-9]\d*)\.(0|[1-9]\d*)\.(0|[1-9]\d*)$")
-    parts = [F.split(version, r"\.")[i].try_cast("bigint") for i in range(3)]
-    start = F.regexp_instr(content, F.lit(PACKAGE_MANAGER_PATTERN))
-    length = F.char_length(F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 0))
-    replacement = F.lit(f'"packageManager": "yarn@{YARN_TARGET}"')
-    keep = (F.coalesce(content.rlike(PACKAGE_MANAGER_PATTERN), F.lit(False)) & canonical
-            & (parts[0] == F.lit(YARN_MINIMUM[0])) & _version_below(parts, YARN_MINIMUM))
-    return (rows.filter(keep)
-            .select("repo_id", "repo", version.alias("current_version"),
-                    F.lit(YARN_TARGET).alias("target_version"),
-                    F.overlay(content, replacement, start, length).alias("new_content")))
+
+    def upgrade(content: Column) -> Column:
+        version = F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 1)
+        canonical = version.rlike(r"^(0|[1-9]\d*)\.(0|[1-9]\d*)\.(0|[1-9]\d*)$")
+        parts = [F.split(version, r"\.")[i].try_cast("bigint") for i in range(3)]
+        start = F.regexp_instr(content, F.lit(PACKAGE_MANAGER_PATTERN))
+        length = F.char_length(F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 0))
+        replacement = F.lit(f'"packageManager": "yarn@{YARN_TARGET}"')
+        keep = (F.coalesce(content.rlike(PACKAGE_MANAGER_PATTERN), F.lit(False)) & canonical
+                & (parts[0] == F.lit(YARN_MINIMUM[0])) & _version_below(parts, YARN_MINIMUM))
+        return F.when(keep, F.struct(
+            F.col("repo_id").alias("repo_id"), F.col("repo").alias("repo"),
+            version.alias("current_version"), F.lit(YARN_TARGET).alias("target_version"),
+            F.overlay(content, replacement, start, length).alias("new_content")))
+
+    found = F.filter(F.array(let(F.col("content"), upgrade)), lambda r: r.isNotNull())
+    return rows.select(F.inline(found))
 
 
 def yarnrc_inspection(managed: DataFrame, repo_files: DataFrame) -> DataFrame:

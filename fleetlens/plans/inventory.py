@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.files import (git_blob_sha, is_json_object, json_doc, json_members,
-                                       json_string, variant_string)
+from fleetlens.functions.files import (body_bytes, git_blob_sha, is_json_object, json_doc,
+                                       json_members, json_string, let, variant_string)
 from fleetlens.plans.drift import (MANIFEST_PATH, PACKAGE_JSON, Template, decoded_files,
                                    load_templates, managed_repos, string_array)
 from fleetlens.plans.usage import module_catalog
@@ -122,11 +122,24 @@ def template_variant_inventory(repos: DataFrame, repo_files: DataFrame, template
 
 
 def blob_sha_mismatches(repo_files: DataFrame) -> DataFrame:
-    """Decodable bodies whose git blob hash or byte length disagrees with the export."""
-    files = decoded_files(repo_files).filter(F.col("raw").isNotNull())
-    checked = files.select("repo_id", "repo", "path", "sha", git_blob_sha("raw").alias("computed_sha"),
-                           "size", (F.octet_length("raw") == F.col("size")).alias("size_matches"))
-    return checked.filter((F.col("computed_sha") != F.col("sha")) | ~F.col("size_matches"))
+    """Decodable bodies whose git blob hash or byte length disagrees with the export.
+
+    Each body is decoded and hashed once: the check builds a one-element array
+    holding the row's result (empty when it matches) and ``inline`` emits it,
+    so no filter copies the hash expression.
+    """
+    files = repo_files.distinct()
+
+    def check(body: F.Column) -> F.Column:
+        return F.when(body.isNotNull(), F.struct(
+            F.col("repo_id").alias("repo_id"), F.col("repo").alias("repo"), F.col("path").alias("path"),
+            F.col("sha").alias("sha"), git_blob_sha(body).alias("computed_sha"),
+            F.col("size").alias("size"), (F.octet_length(body) == F.col("size")).alias("size_matches")))
+
+    result = let(body_bytes("content", "encoding"), check)
+    mismatched = F.filter(F.array(result), lambda r: r.isNotNull()
+                          & ((r["computed_sha"] != r["sha"]) | ~r["size_matches"]))
+    return files.select(F.inline(mismatched))
 
 
 # ---------------------------------------------------------------- jobs over exports
