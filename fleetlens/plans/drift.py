@@ -338,14 +338,23 @@ def drift_summary(plan: DataFrame) -> DataFrame:
 
 
 def apply_plan(repo_files: DataFrame, plan: DataFrame) -> DataFrame:
-    """The file table after a plan: creates and updates write content, deletes remove."""
+    """The file table after a plan: creates and updates write content, deletes remove.
+
+    Works on the exported table (base64 bodies) and on a decoded table from
+    :func:`audit_files` alike, returning the same shape it was given.
+    """
     touched = plan.select("repo_id", "path")
     kept = repo_files.join(touched, on=["repo_id", "path"], how="left_anti")
     body = F.encode("new_content", "UTF-8")
     written = plan.filter(F.col("action") != "delete").select(
         "repo_id", "repo", "path", git_blob_sha(body).alias("sha"),
         F.octet_length(body).cast("bigint").alias("size"), F.lit("base64").alias("encoding"),
-        F.base64(body).alias("content"))
+        F.base64(body).alias("_b64"), body.alias("raw"), F.col("new_content").alias("_text"),
+        F.lit("ok").alias("status"))
+    if "status" in repo_files.columns:
+        written = written.withColumnRenamed("_text", "content")
+    else:
+        written = written.withColumnRenamed("_b64", "content")
     return kept.unionByName(written.select(*repo_files.columns))
 
 
@@ -353,14 +362,15 @@ def drift_fixpoint(repos: DataFrame, repo_files: DataFrame, templates: list[Temp
                    org: str = DEFAULT_ORG, max_rounds: int = 5) -> DataFrame:
     """Apply the plan and audit again until nothing is planned or ``max_rounds`` pass.
 
-    Each round's file table is checkpointed to the shared checkpoint folder, so
-    lineage stays one round deep however many rounds run.
+    The rounds work on the decoded audit files only (the paths the checks
+    read), so applying a plan never rewrites READMEs or lock-file bodies.
+    Each round's plan and file table are checkpointed to the shared folder,
+    so lineage stays one round deep however many rounds run.
     """
-    work_dir(repos.sparkSession)
-    managed = managed_repos(repos, repo_files, org).select("repo_id", "repo")
-    review = (yarnrc_policy_gaps(managed, repo_files).filter(F.col("action") == "needs_review")
+    files = audit_files(repo_files, templates)
+    managed = managed_repos(repos, files, org).select("repo_id", "repo")
+    review = (yarnrc_policy_gaps(managed, files).filter(F.col("action") == "needs_review")
               .select("repo_id").distinct().withColumn("needs_review", F.lit(True)))
-    files = repo_files
     rounds = None
     plan = None
     for n in range(1, max_rounds + 1):
