@@ -80,3 +80,30 @@ def test_stream_triage_emits_once(spark, scratch, data_dir):
     assert len(ids) == len(set(ids)) == out.count()
     want = {r.pr_id for r in bump_classification(prs).filter(F.col("compatible")).collect()}
     assert set(ids) == want
+
+
+def test_surface_and_hourly_streams_resume(spark, scratch, data_dir):
+    from fleetlens.plans.usage import surface_counts
+    from fleetlens.sources.tables import read_table
+    root = f"{data_dir}/odd"
+    surfaces = read_table(spark, root, "surface_last_seen")
+    installs = read_table(spark, root, "installs")
+    folder = f"{scratch}/in"
+    s_rows, i_rows = surfaces.collect(), installs.collect()
+    half_s, half_i = len(s_rows) // 2, len(i_rows) // 2
+    s_target = _export_in_parts(spark, folder, "surface_last_seen", s_rows[:half_s], surfaces.schema, 2)
+    i_target = _export_in_parts(spark, folder, "installs", i_rows[:half_i], installs.schema, 2)
+    s_paths = streams.StreamPaths(f"{scratch}/sck", f"{scratch}/sout")
+    i_paths = streams.StreamPaths(f"{scratch}/ick", f"{scratch}/iout")
+    streams.surface_counts_stream(spark, folder, s_paths, files_per_batch=1)
+    streams.install_updates_hourly(spark, folder, i_paths, files_per_batch=1)
+    spark.createDataFrame(s_rows[half_s:], surfaces.schema).write.mode("append").parquet(s_target)
+    spark.createDataFrame(i_rows[half_i:], installs.schema).write.mode("append").parquet(i_target)
+    s_out = streams.surface_counts_stream(spark, folder, s_paths, files_per_batch=1)
+    i_out = streams.install_updates_hourly(spark, folder, i_paths, files_per_batch=1)
+    assert bag(s_out.collect()) == bag(surface_counts(surfaces).collect())
+    hourly = (installs.filter(F.col("updated_at").isNotNull())
+              .groupBy(F.date_trunc("hour", "updated_at").cast("timestamp_ntz").alias("window_start"),
+                       F.col("os_platform").alias("platform"))
+              .agg(F.count(F.lit(1)).alias("installs")))
+    assert bag(i_out.collect()) == bag(hourly.collect())
