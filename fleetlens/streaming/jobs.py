@@ -161,10 +161,18 @@ def surface_counts_stream(spark: SparkSession, folder: str, paths: StreamPaths,
 
 
 def install_updates_hourly(spark: SparkSession, folder: str, paths: StreamPaths,
-                           files_per_batch: int | None = None) -> DataFrame:
-    """Stream installation reports counted per event-time hour and raw platform."""
+                           files_per_batch: int | None = None,
+                           max_lateness: str | None = None) -> DataFrame:
+    """Stream installation reports counted per event-time hour and raw platform.
+
+    By default every row counts, however late, so window state is kept.  With
+    ``max_lateness`` (e.g. ``"7 days"``) a watermark lets Spark drop the state
+    of hours older than that, and rows arriving later than it are ignored.
+    """
     use_rocksdb_when_unset(spark)
     rows = read_export_stream(spark, folder, "installs", files_per_batch)
+    if max_lateness:
+        rows = rows.withWatermark("updated_at", max_lateness)
     counts = (rows.filter(F.col("updated_at").isNotNull())
               .groupBy(F.window("updated_at", "1 hour").alias("w"), F.col("os_platform").alias("platform"))
               .agg(F.count(F.lit(1)).alias("installs"))
