@@ -170,13 +170,18 @@ def install_updates_hourly(spark: SparkSession, folder: str, paths: StreamPaths,
     of hours older than that, and rows arriving later than it are ignored.
     """
     use_rocksdb_when_unset(spark)
-    rows = read_export_stream(spark, folder, "installs", files_per_batch)
+    rows = read_export_stream(spark, folder, "installs", files_per_batch) \
+        .filter(F.col("updated_at").isNotNull())
+    event = "updated_at"
     if max_lateness:
-        rows = rows.withWatermark("updated_at", max_lateness)
-    counts = (rows.filter(F.col("updated_at").isNotNull())
-              .groupBy(F.window("updated_at", "1 hour").alias("w"), F.col("os_platform").alias("platform"))
+        # Watermarks need a zoned TIMESTAMP; window starts are turned back into wall-clock time.
+        rows = rows.withColumn("_event", F.col("updated_at").cast("timestamp")) \
+            .withWatermark("_event", max_lateness)
+        event = "_event"
+    counts = (rows.groupBy(F.window(event, "1 hour").alias("w"), F.col("os_platform").alias("platform"))
               .agg(F.count(F.lit(1)).alias("installs"))
-              .select(F.col("w.start").alias("window_start"), "platform", "installs"))
+              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "platform",
+                      "installs"))
     run_to_change_log(counts, paths)
     return current_from_log(spark, paths.output, ["window_start", "platform"], "installs",
                             "window_start timestamp_ntz, platform string, installs bigint")
