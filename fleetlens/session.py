@@ -70,23 +70,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make ``fleetlens`` importable by the Python workers of this application.
 
     Steps that run Python on executors (pandas UDFs, ``mapInPandas``) unpickle
-    functions of this package there.  The package is zipped once per
-    application into the work folder and added with ``addPyFile``, the
-    standard way to ship Python code to executors at run time.
+    functions of this package there.  On a cluster the package is deployed
+    with the application (``spark-submit --py-files fleetlens.zip`` or an
+    installed wheel), so nothing is done.  On a local master, whose Python
+    workers start from their own working folder, the package is zipped once
+    per application into the work folder and added with ``addPyFile``.
     """
     import zipfile
     from pathlib import Path
 
     context = spark.sparkContext
     key = context.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not (context.master or "").startswith("local"):
         return
     package = Path(__file__).resolve().parent
     folder = work_dir(spark)
-    local = folder.replace("file:", "") if ("://" not in folder or folder.startswith("file:")) else None
-    if local is None:
-        local = tempfile.mkdtemp(prefix="fleetlens-py-")
-    archive = Path(local) / "pyfiles" / f"fleetlens-{key}.zip"
+    archive = Path(folder.replace("file:", "")) / "pyfiles" / f"fleetlens-{key}.zip"
     archive.parent.mkdir(parents=True, exist_ok=True)
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in sorted(package.rglob("*.py")):
