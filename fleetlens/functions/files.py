@@ -74,9 +74,7 @@ def is_json_object(doc: Column) -> Column:
 
 def json_string(doc: Column, path: str) -> Column:
     """The value at ``path`` when it is a JSON string, else null."""
-    value = F.try_variant_get(doc, path, "variant")
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"),
-                  F.try_variant_get(value, "$", "string"))
+    return variant_string(F.try_variant_get(doc, path, "variant"))
 
 
 def json_members(doc: Column, path: str) -> Column:
@@ -85,6 +83,11 @@ def json_members(doc: Column, path: str) -> Column:
 
 
 def variant_string(value: Column) -> Column:
-    """A VARIANT as text when it holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == F.lit("STRING"),
-                  F.try_variant_get(value, "$", "string"))
+    """A VARIANT as text when it holds a JSON string, else null (value bound once)."""
+    return let(value, lambda v: F.when(F.schema_of_variant(v) == F.lit("STRING"),
+                                       F.try_variant_get(v, "$", "string")))
+
+
+def json_object(text: Column | str) -> Column:
+    """Parsed JSON text as VARIANT when it is an object, else null (parsed once)."""
+    return let(json_doc(text), lambda d: F.when(is_json_object(d), d))

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.files import (body_bytes, git_blob_sha, is_json_object, json_doc,
-                                       json_members, json_string, let, variant_string)
+from fleetlens.functions.files import (body_bytes, git_blob_sha, json_members, json_object,
+                                       json_string, let, variant_string)
 from fleetlens.plans.drift import (MANIFEST_PATH, PACKAGE_JSON, Template, decoded_files,
                                    load_templates, managed_repos, string_array)
 from fleetlens.plans.usage import module_catalog
@@ -31,15 +31,15 @@ def org_repos(repos: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
 
 
 def _json_files(repo_files: DataFrame, path: str) -> DataFrame:
-    """(repo_id, doc) of one path, the body parsed as VARIANT (null when not JSON)."""
-    return decoded_files(repo_files, [path]).select("repo_id", json_doc(F.col("content")).alias("doc"))
+    """(repo_id, doc) of one path, the body parsed as VARIANT (null unless a JSON object)."""
+    return decoded_files(repo_files, [path]).select("repo_id", json_object(F.col("content")).alias("doc"))
 
 
 def yarn_version_inventory(repos: DataFrame, repo_files: DataFrame,
                            org: str = DEFAULT_ORG) -> DataFrame:
     """Repositories per ``packageManager`` value of the root package.json (null a value)."""
     docs = org_repos(repos, org).join(_json_files(repo_files, PACKAGE_JSON), "repo_id", "inner")
-    value = F.when(is_json_object(F.col("doc")), json_string(F.col("doc"), "$.packageManager"))
+    value = json_string(F.col("doc"), "$.packageManager")
     return (docs.select("repo_id", value.alias("package_manager"))
             .groupBy("package_manager").agg(F.count_distinct("repo_id").alias("repos")))
 
@@ -47,8 +47,8 @@ def yarn_version_inventory(repos: DataFrame, repo_files: DataFrame,
 def dependency_inventory(repos: DataFrame, repo_files: DataFrame,
                          org: str = DEFAULT_ORG) -> DataFrame:
     """Repositories per declared (package, version spec, dependency kind); strings only."""
+    # Non-objects have a null doc, so their member maps are null and explode to nothing.
     docs = org_repos(repos, org).join(_json_files(repo_files, PACKAGE_JSON), "repo_id", "inner")
-    docs = docs.filter(is_json_object(F.col("doc")))
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"),
                                json_members(F.col("doc"), f"$.{k}").alias("members"))
                       for k in DEPENDENCY_KINDS])
@@ -69,9 +69,8 @@ def base_package_versions(repos: DataFrame, repo_files: DataFrame,
     managed = managed_repos(repos, repo_files, org).select("repo_id", "repo")
     docs = managed.join(_json_files(repo_files, PACKAGE_JSON), "repo_id", "left")
     doc = F.col("doc")
-    spec = F.when(is_json_object(doc), F.coalesce(
-        *[variant_string(json_members(doc, f"$.{k}")[F.lit(BASE_PACKAGE)])
-          for k in DEPENDENCY_KINDS]))
+    spec = F.coalesce(*[variant_string(json_members(doc, f"$.{k}")[F.lit(BASE_PACKAGE)])
+                        for k in DEPENDENCY_KINDS])
     version = F.regexp_substr(F.col("base_spec"), F.lit(r"\d+\.\d+\.\d+"))
     return docs.select("repo_id", "repo", spec.alias("base_spec")) \
         .withColumn("base_version", version)
@@ -80,9 +79,7 @@ def base_package_versions(repos: DataFrame, repo_files: DataFrame,
 def manifest_fields(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
     """Managed repositories with their parsed manifest (``doc``; null when unreadable)."""
     managed = managed_repos(repos, repo_files, org).select("repo_id", "repo")
-    docs = _json_files(repo_files, MANIFEST_PATH)
-    return managed.join(docs, "repo_id", "left").withColumn(
-        "doc", F.when(is_json_object(F.col("doc")), F.col("doc")))
+    return managed.join(_json_files(repo_files, MANIFEST_PATH), "repo_id", "left")
 
 
 def manifest_runtime_summary(repos: DataFrame, repo_files: DataFrame,
