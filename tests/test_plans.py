@@ -39,3 +39,28 @@ def test_page_is_top_k(spark, data_dir):
     df = triage.merge_plan(read_table(spark, f"{data_dir}/sf0.001", "pull_requests"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+# Jobs that write stores or start streams when called; their plans are covered elsewhere.
+SIDE_EFFECT_JOBS = {"usage_snapshot", "usage_snapshot_dry_run", "usage_snapshot_sql_sink",
+                    "module_last_seen_upsert", "surface_last_seen_upsert", "drift_fixpoint",
+                    "install_inactivity_model"}
+
+
+def test_no_pair_products_in_any_plan(spark, data_dir):
+    from fleetlens.__main__ import available_jobs
+    root = f"{data_dir}/sf0.001"
+    jobs = {n: f for n, f in available_jobs().items()
+            if n not in SIDE_EFFECT_JOBS and not n.startswith("stream_")}
+    assert len(jobs) > 50
+    for name, job in jobs.items():
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_command_line_lists_jobs(capsys):
+    from fleetlens.__main__ import main
+    main(["list"])
+    names = capsys.readouterr().out.split()
+    assert "users_by_version" in names and "config_change_plan" in names
