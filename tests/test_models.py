@@ -37,3 +37,15 @@ def test_linear_forecast_recovers_line(spark):
     history = spark.createDataFrame(rows, "module string, day date, users bigint")
     out = models.linear_forecast(history, "module", "day", "users", "2026-03-01", 28, 3).collect()
     assert [round(r.forecast_users, 6) for r in sorted(out, key=lambda r: r.forecast_day)] == [66.0, 68.0, 70.0]
+
+
+def test_snapshot_forecast_reads_stored_history(spark):
+    from fleetlens.plans.snapshot import SNAPSHOT_SCHEMA
+    start = dt.date(2026, 2, 1)
+    # Stored daily snapshots made up for the test: module m grows by 3 users a day.
+    rows = [(start + dt.timedelta(days=i), "module_usage", "1day", "m", None, 5 + 3 * i) for i in range(28)]
+    rows += [(start, "users_by_version", "1day", "4.0.0", None, 99)]
+    snaps = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
+    out = sorted(models.snapshot_forecast(snaps, "2026-03-01", horizon=2).collect(), key=lambda r: r.forecast_day)
+    assert [r.module for r in out] == ["m", "m"]
+    assert [round(r.forecast_users, 6) for r in out] == [89.0, 92.0]

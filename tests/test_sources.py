@@ -41,3 +41,19 @@ def test_search_export(spark, scratch):
     assert rows[1].is_pr and not rows[2].is_pr and rows[1].user_login == "dependabot[bot]"
     assert str(rows[1].updated_at) == "2026-02-02 10:00:00"
     assert [r.pr_id for r in merge_plan(prs).collect()] == [1]
+
+
+def test_file_export(spark, scratch):
+    import base64
+    from fleetlens.plans.drift import load_repo_snapshot
+    from fleetlens.sources.forge import read_file_export
+    # Contents-API answers made up for the test: one body, one without a body.
+    items = [{"repo_id": 1, "repo": "cuebox-module-x", "path": "README.md", "sha": "abc", "size": 2,
+              "encoding": "base64", "content": base64.b64encode(b"hi").decode() + "\n"},
+             {"repo_id": 1, "repo": "cuebox-module-x", "path": "big.bin", "sha": "def", "size": 9,
+              "encoding": "none", "content": None}]
+    path = f"{scratch}/files.jsonl"
+    with open(path, "w") as fh:
+        fh.write("\n".join(json.dumps(i) for i in items) + "\n")
+    table = {r.path: (r.content, r.status) for r in load_repo_snapshot(read_file_export(spark, path)).collect()}
+    assert table == {"README.md": ("hi", "ok"), "big.bin": (None, "missing_body")}
