@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.sources.tables import SCHEMAS, check_schema
+from fleetlens.sources.tables import SCHEMAS, SchemaMismatch
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, *,
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int = 1,
                     properties: dict | None = None, fetch_size: int = 10_000) -> DataFrame:
-    """Read ``table`` as the declared table ``name``, failing on a schema mismatch.
+    """Read ``table`` as the declared table ``name``, failing when a declared column is missing.
 
     With ``partition_column`` and bounds, the read is split into
     ``num_partitions`` range queries; rows outside the bounds are still read
@@ -31,8 +31,13 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, name: str, *,
                              properties=options)
     else:
         df = spark.read.jdbc(url, table, properties=options)
+    # Database types (INT, DATETIME, VARCHAR(n)) map to Spark types that differ
+    # from the declaration in width or zone, so names are required and values
+    # are cast to the declared types (a failing cast fails the job in ANSI mode).
     declared = SCHEMAS[name]
-    check_schema(name, df.schema, declared)
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing column(s) {', '.join(missing)}")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
