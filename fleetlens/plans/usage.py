@@ -1,4 +1,4 @@
-"""The six usage reports and their companions over the telemetry exports.
+"""The six usage reports and related installation reports over the telemetry exports.
 
 Installation reports (by version, platform, OS release, application) count rows
 of ``installs``; module and surface reports count distinct installations over
