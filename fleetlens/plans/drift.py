@@ -22,7 +22,7 @@ from fleetlens.functions.files import body_bytes, body_status, body_text, git_bl
 from fleetlens.functions.yarnrc import (AGE_GATE_KEY, AGE_GATE_VALUE, PREAPPROVED_KEY,
                                         PREAPPROVED_SCOPE, SCRIPTS_KEY, SCRIPTS_VALUE,
                                         inspect_yarnrc)
-from fleetlens.session import ship_package, work_dir
+from fleetlens.session import fresh_folder, ship_package, work_dir
 from fleetlens.sources.tables import read_table
 
 DEFAULT_ORG = "cuebox-hq"
@@ -437,10 +437,9 @@ def yarnrc_policy_gaps_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def config_change_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit job; with ``out`` (a new path) the plan table is stored there and read back."""
+    """Audit job: the plan table, stored at ``out`` (default: a new run folder) and read back."""
     plan = change_plan(*_inputs(spark, root))
-    if out is None:
-        return plan
+    out = out or fresh_folder(spark, "change_plan")
     plan.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
@@ -458,10 +457,12 @@ def drift_fixpoint_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_repo_snapshot_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Decode the export; with ``out``, write the file table and a quarantine of bad bodies."""
+    """Decode the export; write the file table and a quarantine of bad bodies under ``out``.
+
+    ``out`` defaults to a new run folder; the stored file table is returned.
+    """
     table = load_repo_snapshot(read_table(spark, root, "repo_files"))
-    if out is None:
-        return table
+    out = out or fresh_folder(spark, "repo_snapshot")
     table.write.mode("errorifexists").parquet(f"{out}/files")
     table.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/files")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, cutoff
 from fleetlens.plans.usage import DESCRIPTION_WIDTH, UNVERSIONED
+from fleetlens.session import fresh_folder
 from fleetlens.sources.tables import SCHEMAS, read_table
 
 # Columns a report needs per telemetry table; a row missing any is quarantined.
@@ -174,5 +175,6 @@ def module_name_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return module_name_conflicts(read_table(spark, root, "known_modules"))
 
 
-def load_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_telemetry(spark, root)
+def load_telemetry_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate the exports, writing accepted and quarantined rows under ``out`` (default: a new run folder)."""
+    return load_telemetry(spark, root, out or fresh_folder(spark, "telemetry_load"))

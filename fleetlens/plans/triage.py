@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.semver import is_semver, semver_part, strip
+from fleetlens.session import fresh_folder
 from fleetlens.sources.tables import read_table
 
 DEFAULT_ORG = "cuebox-hq"
@@ -196,9 +197,8 @@ def write_merge_plan(plan: DataFrame, path: str) -> None:
 
 
 def dependency_merge_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Triage job: plan from the export; stored at ``out`` and read back when given."""
+    """Triage job: plan from the export, stored at ``out`` (default: a new run folder) and read back."""
     plan = merge_plan(read_table(spark, root, "pull_requests"))
-    if out is None:
-        return plan
+    out = out or fresh_folder(spark, "merge_plan")
     write_merge_plan(plan, out)
     return spark.read.parquet(out)

@@ -61,6 +61,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}"
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder under the work folder for one run of a job."""
+    import uuid
+    return run_folder(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 
 # Applications whose Python workers have been sent this package.
 _SHIPPED: set[str] = set()
