@@ -1,6 +1,20 @@
-"""Batch jobs: usage reports, data-quality checks, pull-request triage and
-configuration audits.  Each ``*.sql`` file beside a module states, in DuckDB
-SQL over the same tables, what one job returns at its default parameters."""
+"""Batch jobs over the exports.
+
+- ``usage``: the usage reports (installations by version, platform, OS release,
+  application and channel; module usage and reach; surface counts and totals).
+- ``snapshot``: the nightly job storing the six reports as a dated snapshot,
+  its JSON dry run, and the width-checked report-table sink.
+- ``triage``: dependency-bump pull requests into a merge plan.
+- ``drift``: the configuration audit and its ordered change plan.
+- ``inventory``: what the repositories declare (package managers, dependencies,
+  base package, manifest runtimes, template variants) and blob-hash checks.
+- ``quality``: validation and data-quality checks on the telemetry exports.
+- ``installs`` and ``modules``: analytics over installations and sightings.
+- ``state``: latest-time state tables merged from sighting exports.
+- ``models``: the inactivity model and the adoption forecast.
+
+Each ``*.sql`` file beside these modules states, in DuckDB SQL over the same
+tables, what one job returns at its default parameters."""
 
 from __future__ import annotations
 
