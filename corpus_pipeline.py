@@ -1,7 +1,77 @@
-"""A corpus pipeline: the stages that turn raw documents into training data."""
+"""A corpus pipeline: from raw documents to the token ids that a model is trained on.
+
+Each stage takes what the one before it kept.  All but the last return the
+columns of ``documents``.
+"""
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.llm.batches import documents
 from fleetlens.llm.bpe import encode_documents
+from fleetlens.llm.cascade import keep_good
+from fleetlens.llm.leaks import find_leaks
+from fleetlens.llm.near_copies import near_copies
+from fleetlens.llm.secrets import redact_secrets
+from fleetlens.llm.spans import lookup
+from fleetlens.session import fresh_folder
+from fleetlens.sources.tables import table_path
+
+#: Near copies share 80 % of their 5-word shingles.
+SHINGLE_WORDS = 5
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows of the given ids, which are stored first: they are few and read twice."""
+    folder = fresh_folder(docs.sparkSession, "removed")
+    ids.where("doc_id IS NOT NULL").distinct().write.parquet(folder)
+    return docs.join(lookup(docs.sparkSession.read.parquet(folder), 16), "doc_id", "left_anti").select(docs.columns)
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that a quality rule rejects."""
+    return keep_good(docs)
+
+
+def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    return _without(docs, near_copies(docs, SHINGLE_WORDS).where("NOT kept").select("doc_id"))
+
+
+def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that contain an item of ``benchmark``."""
+    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(root, "benchmark"))).select("doc_id"))
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Replace live credentials; the documents stay."""
+    return redact_secrets(docs)
+
+
+def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Each document's token ids."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_documents(docs, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+
+
+STAGES = [
+    ("quality rules", good_quality),
+    ("near copies", one_of_near_copies),
+    ("benchmark decontamination", without_benchmark),
+    ("secret scan", without_secrets),
+    ("encoding", encoded),
+]
+
 
-STAGES: list = []
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the stages to the ``documents`` of a folder of exports, each stored before the next."""
+    folder = fresh_folder(spark, "pipeline")
+    docs = documents(spark, root)
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, root).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+    return docs

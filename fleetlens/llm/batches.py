@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import ship_package
 from fleetlens.sources.tables import table_path
 
 #: Most text bytes that one step of an operator holds at once (one row at least).
@@ -20,6 +21,13 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def map_batches(rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+                schema: str) -> DataFrame:
+    """``rows.mapInArrow``, with this package at hand where the function runs."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def steps(batches: Iterable[pa.RecordBatch], column: str = "text",
           limit: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``limit`` bytes of ``column``.

@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import documents, list_array, steps, texts
+from fleetlens.llm.batches import documents, list_array, map_batches, steps, texts
 
 #: How byte-level BPE vocabularies cut a text into pre-tokens.
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -213,7 +213,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, a few MB
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
         lambda batches: encode_batches(batches, spec.value), "doc_id long, ids array<int>, decoded string")
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.batches import documents, steps, texts
+from fleetlens.llm.batches import documents, map_batches, steps, texts
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -174,8 +174,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES,
     ignored.  The sample sets the order of the rules, never a verdict.
     """
     cascade = order_rules(docs, rules, sample_rows)
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        lambda batches: measure(batches, cascade),
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), lambda batches: measure(batches, cascade),
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, base_failed boolean, kept boolean")
 
@@ -190,7 +190,7 @@ def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int =
                 [pa.nulls(batch.num_rows, pa.int64()), batch.column("text")], ["doc_id", "text"])], cascade))
             yield batch.filter(verdicts.column("kept"))
 
-    return docs.mapInArrow(good, docs.schema)
+    return map_batches(docs, good, docs.schema)
 
 
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
