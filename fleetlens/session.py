@@ -80,9 +80,9 @@ def ship_package(spark: SparkSession) -> None:
     with the application (``spark-submit --py-files fleetlens.zip`` or an
     installed wheel), so nothing is done.  On a local master, whose Python
     workers start from their own working folder, the package is zipped once
-    per application into the work folder and added with ``addPyFile``.
+    per application beside the process and sent with ``addPyFile``.
     """
-    import zipfile
+    import shutil
     from pathlib import Path
 
     context = spark.sparkContext
@@ -90,11 +90,6 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED or not (context.master or "").startswith("local"):
         return
     package = Path(__file__).resolve().parent
-    folder = work_dir(spark)
-    archive = Path(folder.replace("file:", "")) / "pyfiles" / f"fleetlens-{key}.zip"
-    archive.parent.mkdir(parents=True, exist_ok=True)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for path in sorted(package.rglob("*.py")):
-            zf.write(path, str(Path("fleetlens") / path.relative_to(package)))
-    context.addPyFile(str(archive))
+    archive = Path(tempfile.mkdtemp(prefix="fleetlens-py-")) / "fleetlens"
+    context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
     _SHIPPED.add(key)
