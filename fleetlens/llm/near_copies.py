@@ -132,16 +132,20 @@ def _remaining(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFr
     short_prefix = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1 - own
 
     def prefix(length: F.Column, side: str) -> DataFrame:
-        first = F.filter(F.slice("common", 1, F.greatest(length, F.lit(0)).cast("int")), lambda t: t["low"] < t["high"])
-        return ordered.select(F.explode(first).alias("t"), F.col("node").alias(side), F.col("group").alias(f"group_{side}"),
-                              F.col("n").alias(f"n_{side}"), F.size("common").alias(f"common_{side}")).select(
-            F.col("t.shingle").alias("shingle"), side, f"group_{side}", f"n_{side}", f"common_{side}")
-
-    needed = percent * (F.col("n_a") + F.col("n_b"))
+        """The first shingles with their places, less those that one group alone has."""
+        first = F.filter(F.transform(F.slice("common", 1, F.greatest(length, F.lit(0)).cast("int")), lambda t, k: F.struct(
+            t["shingle"], (t["low"] < t["high"]).alias("open"), (F.col("own") + k).alias("place"))), lambda t: t["open"])
+        return ordered.withColumn("own", own).select(
+            F.explode(first).alias("t"), F.col("node").alias(side), F.col("group").alias(f"group_{side}"),
+            F.col("n").alias(f"n_{side}")).select(
+            "t.shingle", F.col("t.place").alias(f"place_{side}"), side, f"group_{side}", f"n_{side}")
+
+    # similar sets share so many shingles that they meet before either has this many left
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
     return (prefix(short_prefix, "a").join(prefix(long_prefix, "b"), "shingle")
             .where((F.col("group_a") != F.col("group_b")) & (F.col("n_a") <= F.col("n_b"))
                    & ((F.col("n_a") < F.col("n_b")) | (F.col("a") < F.col("b")))
-                   & ((100 + percent) * F.least("common_a", "common_b") >= needed))
+                   & (F.col("n_a") - F.col("place_a") >= needed) & (F.col("n_b") - F.col("place_b") >= needed))
             .select("a", "b").distinct())
 
 
