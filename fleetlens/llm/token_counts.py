@@ -11,13 +11,12 @@ import os
 from functools import lru_cache
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlens.llm.batches import documents
-from fleetlens.llm.word_sums import GROUP_BLOCKS, document_sums, word_places
+from fleetlens.llm.word_sums import document_sums, word_places
 
 #: Tokens that fit into the context of a model.
 TOKEN_LIMIT = 2048
@@ -56,21 +55,14 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = TOKEN_LIMIT)
     if _pieces(tokenizer, [" \n", "a b", "a", "b"])[:2] != [0, sum(_pieces(tokenizer, ["a", "b"]))]:
         raise ValueError("the tokenizer doesn't drop white space")
     spec = docs.sparkSession.sparkContext.broadcast(text)  # one tokenizer, a few MB
-    last: dict[bytes, int] = {}
 
-    def values(batch: pa.RecordBatch) -> np.ndarray:
-        words = batch.column("word").to_pylist()  # sorted, so equal words follow each other
-        new = [w for w in dict.fromkeys(words) if w not in last]
-        found = dict(zip(new, _pieces(_tokenizer(spec.value), [w.decode() for w in new])))
-        counts = np.array([found[w] if w in found else last[w] for w in words], np.float64)
-        last.clear()
-        last[words[-1]] = int(counts[-1])
-        return counts[:, None]
+    def values(bucket: int, words: list[bytes], counts: dict[bytes, int]) -> np.ndarray:
+        new = [w for w in words if w not in counts]
+        counts.update(zip(new, _pieces(_tokenizer(spec.value), [w.decode() for w in new])))
+        return np.array([[counts[w]] for w in words], np.float64)
 
     places = word_places(docs, False, _utf8_bytes)
-    group = F.floor(F.shiftright("block", 32) / GROUP_BLOCKS)
-    by_word = places.repartition("word", group).sortWithinPartitions("word")
-    return document_sums(by_word, ["n_tokens"], ["n_bytes"], values).select(
+    return document_sums(places, ["n_tokens"], ["n_bytes"], values).select(
         "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"), F.col("n_tokens").cast("long").alias("n_tokens"),
         (F.col("n_tokens") > limit).alias("over_limit"))
 
