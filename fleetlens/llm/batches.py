@@ -13,7 +13,7 @@ from fleetlens.session import ship_package
 from fleetlens.sources.tables import table_path
 
 #: Most text bytes that one step of an operator holds at once (one row at least).
-STEP_BYTES = 8 << 20
+STEP_BYTES = 2 << 20
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
