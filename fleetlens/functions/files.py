@@ -9,7 +9,7 @@ JSON files are read through Spark's VARIANT type, so field types can be tested
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Strict base64: alphabet characters, at most two '=' of padding at the end,
@@ -89,5 +89,17 @@ def variant_string(value: Column) -> Column:
 
 
 def json_object(text: Column | str) -> Column:
-    """Parsed JSON text as VARIANT when it is an object, else null (parsed once)."""
-    return let(json_doc(text), lambda d: F.when(is_json_object(d), d))
+    """Parsed JSON text as VARIANT when all of it is one object, else null.
+
+    The parser stops after the first value, so the text is also tried inside an
+    array and inside an object: what follows a value would break one of them.
+    Of a repeated key the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def parse(whole: Column) -> Column:
+        alone = (F.try_parse_json(F.concat(F.lit("["), whole, F.lit("]"))).isNotNull()
+                 & F.try_parse_json(F.concat(F.lit('{"v":'), whole, F.lit("}"))).isNotNull())
+        return F.when(alone, let(json_doc(whole), lambda d: F.when(is_json_object(d), d)))
+
+    return let(_col(text), parse)

@@ -205,8 +205,9 @@ def package_manager_upgrades(managed: DataFrame, repo_files: DataFrame) -> DataF
         version = F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 1)
         canonical = version.rlike(r"^(0|[1-9]\d*)\.(0|[1-9]\d*)\.(0|[1-9]\d*)$")
         parts = [F.split(version, r"\.")[i].try_cast("bigint") for i in range(3)]
-        start = F.regexp_instr(content, F.lit(PACKAGE_MANAGER_PATTERN))
-        length = F.char_length(F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 0))
+        pin = F.regexp_extract(content, PACKAGE_MANAGER_PATTERN, 0)
+        # positions of text count code points, as overlay does; those of a pattern count UTF-16 units
+        start, length = F.position(pin, content), F.char_length(pin)
         replacement = F.lit(f'"packageManager": "yarn@{YARN_TARGET}"')
         keep = (F.coalesce(content.rlike(PACKAGE_MANAGER_PATTERN), F.lit(False)) & canonical
                 & (parts[0] == F.lit(YARN_MINIMUM[0])) & _version_below(parts, YARN_MINIMUM))

@@ -125,7 +125,6 @@ def blob_sha_mismatches(repo_files: DataFrame) -> DataFrame:
     holding the row's result (empty when it matches) and ``inline`` emits it,
     so no filter copies the hash expression.
     """
-    files = repo_files.distinct()
 
     def check(body: F.Column) -> F.Column:
         return F.when(body.isNotNull(), F.struct(
@@ -136,7 +135,7 @@ def blob_sha_mismatches(repo_files: DataFrame) -> DataFrame:
     result = let(body_bytes("content", "encoding"), check)
     mismatched = F.filter(F.array(result), lambda r: r.isNotNull()
                           & ((r["computed_sha"] != r["sha"]) | ~r["size_matches"]))
-    return files.select(F.inline(mismatched))
+    return repo_files.select(F.inline(mismatched)).distinct()
 
 
 # ---------------------------------------------------------------- jobs over exports

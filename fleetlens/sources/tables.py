@@ -96,22 +96,16 @@ def read_table(spark: SparkSession, root: str, name: str, *, strict: bool = True
 
     With ``strict`` the stored schema is compared to the declaration first (a
     footer read, no data scan), and any missing column or changed type raises
-    :class:`SchemaMismatch`.  A path that passed is not checked again by the
-    same process, so jobs reading a table several times pay for one footer read.
+    :class:`SchemaMismatch`.  A stored table may change between
+    two reads, so each read checks it.
     """
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    if strict and (path, name) not in _CHECKED:
-        stored = spark.read.parquet(path).schema
-        check_schema(name, stored, declared)
-        _CHECKED.add((path, name))
+    if strict:
+        check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 
-# (path, table) pairs whose stored schema matched the declaration in this process.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def check_schema(name: str, stored: T.StructType, declared: T.StructType) -> None:
     """Fail when ``stored`` lacks a declared column or holds it with another type."""
     have = {f.name: f.dataType for f in stored.fields}

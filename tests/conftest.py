@@ -22,7 +22,6 @@ def spark():
                                               "spark.default.parallelism": "4"})
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="fleetlens-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
