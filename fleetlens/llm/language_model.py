@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -138,39 +139,60 @@ class Stream(NamedTuple):
     owner: np.ndarray
 
 
-def stream(whole: list[str], encoder: BytePairEncoder, model: Followers) -> Stream:
-    """Lower-cased words as ids, with the probability that the followers alone give to each."""
-    numbers = Numbers()
-    sizes = np.zeros(len(whole), np.int64)
+class WordIds(NamedTuple):
+    """The ids of distinct words, one word after another, and what the followers alone say of them.
 
-    def occurrences() -> Iterator[int]:
-        for k, text in enumerate(whole):
-            words = cut_words(text, lower=True)
-            sizes[k] = len(words)
-            yield from map(numbers.__getitem__, words)
-            yield -1
+    The last entry is the end of a text.
+    """
 
-    word = np.fromiter(occurrences(), np.int64)
-    word[word < 0] = len(numbers)  # the end of a text
+    numbers: dict[bytes, int]
+    flat: np.ndarray
+    chance: np.ndarray
+    starts: np.ndarray
+    shown: np.ndarray
+    ended: np.ndarray
+
+
+def word_ids(whole: list[str], encoder: BytePairEncoder, model: Followers) -> WordIds:
+    """Look up each distinct lower-cased word of the texts once."""
+    numbers = Numbers()
+    for text in whole:
+        for word in cut_words(text, lower=True):
+            numbers[word]
     ends = np.array([model.end], np.int32)
     pieces = [x for w in numbers for x in (encoder.encode(" " + w.decode()), ends)] + [ends]
-    sizes_of = np.array([len(p) for p in pieces])
-    lengths = np.r_[sizes_of[:-1:2] + 1, 1]  # with the word's end, which is no id of the text
+    lengths = np.r_[np.array([len(p) for p in pieces[:-1:2]], np.int64) + 1, 1]  # with the word's end
     flat, starts = np.concatenate(pieces).astype(np.int64), np.cumsum(lengths) - lengths
     chance = model.chances(flat, starts, lengths)
     ended = chance[starts + lengths - 1]
     chance[starts] *= 1 - model.stop
     chance[-1] = model.stop
-    shown = np.r_[lengths[:-1] - 1, 1]
-    place = spread(starts[word], shown[word])
-    found = chance[place]
+    return WordIds(numbers, flat, chance, starts, np.r_[lengths[:-1] - 1, 1], ended)
+
+
+def stream(whole: list[str], words: WordIds) -> Stream:
+    """The texts' ids, with the probability that the followers alone give to each."""
+    sizes = np.zeros(len(whole), np.int64)
+
+    def occurrences() -> Iterator[int]:
+        for k, text in enumerate(whole):
+            found = cut_words(text, lower=True)
+            sizes[k] = len(found)
+            yield from map(words.numbers.__getitem__, found)
+            yield len(words.numbers)
+
+    word = np.fromiter(occurrences(), np.int64)
+    shown = words.shown[word]
+    place = spread(words.starts[word], shown)
+    found = words.chance[place]
     owner = np.repeat(np.arange(len(whole)), sizes + 1)
-    first = np.cumsum(shown[word]) - shown[word]
+    first = np.cumsum(shown) - shown
     inner = np.r_[False, owner[1:] == owner[:-1]]  # a word or end after a word, which ended
-    found[first[inner]] *= ended[word[:-1][inner[1:]]]
-    return Stream(flat[place], found, np.repeat(owner, shown[word]))
+    found[first[inner]] *= words.ended[word[:-1][inner[1:]]]
+    return Stream(words.flat[place], found, np.repeat(owner, shown))
 
 
+@lru_cache(1)
 def _vectors(size: int) -> np.ndarray:
     """Random vectors that stand for the ids, the same in every process."""
     return np.random.default_rng(11).standard_normal((size + 2, WIDTH), np.float32) / np.float32(WIDTH ** 0.5)
@@ -184,8 +206,8 @@ def windows(text: Stream, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Batches of overlapping windows: contexts asking and asked, equal ids, who may be asked, and chances."""
     n = len(text.ids)
     after = -n % SCORED
-    ids = np.r_[np.full(CONTEXT, -1), text.ids, np.full(after, -2)]
-    owner = np.r_[np.full(CONTEXT, -1), text.owner, np.full(after, -2)]
+    ids = np.r_[np.full(CONTEXT, -1), text.ids, np.full(after, -2)].astype(np.int32)
+    owner = np.r_[np.full(CONTEXT, -1), text.owner, np.full(after, -2)].astype(np.int32)
     vector = _vectors(size)
     before = np.r_[size, np.where(owner[1:] == owner[:-1], ids[:-1], size)]
     twice = np.r_[size, before[:-1]]
@@ -197,7 +219,8 @@ def windows(text: Stream, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     for k in range(0, len(all_ids), TOGETHER):
         asked = all_context[k:k + TOGETHER]
         i, o = all_ids[k:k + TOGETHER], all_owner[k:k + TOGETHER]
-        yield (np.swapaxes(asked[:, :, CONTEXT:], 1, 2), asked, i[:, CONTEXT:, None] == i[:, None, :],
+        # copies, as products of overlapping views are slow
+        yield (np.ascontiguousarray(np.swapaxes(asked[:, :, CONTEXT:], 1, 2)), np.ascontiguousarray(asked), i[:, CONTEXT:, None] == i[:, None, :],
                (o[:, CONTEXT:, None] == o[:, None, :]) & EARLIER,
                chance[k * SCORED:(k + len(i)) * SCORED].reshape(len(i), SCORED))
 
@@ -207,12 +230,14 @@ def attend(window: tuple[np.ndarray, ...], by: Attention) -> tuple[np.ndarray, n
     asking, asked, equal, allowed, chance = window
     score = (asking @ by.match.astype(np.float32)) @ asked
     score += by.distance.astype(np.float32)[np.maximum(BACK, 0)]
-    weight = np.exp(np.minimum(score, 30)) * allowed
+    np.minimum(score, 30, out=score)
+    weight = np.exp(score, out=score)
+    weight *= allowed
     none = np.exp(np.clip(by.none[0] + asking @ by.none[1:].astype(np.float32), -30, 30))
     total = none + weight.sum(-1)
     weight /= total[..., None]
     none /= total
-    return weight, none, none * chance + (weight * equal).sum(-1)
+    return weight, none, none * chance + np.einsum("bqk,bqk->bq", weight, equal)
 
 
 def gradient(window: tuple[np.ndarray, ...], by: Attention) -> np.ndarray:
@@ -237,10 +262,10 @@ def train(text: Stream, size: int, flat: np.ndarray, state: dict) -> np.ndarray:
     return flat
 
 
-def log10_scores(whole: list[str], encoder: BytePairEncoder, model: Followers, by: Attention) -> np.ndarray:
+def log10_scores(whole: list[str], words: WordIds, size: int, by: Attention) -> np.ndarray:
     """The log10 probability of each whole text."""
-    text = stream(whole, encoder, model)
-    p = np.concatenate([attend(w, by)[2].ravel() for w in windows(text, model.size)])[:len(text.ids)]
+    text = stream(whole, words)
+    p = np.concatenate([attend(w, by)[2].ravel() for w in windows(text, size)])[:len(text.ids)]
     return np.bincount(text.owner, np.log10(p), len(whole))
 
 
@@ -304,7 +329,8 @@ def learn_attention(docs: DataFrame, spec: str, model: Followers) -> Attention:
         learned, encoder = Followers(*parts), encoder_of(vocabulary)
         flat, state, seen = Attention.first().flat(), {}, 0
         for batch in steps(batches):
-            text = stream(texts(batch), encoder, learned)
+            whole = texts(batch)
+            text = stream(whole, word_ids(whole, encoder, learned))
             flat, seen = train(text, learned.size, flat, state), seen + len(text.ids)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
                                           pa.array(np.full(len(flat), float(seen)))], ["k", "value", "seen"])
@@ -353,11 +379,12 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     def scores(whole: list[str]) -> np.ndarray:
         vocabulary_text, parts, flat = shared.value
         learned, encoder, attention = Followers(*parts), encoder_of(vocabulary_text), Attention.of(flat)
+        words = word_ids(whole, encoder, learned)
         out, start, held = [], 0, 0
         for k, text in enumerate(whole):  # texts are scored a few megabytes at a time
             held += len(text)
-            if held > 4 << 20 or k == len(whole) - 1:
-                out.append(log10_scores(whole[start:k + 1], encoder, learned, attention))
+            if held > 2 << 20 or k == len(whole) - 1:
+                out.append(log10_scores(whole[start:k + 1], words, learned.size, attention))
                 start, held = k + 1, 0
         return np.concatenate(out)
 
