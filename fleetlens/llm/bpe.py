@@ -33,7 +33,7 @@ from fleetlens.llm.batches import documents, list_array, map_batches, steps, tex
 PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Distinct pre-tokens and words that one task remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 @lru_cache(1)
