@@ -82,16 +82,21 @@ def disclosing_words(docs: DataFrame, found: DataFrame, folder: str, disclosure:
                 .groupBy("entity").agg(F.count("*").alias("texts")))
     pairs = _store(both.join(entities, "entity"), f"{folder}/pairs")
     text = F.coalesce("text", F.lit(""))
-    held = _store(docs.select(F.xxhash64(text).alias("text_hash"),
-                              F.explode(F.array_distinct(F.split(text, GAP))).alias("word"))
-                  .join(spans.lookup(pairs.select("word").distinct(), 60), "word", "left_semi").distinct(),
-                  f"{folder}/held")
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), F.array_distinct(F.split(text, GAP)).alias("words"))
+    copies = _store(found.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1"),
+                    f"{folder}/copies")
+    # equal texts count once together: each of n adds 1 / n
+    held = (texts.join(spans.lookup(copies, 16), "text_hash", "left")
+            .select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode("words").alias("word"))
+            .groupBy("word").agg(F.round(F.sum("part")).alias("held")))
     total = found.select("text_hash").distinct().count()
-    per_word = held.groupBy("word").agg(F.count("*").alias("held"))
     share = (F.log(total * F.col("both") / (F.col("held") * F.col("texts")))
              / F.log((total + 1) / F.col("texts")))
-    strong = pairs.join(per_word, "word").where(share >= disclosure).select("word").distinct()
-    return held.join(strong, "word", "left_semi").groupBy("text_hash").agg(F.collect_set("word").alias("words"))
+    strong = _store(pairs.join(held, "word").where(share >= disclosure).select("word").distinct(),
+                    f"{folder}/strong")
+    return (texts.select("text_hash", F.explode("words").alias("word"))
+            .join(spans.lookup(strong, 60), "word", "left_semi")
+            .groupBy("text_hash").agg(F.collect_set("word").alias("words")))
 
 
 def _word_spans(text: Column, words: Column) -> Column:
