@@ -9,6 +9,8 @@ formatting of the existing file are kept.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,11 +80,45 @@ def inspect_text(text: str | None) -> dict:
             "list_state": list_state, "amended": amended}
 
 
+def _content_end(node) -> int:
+    """Where a node's own text ends; a block collection's end mark lies at whatever follows it."""
+    if isinstance(node, yaml.ScalarNode) or node.flow_style or not node.value:
+        return node.end_mark.index
+    last = node.value[-1]
+    return _content_end(last[1] if isinstance(last, tuple) else last)
+
+
+def _next_line(text: str, position: int) -> int:
+    """Start of the line after a node that ends at ``position``."""
+    if position and text[position - 1] == "\n":
+        return position  # a block scalar ends behind its line break
+    newline = text.find("\n", position)
+    return newline + 1 if newline >= 0 else len(text)
+
+
+def _flow_insertion(text: str, node, entry: str) -> tuple[int, str]:
+    """Position and text that add ``entry`` before a flow collection's closing bracket."""
+    close = node.end_mark.index - 1
+    if not node.value:
+        return close, entry
+    last = node.value[-1]
+    rest = text[_content_end(last[1] if isinstance(last, tuple) else last):close]
+    has_comma = "," in re.sub(r"(^|\s)#.*", "", rest)
+    return close, (" " if has_comma else ", ") + entry
+
+
+def _document_end(text: str) -> int:
+    """Position of the ``...`` line that closes the document, else the end of the text."""
+    for event in yaml.parse(text, Loader=yaml.SafeLoader):
+        if isinstance(event, yaml.DocumentEndEvent) and event.explicit:
+            return event.start_mark.index
+    return len(text)
+
+
 def _amend(text: str, root, add_scripts: bool, add_gate: bool, add_list: str | None,
            listed) -> str:
     """Insert the missing settings into ``text``, keeping every existing byte."""
     edits: list[tuple[int, int, str]] = []
-    flow = root is not None and root.flow_style
     if (add_scripts or add_gate or add_list) and text and not text.endswith("\n"):
         text += "\n"  # node positions before the end stay valid
     settings = []
@@ -94,30 +130,26 @@ def _amend(text: str, root, add_scripts: bool, add_gate: bool, add_list: str | N
         settings.append((PREAPPROVED_KEY, PREAPPROVED_SCOPE, True))
     if add_list == "append":
         if listed.flow_style:
-            close = text.rindex("]", 0, listed.end_mark.index)
-            sep = ", " if listed.value else ""
-            edits.append((close, 0, sep + _quoted(PREAPPROVED_SCOPE)))
+            position, entry = _flow_insertion(text, listed, _quoted(PREAPPROVED_SCOPE))
+            edits.append((position, 0, entry))
         else:
-            # Copy the indentation in front of the first item's dash.
-            first = listed.value[0].start_mark.index
-            line_start = text.rfind("\n", 0, first) + 1
-            dash = text.find("-", line_start, first)
-            indent = text[line_start:dash] if dash >= 0 else ""
-            newline = text.find("\n", listed.value[-1].end_mark.index)
-            line = f"{indent}- {_quoted(PREAPPROVED_SCOPE)}\n"
-            edits.append((newline + 1 if newline >= 0 else len(text), 0, line))
+            # The list starts at its first dash: copy the indentation in front of it.
+            dash = listed.start_mark.index
+            if text[dash] != "-":  # an anchor or tag stands before the list
+                dash = text.rindex("-", 0, listed.value[0].start_mark.index)
+            indent = text[text.rfind("\n", 0, dash) + 1:dash]
+            edits.append((_next_line(text, _content_end(listed)), 0, f"{indent}- {_quoted(PREAPPROVED_SCOPE)}\n"))
     if settings:
-        if flow:
-            close = text.rindex("}", 0, root.end_mark.index)
-            parts = [f"{k}: [{_quoted(v)}]" if is_list else f"{k}: {v}"
-                     for k, v, is_list in settings]
-            sep = ", " if root.value else ""
-            edits.append((close, 1, sep + ", ".join(parts)))
+        if root is not None and root.flow_style:
+            parts = [f"{k}: [{_quoted(v)}]" if is_list else f"{k}: {v}" for k, v, is_list in settings]
+            position, entry = _flow_insertion(text, root, ", ".join(parts))
+            edits.append((position, 1, entry))
         else:
-            lines = []
-            for k, v, is_list in settings:
-                lines.append(f"{k}:\n  - {_quoted(v)}\n" if is_list else f"{k}: {v}\n")
-            edits.append((len(text), 1, "".join(lines)))
+            # New keys stand below the existing ones, which may be indented.
+            indent = " " * (root.start_mark.column if root is not None else 0)
+            lines = [f"{indent}{k}:\n{indent}  - {_quoted(v)}\n" if is_list else f"{indent}{k}: {v}\n"
+                     for k, v, is_list in settings]
+            edits.append((_document_end(text), 1, "".join(lines)))
     # Apply from the end; at one position the list item lands before new keys.
     out = text
     for pos, _, piece in sorted(edits, key=lambda e: (e[0], e[1]), reverse=True):

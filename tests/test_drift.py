@@ -6,6 +6,7 @@ import base64
 import datetime as dt
 
 import pytest
+import yaml
 
 from fleetlens.functions.yarnrc import inspect_text
 from fleetlens.plans import drift
@@ -132,3 +133,31 @@ def test_yarnrc_rules(text, gaps):
     assert again["has_scripts"] and again["has_gate"]
     assert facts["amended"].startswith(text if text.endswith("\n") or not text else text + "\n") or \
         text.startswith("{")
+
+
+POLICY = {"enableScripts": False, "npmMinimalAgeGate": "3d"}
+SCOPE = "@cuebox-module/*"
+
+
+@pytest.mark.parametrize("text, expected", [
+    ("npmPreapprovedPackages: [a, b,]\n", {"npmPreapprovedPackages": ["a", "b", SCOPE]}),
+    ("npmPreapprovedPackages: [\n  a, # one, two\n  b # three, ]\n]\n", {"npmPreapprovedPackages": ["a", "b", SCOPE]}),
+    ("npmPreapprovedPackages: []\n", {"npmPreapprovedPackages": [SCOPE]}),
+    ("{nodeLinker: pnp, }\n", {"nodeLinker": "pnp", "npmPreapprovedPackages": [SCOPE]}),
+    ("{}\n", {"npmPreapprovedPackages": [SCOPE]}),
+    ("nodeLinker: pnp\n...\n", {"nodeLinker": "pnp", "npmPreapprovedPackages": [SCOPE]}),
+    ("---\nnodeLinker: pnp\n...", {"nodeLinker": "pnp", "npmPreapprovedPackages": [SCOPE]}),
+    ("  nodeLinker: pnp\n  a:\n    b: 1\n", {"nodeLinker": "pnp", "a": {"b": 1}, "npmPreapprovedPackages": [SCOPE]}),
+    ("npmPreapprovedPackages:\n  - a\n  - b: 1\n    c: 2\nnodeLinker: pnp\n",
+     {"npmPreapprovedPackages": ["a", {"b": 1, "c": 2}, SCOPE], "nodeLinker": "pnp"}),
+    ("npmPreapprovedPackages:\n- |\n  a\nnodeLinker: pnp\n",
+     {"npmPreapprovedPackages": ["a\n", SCOPE], "nodeLinker": "pnp"}),
+    ("npmPreapprovedPackages: &list\n  - a\n", {"npmPreapprovedPackages": ["a", SCOPE]}),
+    ("npmPreapprovedPackages:\n- a # first\n-\n\n# next\nnodeLinker: pnp",
+     {"npmPreapprovedPackages": ["a", None, SCOPE], "nodeLinker": "pnp"}),
+])
+def test_amended_yarnrc_is_valid_and_keeps_its_content(text, expected):
+    amended = inspect_text(text)["amended"]
+    assert yaml.safe_load(amended) == expected | POLICY
+    rest = iter(amended)
+    assert all(c in rest for c in text)  # nothing is removed or moved
