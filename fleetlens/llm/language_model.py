@@ -13,25 +13,30 @@ Windows overlap, so that each id is scored once and has a context.
 
 from __future__ import annotations
 
+import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import documents, map_batches, spread, steps, texts
-from fleetlens.llm.bpe import BytePairEncoder, encoder_of
+from fleetlens.llm.bpe import PRETOKEN
 from fleetlens.llm.shingles import mixed
 from fleetlens.llm.word_sums import GROUP_BLOCKS, Numbers, cut_words, document_sums, word_counts, word_places
 from fleetlens.session import fresh_folder
 
 #: Ids scored in a window, and ids before them that are context only.
 SCORED, CONTEXT = 32, 32
+#: Words that are encoded at once.
+WORDS_TOGETHER = 50_000
 #: Length of the vectors that stand for ids, and windows that are worked on at once.
 WIDTH, TOGETHER = 16, 256
 #: The attention is trained on one of so many training documents; the counts cover all.
@@ -153,16 +158,57 @@ class WordIds(NamedTuple):
     ended: np.ndarray
 
 
-def word_ids(whole: list[str], encoder: BytePairEncoder, model: Followers) -> WordIds:
+class Vocabulary(NamedTuple):
+    """A byte-level BPE vocabulary, and how many bytes each of its ids stands for."""
+
+    encoding: tiktoken.Encoding
+    n_bytes: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.n_bytes)
+
+
+@lru_cache(1)
+def vocabulary_of(spec: str) -> Vocabulary:
+    """Read a rank file's text; a Python worker keeps the result from task to task."""
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, spec.splitlines())}
+    n_bytes = np.zeros(1 + max(ranks.values()), np.int64)
+    n_bytes[list(ranks.values())] = [len(token) for token in ranks]
+    return Vocabulary(tiktoken.Encoding("ranks", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={}), n_bytes)
+
+
+#: White space on both sides of the space between two words, where a pre-token may reach across it.
+JOINED = re.compile(r"\s \s")
+
+
+def ids_of(words: list[bytes], vocabulary: Vocabulary, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of the words one after another, each word with ``end`` behind it; where each starts, and its length."""
+    flat, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for k in range(0, len(words), WORDS_TOGETHER):
+        some = words[k:k + WORDS_TOGETHER]
+        text = " " + b" ".join(some).decode()
+        if JOINED.search(text):
+            found = [vocabulary.encoding.encode_ordinary(" " + w.decode()) for w in some]
+            ids, length = np.array([i for x in found for i in x], np.int64), np.array([len(x) for x in found], np.int64)
+        else:  # a word's ids end where its bytes do
+            ids = np.array(vocabulary.encoding.encode_ordinary(text), np.int64)
+            word_ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)
+            length = np.diff(np.searchsorted(np.cumsum(vocabulary.n_bytes[ids]), word_ends) + 1, prepend=0)
+        flat.append(np.insert(ids, np.cumsum(length), end))
+        lengths.append(length + 1)
+    length = np.concatenate(lengths)
+    return np.concatenate(flat), np.cumsum(length) - length, length
+
+
+def word_ids(whole: list[str], vocabulary: Vocabulary, model: Followers) -> WordIds:
     """Look up each distinct lower-cased word of the texts once."""
     numbers = Numbers()
     for text in whole:
         for word in cut_words(text, lower=True):
             numbers[word]
-    ends = np.array([model.end], np.int32)
-    pieces = [x for w in numbers for x in (encoder.encode(" " + w.decode()), ends)] + [ends]
-    lengths = np.r_[np.array([len(p) for p in pieces[:-1:2]], np.int64) + 1, 1]  # with the word's end
-    flat, starts = np.concatenate(pieces).astype(np.int64), np.cumsum(lengths) - lengths
+    flat, starts, lengths = ids_of(list(numbers), vocabulary, model.end)
+    flat, starts, lengths = np.r_[flat, model.end], np.r_[starts, len(flat)], np.r_[lengths, 1]
     chance = model.chances(flat, starts, lengths)
     ended = chance[starts + lengths - 1]
     chance[starts] *= 1 - model.stop
@@ -210,8 +256,9 @@ def windows(text: Stream, size: int) -> Iterator[tuple[np.ndarray, ...]]:
     owner = np.r_[np.full(CONTEXT, -1), text.owner, np.full(after, -2)].astype(np.int32)
     vector = _vectors(size)
     before = np.r_[size, np.where(owner[1:] == owner[:-1], ids[:-1], size)]
-    twice = np.r_[size, before[:-1]]
-    context = vector[before] + np.float32(0.5) * vector[twice]
+    last = vector[before]
+    context = last.copy()
+    context[1:] += np.float32(0.5) * last[:-1]  # the id before last
     chance = np.r_[text.chance, np.ones(after)]
     step = SCORED + CONTEXT
     all_context = sliding_window_view(context, step, axis=0)[::SCORED]
@@ -220,7 +267,8 @@ def windows(text: Stream, size: int) -> Iterator[tuple[np.ndarray, ...]]:
         asked = all_context[k:k + TOGETHER]
         i, o = all_ids[k:k + TOGETHER], all_owner[k:k + TOGETHER]
         # copies, as products of overlapping views are slow
-        yield (np.ascontiguousarray(np.swapaxes(asked[:, :, CONTEXT:], 1, 2)), np.ascontiguousarray(asked), i[:, CONTEXT:, None] == i[:, None, :],
+        yield (np.ascontiguousarray(np.swapaxes(asked[:, :, CONTEXT:], 1, 2)), np.ascontiguousarray(asked),
+               i[:, CONTEXT:, None] == i[:, None, :],
                (o[:, CONTEXT:, None] == o[:, None, :]) & EARLIER,
                chance[k * SCORED:(k + len(i)) * SCORED].reshape(len(i), SCORED))
 
@@ -271,12 +319,9 @@ def log10_scores(whole: list[str], words: WordIds, size: int, by: Attention) ->
 
 def _pairs(batches: Iterable[pa.RecordBatch], spec: str, size: int) -> Iterator[pa.RecordBatch]:
     """How often each id follows each context, in the words of a table of word counts."""
-    encoder, ends = encoder_of(spec), np.array([size + 1], np.int32)
     for batch in batches:
         for words, times in zip(batch.column("words").to_pylist(), batch.column("times").to_pylist()):
-            pieces = [np.concatenate([encoder.encode(" " + w.decode()), ends]) for w in words.split(b" ")]
-            lengths = np.array([len(p) for p in pieces])
-            flat, starts = np.concatenate(pieces).astype(np.int64), np.cumsum(lengths) - lengths
+            flat, starts, lengths = ids_of(words.split(b" "), vocabulary_of(spec), size + 1)
             n = np.repeat(np.frombuffer(times, np.int64), lengths)
             for kind, context in enumerate((before(flat, starts, size), prefixes(flat, starts, lengths))):
                 _, first, place = np.unique(pair_key(context, flat), return_index=True, return_inverse=True)
@@ -325,12 +370,12 @@ def learn_attention(docs: DataFrame, spec: str, model: Followers) -> Attention:
     shared = docs.sparkSession.sparkContext.broadcast((spec, tuple(model)))
 
     def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, parts = shared.value
-        learned, encoder = Followers(*parts), encoder_of(vocabulary)
+        ranks, parts = shared.value
+        learned, known = Followers(*parts), vocabulary_of(ranks)
         flat, state, seen = Attention.first().flat(), {}, 0
         for batch in steps(batches):
             whole = texts(batch)
-            text = stream(whole, word_ids(whole, encoder, learned))
+            text = stream(whole, word_ids(whole, known, learned))
             flat, seen = train(text, learned.size, flat, state), seen + len(text.ids)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
                                           pa.array(np.full(len(flat), float(seen)))], ["k", "value", "seen"])
@@ -344,7 +389,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Score every whole text, after learning from those that aren't held out.
 
     A document is held out if the CRC-32 of its id, as text, leaves 2 when
-    divided by 7.  ``vocabulary`` is a byte-level BPE file.  Returns one row per
+    divided by 7.  ``vocabulary`` is a byte-level BPE file of ranks.  Returns one row per
     input row: doc_id, held_out, n_tokens (words and one end), n_known (those
     that training documents have), train_tokens, base_score (the words' smoothed
     frequencies) and score (the model's log10 probability of the words).  A null
@@ -355,7 +400,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     spark = docs.sparkSession
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
-    size = 1 + max(encoder_of(spec).bytes_of)
+    size = vocabulary_of(spec).size
     training = docs.where(~is_held_out(F.col("doc_id")))
     folder = fresh_folder(spark, "word-counts")
     word_counts(training, lower=True).write.parquet(folder)
@@ -377,9 +422,9 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = spark.sparkContext.broadcast((spec, tuple(model), by.flat()))
 
     def scores(whole: list[str]) -> np.ndarray:
-        vocabulary_text, parts, flat = shared.value
-        learned, encoder, attention = Followers(*parts), encoder_of(vocabulary_text), Attention.of(flat)
-        words = word_ids(whole, encoder, learned)
+        ranks, parts, flat = shared.value
+        learned, attention = Followers(*parts), Attention.of(flat)
+        words = word_ids(whole, vocabulary_of(ranks), learned)
         out, start, held = [], 0, 0
         for k, text in enumerate(whole):  # texts are scored a few megabytes at a time
             held += len(text)
@@ -405,4 +450,4 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 def language_scores_job(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Score ``documents`` on the ids of the 50k byte-level vocabulary of ``$TOKENIZER_DIR``."""
     return score_documents(documents(spark, root),
-                           vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+                           vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))

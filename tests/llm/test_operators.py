@@ -39,7 +39,7 @@ def vocabulary(name: str) -> str:
 OPERATORS = {
     "encode": lambda d: bpe.encoded_digests(d, vocabulary("byte_bpe_50k.json")),
     "quality": cascade.judge_quality,
-    "scores": lambda d: language_model.score_documents(d, vocabulary("byte_bpe_50k.json")),
+    "scores": lambda d: language_model.score_documents(d, vocabulary("byte_bpe_50k.tiktoken")),
     "near copies": near_copies.near_copies,
     "personal": personal.find_personal,
     "secrets": secrets.scan_secrets,
@@ -99,7 +99,7 @@ def test_rules_are_ordered_by_rejections_per_second():
 
 def test_scores_count_words_and_learn(spark):
     texts = [prose(60) for _ in range(150)]
-    rows = language_model.score_documents(table(spark, texts), vocabulary("byte_bpe_50k.json")).collect()
+    rows = language_model.score_documents(table(spark, texts), vocabulary("byte_bpe_50k.tiktoken")).collect()
     cut = {k + 1: t.encode().lower().split() for k, t in enumerate(texts)}
     train = {k for k in cut if zlib.crc32(str(k).encode()) % 7 != 2}
     counts = Counter(w for k in train for w in cut[k])
