@@ -1,14 +1,16 @@
 """Pair co-occurrence counts over sets, without enumerating pairs into a shuffle.
 
 Input rows are sets of dense item indexes (0..size-1), such as the modules one
-installation used.  Each partition folds its rows into a co-occurrence matrix
-with numpy and emits only the matrix cells; cells are summed after one
-shuffle.  The shuffle therefore carries at most ``size^2 / 2`` cells per task,
-however many rows or pairs the partition held.
+installation used.  Each partition folds its rows into co-occurrence matrices
+with numpy and emits only their non-zero cells, which are summed after one
+shuffle.  Indexes are cut into tiles, and each pair of tiles has a matrix of its
+own, made when a row needs it; so a catalog of any size is counted the same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -17,82 +19,55 @@ from pyspark.sql import types as T
 
 from fleetlens.session import ship_package
 
-# Largest catalog for which a task keeps a dense co-occurrence matrix (32 MiB of int64).
-DENSE_MODULES = 2048
-# Distinct pair cells a task holds before flushing partial sums (sparse catalogs).
-SPARSE_FLUSH = 4_000_000
-# Users per indicator matrix (at most 2048 x 2048 float32 = 16 MiB per chunk).
-GRAM_CHUNK_ROWS = 2048
-
-
-def _gram_cells(batches, size: int, dense_limit: int, flush: int):
-    """Partial co-occurrence counts of one partition, emitted as (a, b, shared) cells.
-
-    Each input row is one user's distinct module indexes.  For a catalog of up
-    to ``dense_limit`` names the partition accumulates ``X^T X`` of the
-    batch's user-by-module indicator matrix (a BLAS product per Arrow batch)
-    and emits its non-zero upper-triangle cells (diagonal included) once.  Larger catalogs keep
-    sparse partial sums and flush them whenever ``flush`` cells are
-    held, so memory stays bounded; flushed partials are summed after the
-    shuffle, so the result is exact either way.
-    """
-    schema_cols = ["a", "b", "shared"]
-    if size <= dense_limit:
-        gram = np.zeros((size, size), dtype=np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), GRAM_CHUNK_ROWS):
-                lists = batch["modules"].iloc[start:start + GRAM_CHUNK_ROWS]
-                lengths = lists.map(len).to_numpy()
-                if lengths.sum() == 0:
-                    continue
-                rows = np.repeat(np.arange(len(lists)), lengths)
-                cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists if len(x)])
-                x = np.zeros((len(lists), size), dtype=np.float32)
-                x[rows, cols] = 1.0
-                gram += np.rint(x.T @ x).astype(np.int64)
-        a, b = np.nonzero(np.triu(gram))
-        if a.size:
-            yield pd.DataFrame({"a": a.astype(np.int32), "b": b.astype(np.int32),
-                                "shared": gram[a, b]}, columns=schema_cols)
-        return
-    held: dict[int, int] = {}
-    for batch in batches:
-        for ids in batch["modules"]:
-            ids = np.unique(np.asarray(ids, dtype=np.int64))  # sorted, so a <= b
-            if ids.size == 0:
-                continue
-            i, j = np.triu_indices(ids.size)
-            for key in (ids[i] * size + ids[j]).tolist():
-                held[key] = held.get(key, 0) + 1
-            if len(held) >= flush:
-                yield _cells_frame(held, size)
-                held = {}
-    if held:
-        yield _cells_frame(held, size)
-
-
-def _cells_frame(held: dict[int, int], size: int) -> pd.DataFrame:
-    keys = np.fromiter(held.keys(), dtype=np.int64, count=len(held))
-    counts = np.fromiter(held.values(), dtype=np.int64, count=len(held))
-    return pd.DataFrame({"a": (keys // size).astype(np.int32), "b": (keys % size).astype(np.int32),
-                         "shared": counts})
-
+# Indexes in a tile (a matrix of 1024 x 1024 int64 is 8 MiB), and matrices a task holds before it sends them.
+TILE = 1024
+OPEN_MATRICES = 16
+# Rows of an indicator matrix.
+CHUNK_ROWS = 2048
 
 CELLS = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType()),
                       T.StructField("shared", T.LongType())])
 
 
-def cooccurrence_counts(sets: DataFrame, column: str, size: int, dense_limit: int = DENSE_MODULES,
-                        flush: int = SPARSE_FLUSH) -> DataFrame:
-    """(a, b, shared) for a <= b: how many rows hold both indexes ``a`` and ``b``.
+def _cells(held: dict[tuple[int, int], np.ndarray], tile: int) -> Iterator[pd.DataFrame]:
+    """The non-zero cells with a <= b of each held matrix."""
+    for (i, j), matrix in held.items():
+        a, b = np.nonzero(np.triu(matrix) if i == j else matrix)
+        yield pd.DataFrame({"a": (a + i * tile).astype(np.int32), "b": (b + j * tile).astype(np.int32),
+                            "shared": matrix[a, b]})
 
-    The diagonal (a = b) is how many rows hold ``a`` at all.
 
-    The partial matrices are built in ``mapInPandas`` (Arrow batches) and
-    summed with a grouped aggregate, so the result is exact.  The limits are
-    passed to the tasks with the function, not read from module state there.
+def _partial_counts(batches: Iterable[pd.DataFrame], tile: int, open_matrices: int) -> Iterator[pd.DataFrame]:
+    """Co-occurrence counts of one partition; a pair may come several times, with a part of its count each."""
+    held: dict[tuple[int, int], np.ndarray] = {}
+    for batch in batches:
+        for start in range(0, len(batch), CHUNK_ROWS):
+            sets = batch["modules"].iloc[start:start + CHUNK_ROWS]
+            row = np.repeat(np.arange(len(sets)), sets.map(len).to_numpy())
+            item = np.concatenate([np.asarray(x, dtype=np.int64) for x in sets])
+            has = {}
+            for i in np.unique(item // tile).tolist():
+                inside = item // tile == i
+                has[i] = np.zeros((len(sets), tile), dtype=np.float32)
+                has[i][row[inside], item[inside] % tile] = 1.0
+            for i, j in ((i, j) for i in has for j in has if i <= j):
+                both = np.rint(has[i].T @ has[j]).astype(np.int64)
+                held[i, j] = held[i, j] + both if (i, j) in held else both
+                if len(held) > open_matrices:
+                    yield from _cells(held, tile)
+                    held.clear()
+    yield from _cells(held, tile)
+
+
+def cooccurrence_counts(sets: DataFrame, column: str, size: int, tile: int = TILE,
+                        open_matrices: int = OPEN_MATRICES) -> DataFrame:
+    """(a, b, shared) for a <= b: how many rows hold both indexes ``a`` and ``b``.
+
+    The diagonal (a = b) is how many rows hold ``a`` at all.  ``size`` is the
+    number of indexes.
     """
     ship_package(sets.sparkSession)
+    width = max(1, min(tile, size))
     rows = sets.select(F.col(column).alias("modules"))
-    cells = rows.mapInPandas(lambda it: _gram_cells(it, size, dense_limit, flush), CELLS)
+    cells = rows.mapInPandas(lambda batches: _partial_counts(batches, width, open_matrices), CELLS)
     return cells.groupBy("a", "b").agg(F.sum("shared").alias("shared"))

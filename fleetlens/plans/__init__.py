@@ -11,6 +11,7 @@
 - ``quality``: validation and data-quality checks on the telemetry exports.
 - ``installs`` and ``modules``: analytics over installations and sightings.
 - ``state``: latest-time state tables merged from sighting exports.
+- ``history``: repaired usage history, retention, and upgrade paths from the report log.
 - ``models``: the inactivity model and the adoption forecast.
 
 Each ``*.sql`` file beside these modules states, in DuckDB SQL over the same

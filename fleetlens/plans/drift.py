@@ -108,12 +108,14 @@ def audit_paths(templates: list[Template]) -> list[str]:
 def audit_files(repo_files: DataFrame, templates: list[Template]) -> DataFrame:
     """The files the audit reads, decoded once and checkpointed for all checks.
 
-    The export is scanned once with a path filter, so READMEs, sources and
-    other bodies never leave the scan; the small decoded result is written to
+    The export is scanned once with a path filter, and files that only need to
+    exist, such as lock files, lose their bodies there; the small decoded result is written to
     the checkpoint folder and every check reads it instead of the export.
     """
     work_dir(repo_files.sparkSession)
-    return decoded_files(repo_files, audit_paths(templates)).checkpoint()
+    read = [PACKAGE_JSON, YARNRC] + [t.path for t in templates if t.kind == "synced"]
+    bodies = repo_files.withColumn("content", F.when(F.col("path").isin(read), F.col("content")))
+    return decoded_files(bodies, audit_paths(templates)).drop("raw").checkpoint()
 
 
 def managed_repos(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
@@ -465,5 +467,6 @@ def load_repo_snapshot_job(spark: SparkSession, root: str, out: str | None = Non
     table = load_repo_snapshot(read_table(spark, root, "repo_files"))
     out = out or fresh_folder(spark, "repo_snapshot")
     table.write.mode("errorifexists").parquet(f"{out}/files")
-    table.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/files")
+    stored = spark.read.parquet(f"{out}/files")
+    stored.filter(F.col("status") != "ok").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return stored

@@ -143,6 +143,8 @@ def load_telemetry(spark: SparkSession, root: str, out: str | None = None) -> Da
                 .write.mode("errorifexists").parquet(f"{out}/accepted/{name}")
             checked.filter(F.col("reason").isNotNull()) \
                 .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}")
+            checked = (spark.read.parquet(f"{out}/accepted/{name}").withColumn("reason", F.lit(None).cast("string"))
+                       .unionByName(spark.read.parquet(f"{out}/quarantine/{name}")))
         summaries.append(load_summary(checked, name))
     result = summaries[0]
     for s in summaries[1:]:

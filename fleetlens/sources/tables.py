@@ -43,6 +43,22 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("surface_description", T.StringType()),
         T.StructField("last_seen", _TS),
     ]),
+    "install_reports": T.StructType([
+        T.StructField("install_id", T.LongType()),
+        T.StructField("reported_at", _TS),
+        T.StructField("app_name", T.StringType()),
+        T.StructField("app_build", T.StringType()),
+        T.StructField("os_platform", T.StringType()),
+        T.StructField("os_arch", T.StringType()),
+        T.StructField("os_release", T.StringType()),
+    ]),
+    "module_usage_history": T.StructType([
+        T.StructField("id", T.LongType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("module", T.StringType()),
+        T.StructField("user_count", T.LongType()),
+        T.StructField("ts", _TS),
+    ]),
     "repos": T.StructType([
         T.StructField("repo_id", T.LongType()),
         T.StructField("name", T.StringType()),

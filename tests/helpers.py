@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["installs", "build_aliases", "known_modules", "module_last_seen", "surface_last_seen",
-          "repos", "pull_requests", "repo_files", "file_templates"]
+          "repos", "pull_requests", "repo_files", "file_templates", "install_reports", "module_usage_history"]
 
 
 def norm(v):

@@ -78,13 +78,13 @@ def test_co_usage_pairs_match_brute_force(odd):
     assert got == want
 
 
-@pytest.mark.parametrize("dense_limit, flush", [(2048, 4_000_000), (1, 7), (1, 4_000_000)])
-def test_cooccurrence_paths_are_exact(spark, dense_limit, flush):
+@pytest.mark.parametrize("tile, open_matrices", [(1024, 16), (2, 1), (2, 16), (1, 3)])
+def test_cooccurrence_is_exact_for_any_tile(spark, tile, open_matrices):
     from fleetlens.operators.cooccurrence import cooccurrence_counts
     # Item sets made up for the test, including empty and single-item sets.
     sets = [[0, 1, 2], [1, 2], [2], [], [0, 2, 3, 4], [4, 3], [0, 1, 2, 3, 4]] * 5
     df = spark.createDataFrame([(s,) for s in sets], "items array<int>").repartition(3)
-    got = {(r.a, r.b): r.shared for r in cooccurrence_counts(df, "items", 5, dense_limit, flush).collect()}
+    got = {(r.a, r.b): r.shared for r in cooccurrence_counts(df, "items", 5, tile, open_matrices).collect()}
     want = {}
     for s in sets:
         for a, b in itertools.combinations_with_replacement(sorted(set(s)), 2):
