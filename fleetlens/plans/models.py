@@ -1,11 +1,11 @@
 """Learning from telemetry: which installations stop reporting, and where module
 adoption is heading.
 
-The inactivity model is a Spark ML pipeline (indexers, one-hot encoding,
-logistic regression) trained on a deterministic hash split of installations,
-so every run scores the same rows the same way.  The forecast fits a linear
-trend per module with closed-form least squares written as grouped sums - one
-aggregate, no per-module Python.
+The inactivity model learns from the report log, where it is known what an
+installation was like on a past day and whether it reported afterwards; then it
+scores the installations of today.  The forecast fits a line to each module's
+stored daily counts, as one grouped aggregate without per-module Python.  Both
+say how well they do on held-out rows, beside a simpler guess.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, as_date, cutoff
 from fleetlens.functions.versions import release_group
-from fleetlens.plans.usage import build_versions, module_sightings
+from fleetlens.plans.history import days_between, mark_latest_runs
+from fleetlens.plans.usage import build_versions, module_catalog
 from fleetlens.session import work_dir
 from fleetlens.sources.tables import read_table
 
@@ -30,105 +31,100 @@ from fleetlens.sources.tables import read_table
 HORIZON_DAYS = 30
 # Share of installations held out for evaluation, by hash of install_id.
 TEST_SHARE = 0.2
-CATEGORICAL = ("version", "platform", "release_group")
+CATEGORIES = ["version", "platform", "release_group"]
+# Length of the vector that categories are hashed into, however many there are.
+HASHED_FEATURES = 4096
+# Module names are stored in the usage history up to this length.
+STORED_NAME = 64
 
 
-def inactivity_examples(installs: DataFrame, aliases: DataFrame,
+def install_features(states: DataFrame, aliases: DataFrame, at: Column) -> DataFrame:
+    """What is known of installations at a point in time.
+
+    ``states`` has install_id, created_at and the latest report before ``at``:
+    app_build, os_platform, os_release and seen_at.  Other columns are kept.
+    """
+    versions = build_versions(states.select("app_build").distinct(), aliases).select(
+        F.col("app_build").alias("_build"), "version")
+    rows = states.join(versions, states["app_build"].eqNullSafe(versions["_build"]), "left").drop("_build")
+    return (rows.withColumn("platform", F.col("os_platform"))
+            .withColumn("release_group", release_group("os_platform", "os_release"))
+            .withColumn("age_days", days_between(F.col("created_at"), at))
+            .withColumn("silent_days", days_between(F.col("seen_at"), at))
+            .drop("app_build", "os_platform", "os_release", "created_at", "seen_at"))
+
+
+def inactivity_examples(installs: DataFrame, reports: DataFrame, aliases: DataFrame,
                         as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Labelled examples at the reference point ``t0 = as_of - 30 days``.
+    """Installations that reported in the 30 days before ``t0 = as_of - 30 days``, as they were then.
 
-    The export holds each installation's latest report only.  Installations
-    created before ``t0`` that reported in the 30 days before it form the
-    population; an installation "stopped" (label 1) when its latest report is
-    before ``t0``, i.e. it sent nothing in the 30 days that followed.
-    Features: normalised version, platform, release group and age at ``t0``.
+    The label is 1 for those that sent nothing in the 30 days after it.
     """
     t0 = cutoff(as_of, HORIZON_DAYS)
-    start = cutoff(as_of, 2 * HORIZON_DAYS)
-    rows = installs.filter((F.col("created_at") < t0) & (F.col("updated_at") >= start))
-    labels = build_versions(rows.select("app_build").distinct(), aliases) \
-        .select(F.col("app_build").alias("_build"), "version")
-    rows = rows.join(labels, rows["app_build"].eqNullSafe(labels["_build"]), "left")
-    age = F.timestamp_diff("MICROSECOND", F.col("created_at"), t0) / F.lit(86_400_000_000.0)
-    split = F.when((F.abs(F.xxhash64("install_id")) % 1000) < int(TEST_SHARE * 1000), F.lit("test")) \
-        .otherwise(F.lit("train"))
-    def category(c: F.Column) -> F.Column:
-        # ML attribute names may not be empty; null and '' become explicit levels.
-        return F.when(c.isNull(), F.lit("(null)")).when(c == F.lit(""), F.lit("(empty)")).otherwise(c)
-
-    return rows.select(
-        "install_id",
-        category(F.col("version")).alias("version"),
-        category(F.col("os_platform")).alias("platform"),
-        category(release_group("os_platform", "os_release")).alias("release_group"),
-        age.alias("age_days"),
-        (F.col("updated_at") < t0).cast("int").alias("label"),
-        split.alias("split"))
+    inside = reports.filter((F.col("reported_at") >= cutoff(as_of, 2 * HORIZON_DAYS))
+                            & (F.col("reported_at") < cutoff(as_of, 0)))
+    state = F.struct("app_build", "os_platform", "os_release", F.col("reported_at").alias("seen_at"))
+    known = (inside.groupBy("install_id")
+             .agg(F.max_by(state, F.when(F.col("reported_at") < t0, F.col("reported_at"))).alias("state"),
+                  (F.count_if(F.col("reported_at") >= t0) == 0).cast("int").alias("label"))
+             .filter(F.col("state").isNotNull()).select("install_id", "label", "state.*"))
+    held_out = F.pmod(F.xxhash64("install_id"), F.lit(1000)) < int(TEST_SHARE * 1000)
+    return install_features(known.join(installs.select("install_id", "created_at"), "install_id"), aliases, t0) \
+        .withColumn("held_out", held_out)
 
 
 def inactivity_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
-    encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
-                            outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORICAL], "age_days"],
-                                outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=CATEGORIES, outputCol="hashed", numFeatures=HASHED_FEATURES),
+        VectorAssembler(inputCols=["hashed", "age_days", "silent_days"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
 
 
-def install_inactivity_model(installs: DataFrame, aliases: DataFrame,
-                             as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Score every example: probability of stopping, trained on the train split only."""
-    # Every pipeline stage scans its input; checkpointing the examples once
-    # keeps the fit from recomputing the normalisation join per stage.
-    work_dir(installs.sparkSession)
-    examples = inactivity_examples(installs, aliases, as_of).checkpoint()
-    model = inactivity_pipeline().fit(examples.filter(F.col("split") == "train"))
-    scored = model.transform(examples)
-    return scored.select("install_id", "version", "platform", "release_group", "age_days", "label",
-                         "split", vector_to_array("probability")[1].alias("p_inactive"),
-                         F.col("prediction").cast("int").alias("predicted"))
+def area_under_curve(rows: DataFrame, score: str) -> float:
+    """How often a row with label 1 has a higher score than one with label 0."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="label")
+    return float(evaluator.evaluate(rows.select(F.col("label").cast("double"), F.col(score).cast("double"))))
 
 
-def held_out_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve on the held-out split."""
-    test = scored.filter(F.col("split") == "test").select(F.col("label").cast("double"),
-                                                          F.col("p_inactive").alias("score"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
-    return float(evaluator.evaluate(test))
-
+def install_inactivity_model(installs: DataFrame, reports: DataFrame, aliases: DataFrame,
+                             as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The probability that each installation of the last 30 days is silent for the next 30.
 
-# ---------------------------------------------------------------- forecast
+    ``held_out_auc`` is the model's area under the ROC curve on installations
+    that it didn't learn from; ``silence_auc`` is that of the days since the
+    last report alone.
+    """
+    work_dir(installs.sparkSession)
+    # every stage of the pipeline scans its input
+    examples = inactivity_examples(installs, reports, aliases, as_of).checkpoint()
+    model = inactivity_pipeline().fit(examples.filter(~F.col("held_out")))
+    p_inactive = vector_to_array("probability")[1]
+    test = model.transform(examples.filter("held_out")).withColumn("p_inactive", p_inactive)
+    now = cutoff(as_of, 0)
+    current = installs.filter((F.col("updated_at") >= cutoff(as_of, HORIZON_DAYS)) & (F.col("updated_at") < now)) \
+        .select("install_id", "app_build", "os_platform", "os_release", "created_at", F.col("updated_at").alias("seen_at"))
+    return model.transform(install_features(current, aliases, now)).select(
+        "install_id", *CATEGORIES, "age_days", "silent_days", p_inactive.alias("p_inactive"),
+        F.lit(area_under_curve(test, "p_inactive")).alias("held_out_auc"),
+        F.lit(area_under_curve(test, "silent_days")).alias("silence_auc"))
 
 
-def daily_module_users(known_modules: DataFrame, module_last_seen: DataFrame) -> DataFrame:
-    """History of (day, module, users): distinct installations by calendar day of sighting."""
-    sightings = module_sightings(known_modules, module_last_seen).filter(F.col("last_seen").isNotNull())
-    return (sightings.select(F.to_date("last_seen").alias("day"), "module", "user_id").distinct()
-            .groupBy("day", "module").agg(F.count(F.lit(1)).alias("users")))
+# ---------------------------------------------------------------- forecast
 
 
 def linear_forecast(history: DataFrame, key: str, day: str, value: str, as_of: str | dt.date,
                     window_days: int = 28, horizon: int = 7) -> DataFrame:
     """Least-squares line per ``key`` over the ``window_days`` before ``as_of``, projected ahead.
 
-    Days without a row count as 0.  The fit needs only n, Σx, Σy, Σxy, Σx²
-    per key, so it is one grouped aggregate; the projection is a generator of
-    ``horizon`` rows per key.
+    Days without a row don't count.  A single day gives a level line.
     """
     end = as_date(as_of)
     start = end - dt.timedelta(days=window_days)
-    x = F.datediff(F.col(day), F.lit(start)).cast("double")
     inside = history.filter((F.col(day) >= F.lit(start)) & (F.col(day) < F.lit(end)))
-    n = float(window_days)
-    sx = sum(range(window_days))
-    sxx = sum(i * i for i in range(window_days))
-    sums = inside.groupBy(key).agg(F.sum(F.col(value)).cast("double").alias("sy"),
-                                   F.sum(x * F.col(value)).alias("sxy"))
-    denominator = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(float(denominator))
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    fitted = sums.select(key, slope.alias("slope"), intercept.alias("intercept"))
+    x, y = F.datediff(F.col(day), F.lit(start)).cast("double"), F.col(value).cast("double")
+    fitted = (inside.groupBy(key).agg(F.coalesce(F.regr_slope(y, x), F.lit(0.0)).alias("slope"),
+                                      F.avg(x).alias("x"), F.avg(y).alias("y"))
+              .select(key, "slope", (F.col("y") - F.col("slope") * F.col("x")).alias("intercept")))
     ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h")
     return fitted.select(key, "slope", "intercept", ahead).select(
         key, F.date_add(F.lit(end), F.col("h")).alias("forecast_day"),
@@ -136,12 +132,31 @@ def linear_forecast(history: DataFrame, key: str, day: str, value: str, as_of: s
         .alias("forecast_users"), "slope", "intercept")
 
 
-def module_adoption_forecast(known_modules: DataFrame, module_last_seen: DataFrame,
+def module_adoption_forecast(known_modules: DataFrame, usage_history: DataFrame,
                              as_of: str | dt.date = DEFAULT_AS_OF, window_days: int = 28,
                              horizon: int = 7) -> DataFrame:
-    """Per module name: daily distinct installations forecast for the ``horizon`` days from ``as_of``."""
-    history = daily_module_users(known_modules, module_last_seen)
-    return linear_forecast(history, "module", "day", "users", as_of, window_days, horizon)
+    """Daily installations of every catalog module for the ``horizon`` days from ``as_of``.
+
+    ``trend_error`` is the mean error of the same forecast made ``horizon`` days
+    earlier, ``unchanged_error`` that of repeating the last count known then;
+    both are null for a module without stored counts.
+    """
+    daily = mark_latest_runs(usage_history).filter((F.col("type") == "1day") & F.col("kept")) \
+        .select("module", "day", "user_count")
+    end = as_date(as_of)
+    earlier = end - dt.timedelta(days=horizon)
+    last = daily.filter(F.col("day") < F.lit(earlier)).groupBy("module").agg(F.max_by("user_count", "day").alias("last"))
+    errors = (linear_forecast(daily, "module", "day", "user_count", earlier, window_days, horizon)
+              .withColumnRenamed("forecast_day", "day").join(daily, ["module", "day"]).join(last, "module")
+              .groupBy("module").agg(F.avg(F.abs(F.col("forecast_users") - F.col("user_count"))).alias("trend_error"),
+                                     F.avg(F.abs(F.col("last") - F.col("user_count"))).alias("unchanged_error")))
+    days = F.sequence(F.lit(end), F.date_add(F.lit(end), horizon - 1))
+    wanted = (module_catalog(known_modules).select(F.substring("module", 1, STORED_NAME).alias("module")).distinct()
+              .select("module", F.explode(days).alias("forecast_day")))
+    ahead = linear_forecast(daily, "module", "day", "user_count", end, window_days, horizon)
+    return (wanted.join(ahead, ["module", "forecast_day"], "left").join(errors, "module", "left")
+            .select("module", "forecast_day", F.coalesce("forecast_users", F.lit(0.0)).alias("forecast_users"),
+                    F.coalesce("slope", F.lit(0.0)).alias("slope"), "trend_error", "unchanged_error"))
 
 
 def snapshot_forecast(snapshots: DataFrame, as_of: str | dt.date, period: str = "1day",
@@ -155,11 +170,11 @@ def snapshot_forecast(snapshots: DataFrame, as_of: str | dt.date, period: str =
 # ---------------------------------------------------------------- jobs over exports
 
 
-def install_inactivity_model_job(spark: SparkSession, root: str) -> DataFrame:
-    return install_inactivity_model(read_table(spark, root, "installs"),
-                                    read_table(spark, root, "build_aliases"))
+def install_inactivity_model_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return install_inactivity_model(read_table(spark, root, "installs"), read_table(spark, root, "install_reports"),
+                                    read_table(spark, root, "build_aliases"), as_of)
 
 
-def module_adoption_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+def module_adoption_forecast_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     return module_adoption_forecast(read_table(spark, root, "known_modules"),
-                                    read_table(spark, root, "module_last_seen"))
+                                    read_table(spark, root, "module_usage_history"), as_of)
