@@ -161,3 +161,9 @@ def test_amended_yarnrc_is_valid_and_keeps_its_content(text, expected):
     assert yaml.safe_load(amended) == expected | POLICY
     rest = iter(amended)
     assert all(c in rest for c in text)  # nothing is removed or moved
+
+
+def test_audit_stores_no_lock_file_body(spark):
+    rows = [file(1, "cuebox-module-a", "package-lock.json", "{}"), file(1, "cuebox-module-a", "package.json", "{}")]
+    stored = drift.audit_files(spark.createDataFrame(rows, FILES_SCHEMA), TEMPLATES)
+    assert {r.path: r.content for r in stored.collect()} == {"package-lock.json": None, "package.json": "{}"}

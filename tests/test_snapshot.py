@@ -83,3 +83,20 @@ def test_quarantine_outputs(spark, data_dir, scratch):
     files = load_repo_snapshot_job(spark, f"{data_dir}/odd", f"{scratch}/files")
     bad = spark.read.parquet(f"{scratch}/files/quarantine")
     assert bad.count() == files.filter(F.col("status") != "ok").count() > 0
+
+
+def test_command_line_adds_days_to_one_store(spark, data_dir, tmp_path):
+    from fleetlens.__main__ import main
+    store = f"{tmp_path}/store"
+    for day in ("2026-02-28", "2026-03-01"):
+        main(["run", "usage_snapshot", f"{data_dir}/sf0.001", "--as-of", day, "--store", store, "--show", "1"])
+    days = spark.read.parquet(f"{store}/users_by_version").select("snapshot_date").distinct().collect()
+    assert sorted(str(r.snapshot_date) for r in days) == ["2026-02-28", "2026-03-01"]
+
+
+def test_command_line_refuses_a_parameter_the_job_lacks():
+    import pytest
+
+    from fleetlens.__main__ import main
+    with pytest.raises(SystemExit):
+        main(["run", "module_catalog", "/nowhere", "--store", "/nowhere/else"])
