@@ -39,8 +39,6 @@ SCORED, CONTEXT = 32, 32
 WORDS_TOGETHER = 50_000
 #: Length of the vectors that stand for ids, and windows that are worked on at once.
 WIDTH, TOGETHER = 16, 256
-#: The attention is trained on one of so many training documents; the counts cover all.
-TRAIN_ONE_IN = 8
 #: Most pairs of ids whose counts the model holds; the rarest others share their weight by frequency.
 MAX_PAIRS = 1_000_000
 FOLDS, HELD_OUT = 7, 2
@@ -417,8 +415,7 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     total, distinct = found[0] + n_docs, found[1] + bool(n_docs)  # with the ends
     model = learn_followers(counts, n_docs, found[0], spec, size)
-    share = F.crc32(F.concat(F.lit("train"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))) % TRAIN_ONE_IN
-    by = learn_attention(training.where(share == 0), spec, model)
+    by = learn_attention(training, spec, model)
     shared = spark.sparkContext.broadcast((spec, tuple(model), by.flat()))
 
     def scores(whole: list[str]) -> np.ndarray:

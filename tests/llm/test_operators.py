@@ -112,6 +112,13 @@ def test_scores_count_words_and_learn(spark):
         assert -3 * r.n_tokens < r.score < 0  # at worst one in a thousand for each word of a dozen
 
 
+def test_attention_learns_from_every_training_document(spark, monkeypatch):
+    learned, learn = [], language_model.learn_attention
+    monkeypatch.setattr(language_model, "learn_attention", lambda *args: learned.append(learn(*args)) or learned[-1])
+    language_model.score_documents(table(spark, [prose(60), prose(60)]), vocabulary("byte_bpe_50k.tiktoken"))
+    assert (learned[0].flat() != language_model.Attention.first().flat()).any()
+
+
 def test_near_copies_follow_chains_and_exact_limit(spark):
     words = [f"w{k}" for k in range(203)]
     changed = words[:100] + ["other"] + words[101:]
