@@ -5,6 +5,8 @@ earlier positions of its window how much their context resembles its own; the
 attention that falls on positions holding an id is the probability of that id.
 What falls on none of them goes to a second distribution, which says how ids
 follow the beginnings of words; its counts come from all training documents.
+These counts grow with the corpus and stay in tables: each distinct word's
+probabilities are worked out once, and sent to the blocks of texts that have it.
 
 The attention's few hundred parameters are trained in numpy: every task starts
 from the same ones and climbs on its own documents, and the results are averaged.
@@ -18,19 +20,23 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import documents, map_batches, spread, steps, texts
 from fleetlens.llm.bpe import PRETOKEN
 from fleetlens.llm.shingles import mixed
-from fleetlens.llm.word_sums import GROUP_BLOCKS, Numbers, cut_words, document_sums, word_counts, word_places
+from fleetlens.llm.word_sums import Numbers, buckets, cut_words, in_buckets, merged_counts
 from fleetlens.session import fresh_folder
 
 #: Ids scored in a window, and ids before them that are context only.
@@ -39,8 +45,8 @@ SCORED, CONTEXT = 32, 32
 WORDS_TOGETHER = 50_000
 #: Length of the vectors that stand for ids, and windows that are worked on at once.
 WIDTH, TOGETHER = 16, 256
-#: Most pairs of ids whose counts the model holds; the rarest others share their weight by frequency.
-MAX_PAIRS = 1_000_000
+#: Text bytes in a block of documents, about; each block gets the probabilities of its distinct words.
+BLOCK_BYTES = 16 << 20
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -48,32 +54,10 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
-class Counts(NamedTuple):
-    """What followed each context: shares of the pairs that are held, and each context's weight for the others."""
-
-    pairs: np.ndarray
-    share: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
-
-    def mix(self, context: np.ndarray, ids: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Probability of each id after its context, where ``other`` stands for what isn't held."""
-        return look_up(self.pairs, self.share, pair_key(context, ids), 0.0) + other * look_up(
-            self.contexts, self.rest, context, 1.0)
-
-
 def pair_key(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return mixed(context.view(np.uint64) + mixed(ids.astype(np.uint64) + np.uint64(1))).view(np.int64)
 
 
-def look_up(keys: np.ndarray, values: np.ndarray, asked: np.ndarray, default: float) -> np.ndarray:
-    """Values of the sorted keys that are there."""
-    if not len(keys):
-        return np.full(len(asked), default)
-    place = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-    return np.where(keys[place] == asked, values[place], default)
-
-
 def prefixes(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of the ids that stand before each id in its word."""
     context = np.empty(len(flat), np.uint64)
@@ -88,25 +72,6 @@ def prefixes(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return context.view(np.int64)
 
 
-class Followers(NamedTuple):
-    """How ids follow each other within words, each of which ends in ``end``."""
-
-    size: int
-    after_id: Counts
-    after_prefix: Counts
-    frequency: np.ndarray
-    stop: float
-
-    @property
-    def end(self) -> int:
-        return self.size + 1
-
-    def chances(self, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Probability of each id of each word after the ids before it."""
-        short = self.after_id.mix(before(flat, starts, self.size), flat, self.frequency[flat])
-        return self.after_prefix.mix(prefixes(flat, starts, lengths), flat, short)
-
-
 def before(flat: np.ndarray, starts: np.ndarray, start: int) -> np.ndarray:
     """The id before each id in its word, or ``start``."""
     found = np.r_[start, flat[:-1]].astype(np.int64)
@@ -149,6 +114,7 @@ class WordIds(NamedTuple):
     """
 
     numbers: dict[bytes, int]
+    times: np.ndarray
     flat: np.ndarray
     chance: np.ndarray
     starts: np.ndarray
@@ -156,6 +122,20 @@ class WordIds(NamedTuple):
     ended: np.ndarray
 
 
+class Corpus(NamedTuple):
+    """Size of the vocabulary, and of the training documents: how many, their words, and their distinct words."""
+
+    size: int
+    n_docs: int
+    n_words: int
+    distinct: int
+
+    @property
+    def stop(self) -> float:
+        """Probability that a text ends where a word could start."""
+        return (self.n_docs + 1) / (self.n_words + self.n_docs + 2)
+
+
 class Vocabulary(NamedTuple):
     """A byte-level BPE vocabulary, and how many bytes each of its ids stands for."""
 
@@ -199,37 +179,42 @@ def ids_of(words: list[bytes], vocabulary: Vocabulary, end: int) -> tuple[np.nda
     return np.concatenate(flat), np.cumsum(length) - length, length
 
 
-def word_ids(whole: list[str], vocabulary: Vocabulary, model: Followers) -> WordIds:
-    """Look up each distinct lower-cased word of the texts once."""
-    numbers = Numbers()
-    for text in whole:
-        for word in cut_words(text, lower=True):
-            numbers[word]
-    flat, starts, lengths = ids_of(list(numbers), vocabulary, model.end)
-    flat, starts, lengths = np.r_[flat, model.end], np.r_[starts, len(flat)], np.r_[lengths, 1]
-    chance = model.chances(flat, starts, lengths)
+def word_ids(rows: list[dict], corpus: Corpus) -> WordIds:
+    """Put together what a block was sent about its words."""
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(r[name] for r in rows), kind)
+
+    words = [w for r in rows for w in r["words"].split(b" ")]
+    flat, lengths = np.r_[joined("ids", np.int32), corpus.size + 1], np.r_[joined("lengths", np.int32), 1]
+    starts = np.cumsum(lengths) - lengths
+    chance = np.r_[joined("chances", np.float32).astype(np.float64), 1.0]
     ended = chance[starts + lengths - 1]
-    chance[starts] *= 1 - model.stop
-    chance[-1] = model.stop
-    return WordIds(numbers, flat, chance, starts, np.r_[lengths[:-1] - 1, 1], ended)
+    chance[starts] *= 1 - corpus.stop
+    chance[-1] = corpus.stop
+    return WordIds(dict(zip(words, range(len(words)))), np.r_[joined("times", np.int64), corpus.n_docs], flat, chance,
+                   starts, np.r_[lengths[:-1] - 1, 1], ended)
 
 
-def stream(whole: list[str], words: WordIds) -> Stream:
-    """The texts' ids, with the probability that the followers alone give to each."""
+def occurrences(whole: list[str], words: WordIds) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of the texts' words, with an end after each text, and the text that each belongs to."""
     sizes = np.zeros(len(whole), np.int64)
 
-    def occurrences() -> Iterator[int]:
+    def entries() -> Iterator[int]:
         for k, text in enumerate(whole):
             found = cut_words(text, lower=True)
             sizes[k] = len(found)
             yield from map(words.numbers.__getitem__, found)
-            yield len(words.numbers)
+            yield len(words.starts) - 1
+
+    word = np.fromiter(entries(), np.int64)
+    return word, np.repeat(np.arange(len(whole)), sizes + 1)
 
-    word = np.fromiter(occurrences(), np.int64)
+
+def stream(word: np.ndarray, owner: np.ndarray, words: WordIds) -> Stream:
+    """The texts' ids, with the probability that the followers alone give to each."""
     shown = words.shown[word]
     place = spread(words.starts[word], shown)
     found = words.chance[place]
-    owner = np.repeat(np.arange(len(whole)), sizes + 1)
     first = np.cumsum(shown) - shown
     inner = np.r_[False, owner[1:] == owner[:-1]]  # a word or end after a word, which ended
     found[first[inner]] *= words.ended[word[:-1][inner[1:]]]
@@ -308,81 +293,204 @@ def train(text: Stream, size: int, flat: np.ndarray, state: dict) -> np.ndarray:
     return flat
 
 
-def log10_scores(whole: list[str], words: WordIds, size: int, by: Attention) -> np.ndarray:
-    """The log10 probability of each whole text."""
-    text = stream(whole, words)
+def log10_scores(text: Stream, n: int, size: int, by: Attention) -> np.ndarray:
+    """The log10 probability of each of the ``n`` whole texts."""
     p = np.concatenate([attend(w, by)[2].ravel() for w in windows(text, size)])[:len(text.ids)]
-    return np.bincount(text.owner, np.log10(p), len(whole))
+    return np.bincount(text.owner, np.log10(p), n)
+
+
+def _store(table: DataFrame, folder: str) -> DataFrame:
+    table.write.parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
+def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put documents that follow each other into blocks."""
+    block, held = TaskContext.get().partitionId() << 32, 0
+    for batch in steps(batches):
+        if held > BLOCK_BYTES:
+            block, held = block + 1, 0
+        held += batch.column("text").nbytes
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, block)), *batch.columns],
+                                         ["block", *batch.schema.names])
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each block with its rows, which come one after another."""
+    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            edges = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)] if len(block) else []
+            for a, b in zip(edges, edges[1:]):
+                yield int(block[a]), batch.slice(a, b - a)
+
+    for block, rows in groupby(cut(), itemgetter(0)):
+        yield block, map(itemgetter(1), rows)
+
+
+def _asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block, and how often its training documents have them."""
+    for block, rows in _runs(batches):
+        numbers, found = Numbers(), []
+        for batch in rows:
+            held_out = batch.column("held_out")
+            found.append(np.fromiter((numbers[w] for t in texts(batch.filter(pc.invert(held_out)))
+                                      for w in cut_words(t, lower=True)), np.int64))
+            for text in texts(batch.filter(held_out)):
+                for word in cut_words(text, lower=True):
+                    numbers[word]
+        words = list(numbers)
+        for some in in_buckets(words, np.bincount(np.concatenate(found), minlength=len(words)), buckets(words)):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(some.num_rows, block)), *some.columns],
+                                             ["block", *some.schema.names])
+
+
+class Spelled(NamedTuple):
+    """The ids of a bucket's words, and its distinct pairs of a word's beginning and the id after it."""
+
+    flat: np.ndarray
+    lengths: np.ndarray
+    prefix: np.ndarray
+    before: np.ndarray
+    id: np.ndarray
+    pair: np.ndarray
+
+    @classmethod
+    def of(cls, words: bytes, spec: str, size: int) -> Spelled:
+        flat, starts, lengths = ids_of(words.split(b" "), vocabulary_of(spec), size + 1)
+        prefix = prefixes(flat, starts, lengths)
+        _, first, pair = np.unique(pair_key(prefix, flat), return_index=True, return_inverse=True)
+        return cls(flat, lengths, prefix[first], before(flat, starts, size)[first], flat[first], pair)
 
 
 def _pairs(batches: Iterable[pa.RecordBatch], spec: str, size: int) -> Iterator[pa.RecordBatch]:
-    """How often each id follows each context, in the words of a table of word counts."""
+    """How often each id follows each beginning of a word, for each bucket of words."""
     for batch in batches:
-        for words, times in zip(batch.column("words").to_pylist(), batch.column("times").to_pylist()):
-            flat, starts, lengths = ids_of(words.split(b" "), vocabulary_of(spec), size + 1)
-            n = np.repeat(np.frombuffer(times, np.int64), lengths)
-            for kind, context in enumerate((before(flat, starts, size), prefixes(flat, starts, lengths))):
-                _, first, place = np.unique(pair_key(context, flat), return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), kind, np.int32)), pa.array(context[first]), pa.array(flat[first]),
-                     pa.array(np.bincount(place, n))], ["kind", "context", "id", "n"])
-
-
-def _held(pairs: DataFrame) -> Counts:
-    """The most frequent pairs, and what is left to the others after their contexts."""
-    sizes = dict(pairs.groupBy(F.floor(F.log2("n")).alias("bits")).count().collect())
-    least = 0
-    while sum(k for bits, k in sizes.items() if bits >= least) > MAX_PAIRS:
-        least += 1
-    kept = F.col("n") >= 2 ** least
-    contexts = (pairs.groupBy("context").agg(F.sum("n").alias("total"), F.sum(F.when(kept, F.col("n"))).alias("kept"),
-                                             F.count("*").cast("double").alias("different"))
-                .where("kept IS NOT NULL"))  # no more than there are pairs
-    table = contexts.toArrow().sort_by("context")
-    context, total, inside, different = (table[c].to_numpy() for c in ("context", "total", "kept", "different"))
-    whole = total + different  # a context with many different followers has more new ones to come
-    rows = pairs.where(kept).toArrow()
-    after, n = rows["context"].to_numpy(), rows["n"].to_numpy()
-    keys = pair_key(np.ascontiguousarray(after), rows["id"].to_numpy())
-    order = np.argsort(keys)
-    return Counts(keys[order], (n / look_up(context, whole, after, 1.0))[order], context, (whole - inside) / whole)
-
-
-def learn_followers(counts: DataFrame, n_docs: int, n_words: int, spec: str, size: int) -> Followers:
-    """Sum up which ids follow which in all training words; the most frequent pairs are held."""
+        for r in batch.to_pylist():
+            found = Spelled.of(r["words"], spec, size)
+            n = np.bincount(found.pair, np.repeat(np.frombuffer(r["times"], np.int64), found.lengths)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), r["bucket"], np.int32)), pa.array(np.arange(len(n), dtype=np.int32)),
+                 pa.array(found.prefix), pa.array(found.before), pa.array(found.id), pa.array(n)],
+                ["bucket", "pair", "prefix", "before", "id", "n"])
+
+
+def _smoothed(rows: DataFrame, pairs: DataFrame, context: str, other: str, name: str) -> DataFrame:
+    """Add the probability of an id after its context; ``other`` stands for ids that are new there."""
+    seen = F.count_if(F.col("n") > 0)  # a context with many different followers has more new ones to come
+    contexts = pairs.groupBy(context).agg((F.sum("n") + seen).alias("whole"), seen.alias("different"))
+    return (rows.join(contexts, context)
+            .withColumn(name, F.when(F.col("whole") > 0, (F.col("n") + F.col("different") * F.col(other)) / F.col("whole"))
+                        .otherwise(F.col(other))).drop("whole", "different"))
+
+
+def _spelled_out(batches: Iterable[pa.RecordBatch], spec: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Each bucket's words with their ids and the ids' probabilities."""
+    names = ["bucket", "words", "times", "lengths", "ids", "chances"]
+    for batch in batches:
+        for k in range(batch.num_rows):
+            r = batch.slice(k, 1)
+            chances = r.column("chances").flatten()
+            pair, value = (chances.field(name).to_numpy() for name in ("pair", "chance"))
+            words = r.column("words")[0].as_py()
+            found, chance = Spelled.of(words, spec, size), np.empty(len(pair), np.float32)
+            chance[pair] = value
+            yield pa.RecordBatch.from_arrays(
+                [r.column("bucket"), r.column("words"), r.column("times"),
+                 *[pa.array([x.tobytes()], pa.binary()) for x in (
+                     found.lengths.astype(np.int32), found.flat.astype(np.int32), chance[found.pair])]], names)
+
+
+LEXICON = "words binary, times binary, lengths binary, ids binary, chances binary"
+
+
+def learn_words(counts: DataFrame, spec: str, size: int, folder: str) -> DataFrame:
+    """Each distinct word's ids, and the probability of each after the ids before it in the word.
+
+    ``counts`` has all words that are asked for, with 0 for those that no
+    training document has.  Every pair of ids counts, however rare.
+    """
     shared = counts.sparkSession.sparkContext.broadcast(spec)
-    folder = fresh_folder(counts.sparkSession, "followers")
-    (map_batches(counts, lambda batches: _pairs(batches, shared.value, size),
-                 "kind int, context long, id long, n double")
-     .groupBy("kind", "context", "id").agg(F.sum("n").alias("n")).write.parquet(folder))
-    pairs = counts.sparkSession.read.parquet(folder)
-    frequency = np.ones(size + 2)
-    found = pairs.where("kind = 0").groupBy("id").agg(F.sum("n").alias("n")).toArrow()  # one row for each id
-    frequency[found["id"].to_numpy()] += found["n"].to_numpy()
-    return Followers(size, _held(pairs.where("kind = 0")), _held(pairs.where("kind = 1")),
-                     frequency / frequency.sum(), (n_docs + 1) / (n_words + n_docs + 2))
-
-
-def learn_attention(docs: DataFrame, spec: str, model: Followers) -> Attention:
+    asked = _store(map_batches(counts, lambda batches: _pairs(batches, shared.value, size),
+                               "bucket int, pair int, prefix long, before long, id long, n long"), f"{folder}/asked-pairs")
+    pairs = _store(asked.groupBy("prefix", "before", "id").agg(F.sum("n").alias("n")), f"{folder}/pairs")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ids = pairs.groupBy("id").agg(((F.sum("n") + 1) / (total + size + 2)).alias("frequency"))
+    after_id = pairs.groupBy("before", "id").agg(F.sum("n").alias("n"))
+    short = _smoothed(after_id.join(ids, "id"), after_id, "before", "frequency", "short").select("before", "id", "short")
+    whole = _smoothed(pairs.join(short, ["before", "id"]), pairs, "prefix", "short", "chance")
+    chances = (asked.select("bucket", "pair", "prefix", "id").join(whole.select("prefix", "id", "chance"), ["prefix", "id"])
+               .groupBy("bucket").agg(F.collect_list(F.struct("pair", "chance")).alias("chances")))
+    return _store(map_batches(counts.join(chances, "bucket"), lambda batches: _spelled_out(batches, shared.value, size),
+                              f"bucket int, {LEXICON}"), f"{folder}/words")
+
+
+def _sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each block's row with what its bucket, whose row comes first, says of the words."""
+    for batch in batches:
+        out = []
+        for r in batch.to_pylist():
+            if r["block"] is None:
+                numbers = {w: k for k, w in enumerate(r["words"].split(b" "))}
+                times, lengths, ids, chances = (np.frombuffer(r[name], kind) for name, kind in (
+                    ("times", np.int64), ("lengths", np.int32), ("ids", np.int32), ("chances", np.float32)))
+                starts = np.cumsum(lengths) - lengths
+                continue
+            word = np.array([numbers[w] for w in r["words"].split(b" ")])
+            place = spread(starts[word], lengths[word])
+            out.append((r["block"], r["words"], *[x.tobytes() for x in (
+                times[word], lengths[word], ids[place], chances[place])]))
+        if out:
+            block, *found = zip(*out)
+            yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), *[pa.array(x, pa.binary()) for x in found]],
+                                             ["block", "words", "times", "lengths", "ids", "chances"])
+
+
+def _with_words(batches: Iterable[pa.RecordBatch], corpus: Corpus) -> Iterator[tuple[WordIds, pa.RecordBatch]]:
+    """A few megabytes of documents at a time, with the words of their block, whose rows come first."""
+    for _, rows in _runs(batches):
+        heard, words = [], None
+        for batch in rows:
+            is_text = batch.column("words").is_null()
+            heard += batch.filter(pc.invert(is_text)).to_pylist()
+            for some in steps([batch.filter(is_text)]):
+                words = words or word_ids(heard, corpus)
+                yield words, some
+
+
+def _arranged(docs: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each block's words, and then its documents."""
+    return (sent.unionByName(docs, allowMissingColumns=True).repartition("block")
+            .sortWithinPartitions("block", F.col("words").isNull()))
+
+
+def learn_attention(docs: DataFrame, sent: DataFrame, corpus: Corpus) -> Attention:
     """Train on each task's share of the documents, and average by the ids that each task saw."""
-    shared = docs.sparkSession.sparkContext.broadcast((spec, tuple(model)))
-
     def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, parts = shared.value
-        learned, known = Followers(*parts), vocabulary_of(ranks)
         flat, state, seen = Attention.first().flat(), {}, 0
-        for batch in steps(batches):
-            whole = texts(batch)
-            text = stream(whole, word_ids(whole, known, learned))
-            flat, seen = train(text, learned.size, flat, state), seen + len(text.ids)
+        for words, batch in _with_words(batches, corpus):
+            text = stream(*occurrences(texts(batch), words), words)
+            flat, seen = train(text, corpus.size, flat, state), seen + len(text.ids)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
                                           pa.array(np.full(len(flat), float(seen)))], ["k", "value", "seen"])
 
-    mean = (map_batches(docs.select("text"), climb, "k long, value double, seen double").groupBy("k")
+    mean = (map_batches(_arranged(docs, sent), climb, "k long, value double, seen double").groupBy("k")
             .agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")).where("seen > 0").orderBy("k").collect())
     return Attention.of(np.array([r.value / r.seen for r in mean])) if mean else Attention.first()
 
 
+def measure(counts: DataFrame, n_docs: int, size: int) -> Corpus:
+    """Count the training documents' words."""
+    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = [np.frombuffer(t, np.int64) for t in batch.column("times").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([int(t.sum()) for t in times], pa.int64()),
+                                              pa.array([int((t > 0).sum()) for t in times], pa.int64())], ["n", "distinct"])
+
+    return Corpus(size, n_docs, *map_batches(counts.select("times"), sums, "n long, distinct long").agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
+
+
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Score every whole text, after learning from those that aren't held out.
 
@@ -395,53 +503,39 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     repeated rows are scored each; an empty table gives no rows.  Other columns
     are ignored.
     """
-    spark = docs.sparkSession
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
     size = vocabulary_of(spec).size
-    training = docs.where(~is_held_out(F.col("doc_id")))
-    folder = fresh_folder(spark, "word-counts")
-    word_counts(training, lower=True).write.parquet(folder)
-    counts = spark.read.parquet(folder)
-    n_docs = training.count()
-
-    def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            times = [np.frombuffer(t, np.int64) for t in batch.column("times").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([int(t.sum()) for t in times], pa.int64()),
-                                              pa.array([len(t) for t in times], pa.int64())], ["n", "distinct"])
-
-    found = map_batches(counts, sums, "n long, distinct long").agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    total, distinct = found[0] + n_docs, found[1] + bool(n_docs)  # with the ends
-    model = learn_followers(counts, n_docs, found[0], spec, size)
-    by = learn_attention(training, spec, model)
-    shared = spark.sparkContext.broadcast((spec, tuple(model), by.flat()))
-
-    def scores(whole: list[str]) -> np.ndarray:
-        ranks, parts, flat = shared.value
-        learned, attention = Followers(*parts), Attention.of(flat)
-        words = word_ids(whole, vocabulary_of(ranks), learned)
-        out, start, held = [], 0, 0
-        for k, text in enumerate(whole):  # texts are scored a few megabytes at a time
-            held += len(text)
-            if held > 2 << 20 or k == len(whole) - 1:
-                out.append(log10_scores(whole[start:k + 1], words, learned.size, attention))
-                start, held = k + 1, 0
-        return np.concatenate(out)
-
-    def values(bucket: int, words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-        n = np.array([known.get(w, 0) for w in words])
-        return np.column_stack([np.log10((n + 1) / (total + distinct + 1)), n > 0])
-
-    end = float(np.log10((n_docs + 1) / (total + distinct + 1)))
-    parts = docs.select(F.spark_partition_id().alias("part")).agg(F.max("part")).first()[0] or 0
-    table = counts.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts // GROUP_BLOCKS}L)")))
-    rows = document_sums(word_places(docs, True, scores), ["base", "known"], ["score"], values, table)
-    return rows.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
-                       (F.col("n_words") + 1).cast("long").alias("n_tokens"),
-                       (F.col("known") + int(n_docs > 0)).cast("long").alias("n_known"),
-                       F.lit(total).cast("long").alias("train_tokens"), (F.col("base") + end).alias("base_score"), "score")
+    folder = fresh_folder(docs.sparkSession, "language-model")
+    docs = _store(map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                                          is_held_out(F.col("doc_id")).alias("held_out"), "text"), _numbered,
+                              "block long, doc_id long, held_out boolean, text string"), f"{folder}/blocks")
+    asked = _store(map_batches(docs, _asked, "block long, bucket int, words binary, times binary"), f"{folder}/asked")
+    counts = _store(merged_counts(asked), f"{folder}/counts")
+    training = docs.where("NOT held_out")
+    corpus = measure(counts, training.count(), size)
+    rows = learn_words(counts, spec, size, folder).unionByName(
+        asked.select("block", "bucket", "words"), allowMissingColumns=True)
+    sent = _store(map_batches(rows.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first()),
+                              _sent, f"block long, {LEXICON}"), f"{folder}/sent")
+    by = learn_attention(training, sent, corpus).flat()
+    total, distinct = corpus.n_words + corpus.n_docs, corpus.distinct + bool(corpus.n_docs)  # with the ends
+
+    def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, batch in _with_words(batches, corpus):
+            whole = texts(batch)
+            word, owner = occurrences(whole, words)
+            times = words.times[word]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(owner)),
+                 pa.array(np.bincount(owner, times > 0).astype(np.int64)),
+                 pa.array(np.bincount(owner, np.log10((times + 1) / (total + distinct + 1)))),
+                 pa.array(log10_scores(stream(word, owner, words), len(whole), size, Attention.of(by)))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    return map_batches(_arranged(docs, sent), scores, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+                       "base_score double, score double").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_scores_job(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

@@ -37,6 +37,9 @@ CHUNK, OPEN_BLOCKS = 1024, 256
 SCHEMA = ("bucket int, part long, block long, words binary, times binary, places binary, "
           "start long, doc_id array<long>, facts array<double>")
 
+#: How often each of a bucket's words occurs.
+COUNTS = "bucket int, words binary, times binary"
+
 #: Gives a row of values for each of a bucket's words, from what a table says of the bucket's words.
 Values = Callable[[int, list[bytes], dict[bytes, int]], np.ndarray]
 
@@ -116,10 +119,11 @@ def _counted(batches: Iterable[pa.RecordBatch], lower: bool) -> Iterator[pa.Reco
         numbers = Numbers()
         word = np.fromiter((numbers[w] for t in texts(batch) for w in cut_words(t, lower)), np.int64)
         words = list(numbers)
-        yield from _in_buckets(words, np.bincount(word, minlength=len(words)), buckets(words))
+        yield from in_buckets(words, np.bincount(word, minlength=len(words)), buckets(words))
 
 
-def _in_buckets(words: list[bytes], times: np.ndarray, bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+def in_buckets(words: list[bytes], times: np.ndarray, bucket: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket that has any of the words."""
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
     ends = [*first[1:], len(words)]
@@ -137,18 +141,22 @@ def _merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for r in batch.to_pylist():
             if r["bucket"] != bucket:
-                yield from _in_buckets(list(counts), np.array(list(counts.values())), np.full(len(counts), bucket or 0))
+                yield from in_buckets(list(counts), np.array(list(counts.values())), np.full(len(counts), bucket or 0))
                 bucket, counts = r["bucket"], Counter()
             for word, n in zip(r["words"].split(b" "), np.frombuffer(r["times"], np.int64).tolist()):
                 counts[word] += n
-    yield from _in_buckets(list(counts), np.array(list(counts.values())), np.full(len(counts), bucket or 0))
+    yield from in_buckets(list(counts), np.array(list(counts.values())), np.full(len(counts), bucket or 0))
 
 
 def word_counts(docs: DataFrame, lower: bool) -> DataFrame:
     """How often each distinct word occurs in all texts: a row for each bucket of words."""
-    schema = "bucket int, words binary, times binary"
-    sent = map_batches(docs.select("text"), lambda batches: _counted(batches, lower), schema)
-    return map_batches(sent.repartition("bucket").sortWithinPartitions("bucket"), _merged, schema)
+    return merged_counts(map_batches(docs.select("text"), lambda batches: _counted(batches, lower), COUNTS))
+
+
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """Add up counts of words that come in several rows for each bucket."""
+    return map_batches(counts.select("bucket", "words", "times").repartition("bucket").sortWithinPartitions("bucket"),
+                       _merged, COUNTS)
 
 
 def _partial_sums(batches: Iterable[pa.RecordBatch], n_values: int, values: Values) -> Iterator[pa.RecordBatch]:

@@ -119,6 +119,17 @@ def test_attention_learns_from_every_training_document(spark, monkeypatch):
     assert (learned[0].flat() != language_model.Attention.first().flat()).any()
 
 
+def test_scores_use_what_was_seen_once_in_a_large_corpus(spark):
+    rare = ["".join(RANDOM.choice("bcdfghjklmnpqrstvwxz") for _ in range(9)) for _ in range(300_200)]
+    seen, unseen, *training = sorted(range(1, 200), key=lambda k: zlib.crc32(str(k).encode()) % 7 != 2)
+    training = [k for k in training if zlib.crc32(str(k).encode()) % 7 != 2]
+    rows = [(k, " ".join(rare[n:300_000:len(training)])) for n, k in enumerate(training)]
+    rows += [(seen, " ".join(rare[:200])), (unseen, " ".join(rare[300_000:]))]
+    score = {r.doc_id: r.score for r in language_model.score_documents(
+        spark.createDataFrame(rows, "doc_id long, text string"), vocabulary("byte_bpe_50k.tiktoken")).collect()}
+    assert score[seen] > 0.6 * score[unseen]
+
+
 def test_near_copies_follow_chains_and_exact_limit(spark):
     words = [f"w{k}" for k in range(203)]
     changed = words[:100] + ["other"] + words[101:]
