@@ -8,8 +8,13 @@ entity, as a share of the information that the entity itself carries,
     disclosure = log(N * both / (word * entity)) / log(N / entity),
 
 where the counts are of distinct texts.  It is 1 if the word occurs with that
-entity only.  Words beside an entity whose disclosure exceeds a threshold are
-found wherever they occur, and generalised or removed.
+entity only.  Words whose disclosure exceeds a threshold are found wherever they
+occur, and generalised or removed.
+
+Most values stand in one or two texts, which say little about a single value.
+So all words of a text are also counted with the kinds of entity it has, and the
+share of a word's texts with a kind is smoothed by one text more, which has the
+kind as often as any text.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from fleetlens.session import fresh_folder
 NEAR_WORDS, NEAR_CHARS = 5, 100
 #: Least share of an entity's information that a disclosing word gives.
 DISCLOSURE = 0.95
-#: Least number of distinct texts that show a word beside the entity.
+#: Least number of distinct texts that show a word beside the very same value; kinds have no such limit.
 MIN_TEXTS = 3
 
 
@@ -56,6 +61,17 @@ KINDS = (
 )
 
 
+def _is_name(word: Column) -> Column:
+    """Whether a word is long enough to tell something, and no mere punctuation."""
+    return (F.length(word) >= 3) & (F.length(word) < NEAR_CHARS // 2) & word.rlike(r"[\p{L}\p{N}]")
+
+
+def _outside(text: Column, found: Column) -> Column:
+    """The distinct whole words of a text that has entities, but for those that touch one."""
+    words = F.split(spans.masked(text, found, lambda s: F.lit("\0")), GAP)
+    return F.when(F.size(found) > 0, F.filter(F.array_distinct(words), lambda w: _is_name(w) & ~F.contains(w, F.lit("\0"))))
+
+
 def _near(text: Column, span: Column) -> Column:
     """Whole words beside a span."""
     begin = F.greatest(span["start"] - NEAR_CHARS, F.lit(0))
@@ -64,7 +80,7 @@ def _near(text: Column, span: Column) -> Column:
     # the outermost word may be cut, and the innermost may touch the span: neither counts
     return F.filter(F.array_distinct(F.concat(
         F.slice(F.reverse(before), 2, NEAR_WORDS + 1), F.slice(after, 2, NEAR_WORDS + 1))),
-        lambda w: (F.length(w) >= 3) & (F.length(w) < NEAR_CHARS // 2) & w.rlike(r"[\p{L}\p{N}]"))
+        _is_name)
 
 
 def _store(table: DataFrame, folder: str) -> DataFrame:
@@ -72,6 +88,21 @@ def _store(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
+def _with_kinds(found: DataFrame, held: DataFrame, total: int, disclosure: float) -> DataFrame:
+    """Words that disclose a kind of entity, wherever in a text they stand."""
+    texts = found.where("outside IS NOT NULL").dropDuplicates(["text_hash"])
+    names = [k.name for k in KINDS]
+    has = [F.array_contains("base.kind", name).cast("int").alias(name) for name in names]
+    shares = [(n or 0) / max(total, 1) for n in texts.select(*has).agg(*[F.sum(name) for name in names]).first()]
+    both = (texts.select(*has, F.explode("outside").alias("word")).groupBy("word")
+            .agg(*[F.sum(name).alias(name) for name in names]))
+    strong = F.lit(False)
+    for name, share in zip(names, shares):
+        if 0 < share < 1:  # log(smoothed / share) / log(1 / share) >= disclosure
+            strong |= (F.col(name) > 0) & ((F.col(name) + share) / (F.col("held") + 1) >= share ** (1 - disclosure))
+    return both.join(held, "word").where(strong).select("word")
+
+
 def disclosing_words(docs: DataFrame, found: DataFrame, folder: str, disclosure: float = DISCLOSURE,
                      min_texts: int = MIN_TEXTS) -> DataFrame:
     """Which texts hold which disclosing words: text_hash, words array<string>."""
@@ -92,8 +123,9 @@ def disclosing_words(docs: DataFrame, found: DataFrame, folder: str, disclosure:
     total = found.select("text_hash").distinct().count()
     share = (F.log(total * F.col("both") / (F.col("held") * F.col("texts")))
              / F.log((total + 1) / F.col("texts")))
-    strong = _store(pairs.join(held, "word").where(share >= disclosure).select("word").distinct(),
-                    f"{folder}/strong")
+    held = _store(held, f"{folder}/held")
+    strong = _store(pairs.join(held, "word").where(share >= disclosure).select("word")
+                    .union(_with_kinds(found, held, total, disclosure)).distinct(), f"{folder}/strong")
     return (texts.select("text_hash", F.explode("words").alias("word"))
             .join(spans.lookup(strong, 60), "word", "left_semi")
             .groupBy("text_hash").agg(F.collect_set("word").alias("words")))
@@ -133,12 +165,13 @@ def find_personal(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: in
                         text.alias("text"), spans.find(text, KINDS).alias("base"))
     near = F.transform("base", lambda s: F.struct(F.concat_ws(":", s["kind"], s["found"]).alias("entity"),
                                                   _near(F.col("text"), s).alias("words")))
-    found = _store(found.select("doc_id", "text_hash", "base", near.alias("near")), f"{folder}/found")
+    found = _store(found.select("doc_id", "text_hash", "base", near.alias("near"),
+                                _outside(F.col("text"), F.col("base")).alias("outside")), f"{folder}/found")
     words = _store(disclosing_words(docs, found, folder, disclosure, min_texts), f"{folder}/words")
     terms = (docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
              .join(spans.lookup(words, 200), "text_hash")
              .select("text_hash", _word_spans(F.col("text"), F.col("words")).alias("terms")).distinct())
-    return found.join(terms, "text_hash", "left").select(
+    return found.select("doc_id", "text_hash", "base").join(terms, "text_hash", "left").select(
         "doc_id", "base", F.coalesce("terms", F.array().cast(f"array<{spans.SPAN}>")).alias("terms"))
 
 

@@ -181,6 +181,14 @@ def test_personal_data_and_disclosing_words(spark):
     assert [s.found for s in rows[6].terms] == ["Zorblax"]
 
 
+def test_words_far_from_rare_values_disclose_too(spark):
+    texts = [f"Quillon {prose(60)} write to someone{k}@mail.example.org" for k in range(9)]
+    texts += [f"Once{k} {prose(60)}" for k in range(60)] + ["Only once@mail.example.org Seldom"]
+    rows = {r.doc_id: r for r in personal.find_personal(table(spark, texts), disclosure=0.9).collect()}
+    assert all("Quillon" in [s.found for s in rows[k].terms] for k in range(1, 10))
+    assert not any(rows[k].terms for k in range(10, 71))  # one text alone tells nothing of a word
+
+
 def test_shards_have_exact_sizes(spark):
     rows = shards.shuffle_into_shards(table(spark, [prose(3) for _ in range(103)]), 10).collect()
     places = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(10)}
