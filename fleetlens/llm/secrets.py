@@ -1,9 +1,9 @@
 """Secret scan: which credentials in a corpus look live.
 
-A credential that many owners have is an example, copied from documentation; one
-that a single owner has is likely to open something.  The scan finds candidates
+A credential that many owners or repositories have is an example, copied from
+documentation; one that stands in a single place is likely to open something.  The scan finds candidates
 in every text, counts the distinct repositories and owners of each over the
-whole corpus, and calls those live that few owners share.
+whole corpus, and calls those live that few of both share.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ BASE = (
 #: Long tokens that mix cases and digits, as keys of other services do.
 OTHER = Kind("key", r"(?:\G|(?<![A-Za-z0-9+/_-]))[A-Za-z0-9+/_-]{24,}+",
              lambda m: m.rlike("[0-9]") & m.rlike("[a-z]") & m.rlike("[A-Z]"), r"[A-Za-z0-9+/_-]{24}")
-#: More distinct owners than this make a credential an example.
-MAX_OWNERS = 2
+#: More distinct owners, or repositories of whatever owner, than this make a credential an example.
+MAX_OWNERS, MAX_REPOSITORIES = 2, 4
 
 
 def _secret(span: Column) -> Column:
@@ -46,41 +46,50 @@ def _candidates(docs: DataFrame, repository: list[str], owner: str) -> DataFrame
     return docs.sparkSession.read.parquet(folder)
 
 
-def _live_secrets(found: DataFrame, max_owners: int) -> DataFrame:
-    """For each text with any: its live secrets.  Columns text_hash, live array<string>."""
+def _sharing(found: DataFrame) -> DataFrame:
+    """How many have each secret of a text.  Columns text_hash, secret, owners, repositories."""
     each = (found.where(F.size("spans") > 0)
             .select("text_hash", "repository", "owner", F.explode("spans").alias("span"))
-            .select("text_hash", "repository", "owner", _secret(F.col("span")).alias("secret")).distinct())
-    shared = (each.groupBy(F.sha2("secret", 256).alias("hash"))
-              .agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories")))
-    live = shared.where(F.col("owners") <= max_owners).select("hash")
-    return (each.select("text_hash", "secret").distinct().withColumn("hash", F.sha2("secret", 256))
-            .join(live, "hash", "left_semi").groupBy("text_hash").agg(F.collect_set("secret").alias("live")))
+            .select("text_hash", "repository", "owner", _secret(F.col("span")).alias("secret")).distinct()
+            .withColumn("hash", F.sha2("secret", 256)))
+    shared = each.groupBy("hash").agg(F.countDistinct("owner").alias("owners"),
+                                      F.countDistinct("repository").alias("repositories"))
+    return each.select("text_hash", "secret", "hash").distinct().join(shared, "hash").drop("hash")
+
+
+def _is_live(shared: Column, max_owners: int, max_repositories: int) -> Column:
+    return (shared["owners"] <= max_owners) & (shared["repositories"] <= max_repositories)
 
 
 def scan_secrets(docs: DataFrame, repository: tuple[str, ...] = ("source", "lang"), owner: str = "source",
-                 max_owners: int = MAX_OWNERS) -> DataFrame:
+                 max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Find credentials in every whole text and tell live ones from examples.
 
     ``repository`` and ``owner`` name the columns that say where a document
     comes from; nulls there count as one unknown place.  Returns one row per
-    input row: doc_id, spans (kinds assign, access and hex, and key where live)
-    and live (those spans whose secret at most ``max_owners`` owners have).  A
-    null or empty text has none; null ids and repeated rows are scanned like
+    input row: doc_id, spans (kinds assign, access and hex, and key where live),
+    live (those spans whose secret at most ``max_owners`` owners and
+    ``max_repositories`` repositories have) and shared (how many owners and
+    repositories have the secret of each of the spans).  A null or empty text has none; null ids and repeated rows are scanned like
     others; an empty table gives no rows.  Other columns are ignored.
     """
     found = _candidates(docs, list(repository), owner)
-    rows = found.join(_live_secrets(found, max_owners), "text_hash", "left")
-    is_live = F.filter("spans", lambda s: F.coalesce(F.array_contains("live", _secret(s)), F.lit(False)))
-    rows = rows.select("doc_id", "spans", is_live.alias("live"))
-    return rows.select("doc_id", F.filter("spans", lambda s: (s["kind"] != OTHER.name)
-                                          | F.array_contains("live", s)).alias("spans"), "live")
+    shared = _sharing(found).groupBy("text_hash").agg(F.map_from_entries(F.collect_list(
+        F.struct("secret", F.struct("owners", "repositories")))).alias("shared"))
+    marked = F.transform("spans", lambda s: F.struct(s.alias("span"), F.element_at("shared", _secret(s)).alias("shared")))
+    rows = found.join(shared, "text_hash", "left").select("doc_id", marked.alias("marked"))
+    live = F.filter("marked", lambda m: _is_live(m["shared"], max_owners, max_repositories))
+    rows = rows.select("doc_id", live["span"].alias("live"), F.filter("marked", lambda m: (
+        m["span"]["kind"] != OTHER.name) | _is_live(m["shared"], max_owners, max_repositories)).alias("marked"))
+    return rows.select("doc_id", F.col("marked.span").alias("spans"), "live", F.col("marked.shared").alias("shared"))
 
 
 def redact_secrets(docs: DataFrame, repository: tuple[str, ...] = ("source", "lang"), owner: str = "source",
-                   max_owners: int = MAX_OWNERS) -> DataFrame:
+                   max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """``docs`` with ``[secret]`` in place of every live secret; examples stay."""
-    live = _live_secrets(_candidates(docs, list(repository), owner), max_owners)
+    shared = _sharing(_candidates(docs, list(repository), owner))
+    live = (shared.where(_is_live(F.struct("owners", "repositories"), max_owners, max_repositories))
+            .groupBy("text_hash").agg(F.collect_set("secret").alias("live")))
     folder = fresh_folder(docs.sparkSession, "live-secrets")
     live.write.parquet(folder)
     live = spans.lookup(docs.sparkSession.read.parquet(folder).select(
@@ -98,4 +107,6 @@ def secrets_job(spark: SparkSession, root: str) -> DataFrame:
     return scan_secrets(documents(spark, root)).select(
         "doc_id", *[spans.count(F.col("spans"), k.name).alias(f"n_{k.name}") for k in BASE],
         F.sha2(spans.written(base), 256).alias("base_sha256"), spans.written(F.col("spans")).alias("spans"),
-        F.size("live").cast("long").alias("n_live"), spans.written(F.col("live")).alias("live_spans"))
+        F.size("live").cast("long").alias("n_live"), spans.written(F.col("live")).alias("live_spans"),
+        F.array_join(F.transform("shared", lambda n: F.concat_ws(":", n["owners"], n["repositories"])), ",")
+        .alias("owners_repositories"))

@@ -168,6 +168,16 @@ def test_secrets_live_and_copied(spark):
     assert clean[1] == 'é token = "[secret]" x' and clean[2] == texts[1]
 
 
+def test_a_credential_in_many_repositories_of_one_owner_is_an_example(spark):
+    copied, live = "AKIA" + "E" * 16, "AKIA" + "L" * 16
+    docs = spark.createDataFrame([(k, f"key {copied}", f"lang{k}", "hot") for k in range(6)] + [(9, live, "en", "hot")],
+                                 "doc_id long, text string, lang string, source string")
+    rows = {r.doc_id: r for r in secrets.scan_secrets(docs).collect()}
+    assert [len(rows[k].live) for k in (0, 9)] == [0, 1]
+    assert [tuple(rows[k].shared[0]) for k in (0, 9)] == [(1, 6), (1, 1)]
+    assert {r.text for r in secrets.redact_secrets(docs).collect()} == {f"key {copied}", "[secret]"}
+
+
 def test_personal_data_and_disclosing_words(spark):
     texts = [f"{k} call Zorblax today at zo@mail.example.org or +1 (052) 555-0934 soon {prose(9)}" for k in range(5)]
     texts += ["Nobody but Zorblax knows", "4111 1111 1111 1111 and 4111 1111 1111 1112", "10.0.0.255 10.0.0.256",
