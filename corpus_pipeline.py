@@ -25,11 +25,23 @@ from fleetlens.sources.tables import table_path
 SHINGLE_WORDS = 5
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows of the given ids, which are stored first: they are few and read twice."""
-    folder = fresh_folder(docs.sparkSession, "removed")
-    ids.where("doc_id IS NOT NULL").distinct().write.parquet(folder)
-    return docs.join(lookup(docs.sparkSession.read.parquet(folder), 16), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a key for each row, as ids can be missing or repeated."""
+    folder = fresh_folder(docs.sparkSession, "keyed")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def _by_row(keyed: DataFrame) -> DataFrame:
+    """The texts, with the rows' keys as ids."""
+    return keyed.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents without the given rows, which are stored first: they are few and read twice."""
+    folder = fresh_folder(keyed.sparkSession, "removed")
+    rows.distinct().write.parquet(folder)
+    return keyed.join(lookup(keyed.sparkSession.read.parquet(folder), 16), "_row", "left_anti").drop("_row")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -39,12 +51,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies(docs, SHINGLE_WORDS).where("NOT kept").select("doc_id"))
+    keyed, folder = _keyed(docs), fresh_folder(spark, "copies")
+    near_copies(_by_row(keyed), SHINGLE_WORDS).select(
+        F.col("doc_id").alias("_row"), "component_id", "kept").write.parquet(folder)
+    groups = spark.read.parquet(folder)
+    # a group is named after its first row, which stays unless another has a smaller id
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    better = (groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(smallest.alias("_row"))
+              .where("_row != component_id"))
+    copies = groups.where("NOT kept").select("_row").join(better, "_row", "left_anti")
+    return _without(keyed, copies.union(better.select("component_id")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
-    return _without(docs, find_leaks(docs, spark.read.parquet(table_path(root, "benchmark"))).select("doc_id"))
+    keyed = _keyed(docs)
+    leaks = find_leaks(_by_row(keyed), spark.read.parquet(table_path(root, "benchmark")))
+    return _without(keyed, leaks.select(F.col("doc_id").alias("_row")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

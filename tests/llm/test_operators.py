@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from fleetlens.llm import (bpe, cascade, language_model, leaks, near_copies, personal, secrets, shards, token_counts,
                            urls)
 from fleetlens.llm.components import components
@@ -217,3 +218,14 @@ def test_urls(spark):
         5: (None, "allow"), 6: (None, "allow"), 7: (None, "allow"), 8: (None, "allow")}
     assert (rows[1].host, rows[1].path, rows[7].host) == ("example.net", "/en/a", "")
     assert urls.judge_urls(pages, listed.limit(0)).count() == 8
+
+
+def test_pipeline_removes_rows_without_ids_and_with_repeated_ids(spark, tmp_path):
+    item, same, other = (" ".join(f"{c}{k}" for k in range(24)) for c in "qsu")
+    docs = spark.createDataFrame([(None, item), (3, item), (3, other), (9, same), (2, same), (2, same), (None, same)],
+                                 "doc_id long, text string").coalesce(1)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.without_benchmark(spark, docs, str(tmp_path))
+    assert Counter(r.doc_id for r in clean.collect()) == {3: 1, 9: 1, 2: 2, None: 1}
+    single = corpus_pipeline.one_of_near_copies(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, single.collect())) == {(3, item): 1, (3, other): 1, (2, same): 1}
