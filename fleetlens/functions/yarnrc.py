@@ -3,12 +3,13 @@
 Spark has no YAML reader, so this is the one per-row Python helper of the
 audit: a vectorised (Arrow-batched) pandas UDF that composes each file with
 PyYAML, reports which policy keys the top-level mapping holds, and produces
-the amended text.  Edits are insertions at node positions, so comments and
-formatting of the existing file are kept.
+the amended text.  Edits are only insertions: comments, line ends, indentation
+and the style of lists stay as the file has them.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 
 import pandas as pd
@@ -36,13 +37,58 @@ INSPECTION = T.StructType([
 ])
 
 
-def _quoted(value: str) -> str:
-    return '"' + value.replace("\\", "\\\\").replace('"', '\\"') + '"'
+NEW_ITEM = f'"{PREAPPROVED_SCOPE}"'
+LINE_END = re.compile(r"\r\n|\n|\r")
+
+
+def _reader(text: str):
+    """PyYAML's loader, which also reads what it refuses: tabs as white space between words."""
+
+    class Reader(yaml.SafeLoader):
+        def _blank(self) -> None:
+            run = re.compile(r"[ \t]*").match(self.buffer, self.pointer)[0]
+            if "\t" in run:
+                self.buffer = self.buffer[:self.pointer] + " " * len(run) + self.buffer[self.pointer + len(run):]
+
+        def scan_to_next_token(self) -> None:
+            super().scan_to_next_token()
+            while self.peek() == "\t":
+                line = self.buffer.rfind("\n", 0, self.pointer) + 1
+                indenting = not self.flow_level and not self.buffer[line:self.pointer].strip()
+                if indenting and not re.compile(r"[ \t]*(#|\r|\n|\0)").match(self.buffer, self.pointer):
+                    return  # block structure may not be indented by tabs
+                self._blank()
+                super().scan_to_next_token()
+
+        def scan_plain_spaces(self, indent, start_mark):
+            self._blank()
+            return super().scan_plain_spaces(indent, start_mark)
+
+        def parse_implicit_document_start(self):
+            while self.check_token(yaml.DocumentEndToken):
+                self.get_token()  # it may close a document that has only comments
+            return super().parse_implicit_document_start()
+
+        def compose_node(self, parent, index):
+            alias = self.peek_event() if self.check_event(yaml.AliasEvent) else None
+            node = super().compose_node(parent, index)
+            if alias:  # it stands where the alias is, not where its content is
+                node = copy.copy(node)
+                node.start_mark, node.end_mark, node.aliased = alias.start_mark, alias.end_mark, True
+            return node
+
+    return Reader(text)
 
 
 def _root(text: str):
-    """Composed top-level node, or raise for invalid YAML; None for an empty document."""
-    return yaml.compose(text, Loader=yaml.SafeLoader)
+    """Composed top-level node, or raise for invalid YAML; None for a document without content."""
+    reader = _reader(text)
+    try:
+        root = reader.get_single_node()
+    finally:
+        reader.dispose()
+    nothing = isinstance(root, yaml.ScalarNode) and root.value == "" and root.style is None
+    return None if nothing and root.tag == "tag:yaml.org,2002:null" else root
 
 
 def inspect_text(text: str | None) -> dict:
@@ -80,81 +126,98 @@ def inspect_text(text: str | None) -> dict:
             "list_state": list_state, "amended": amended}
 
 
-def _content_end(node) -> int:
-    """Where a node's own text ends; a block collection's end mark lies at whatever follows it."""
-    if isinstance(node, yaml.ScalarNode) or node.flow_style or not node.value:
-        return node.end_mark.index
+def _last(node):
+    """The node that comes last in a collection."""
     last = node.value[-1]
-    return _content_end(last[1] if isinstance(last, tuple) else last)
+    return last[1] if isinstance(last, tuple) else last
+
+
+def _content_end(text: str, node) -> int:
+    """Where a node's own text ends; a block collection's end mark lies at whatever follows it."""
+    end = node.end_mark.index
+    if hasattr(node, "aliased"):
+        return end
+    if isinstance(node, yaml.ScalarNode):
+        if node.style not in ("|", ">"):
+            return end
+        block = text[node.start_mark.index:end]
+        keeps_blank_lines = "+" in LINE_END.split(block)[0].partition("#")[0]
+        return end if keeps_blank_lines else node.start_mark.index + len(block.rstrip())
+    return end if node.flow_style or not node.value else _content_end(text, _last(node))
 
 
 def _next_line(text: str, position: int) -> int:
-    """Start of the line after a node that ends at ``position``."""
-    if position and text[position - 1] == "\n":
-        return position  # a block scalar ends behind its line break
-    newline = text.find("\n", position)
-    return newline + 1 if newline >= 0 else len(text)
+    """Start of the line after the one that ends a node at ``position``."""
+    if position and text[position - 1] in "\r\n":
+        return position  # a block text that keeps its blank lines ends behind them
+    ended = LINE_END.search(text, position)
+    return ended.end() if ended else len(text)
+
+
+def _indentation(text: str, position: int) -> str:
+    """White space at the start of the line of ``position``."""
+    line = max(text.rfind("\n", 0, position), text.rfind("\r", 0, position)) + 1
+    return re.compile(r"[ \t]*").match(text, line)[0]
 
 
 def _flow_insertion(text: str, node, entry: str) -> tuple[int, str]:
-    """Position and text that add ``entry`` before a flow collection's closing bracket."""
-    close = node.end_mark.index - 1
+    """Position and text that add ``entry`` directly after the last one of a flow collection."""
     if not node.value:
-        return close, entry
-    last = node.value[-1]
-    rest = text[_content_end(last[1] if isinstance(last, tuple) else last):close]
-    has_comma = "," in re.sub(r"(^|\s)#.*", "", rest)
-    return close, (" " if has_comma else ", ") + entry
+        opening = re.compile(r"[\[{]").search(text, node.start_mark.index)  # an anchor or tag may precede it
+        return opening.end(), entry
+    return _content_end(text, _last(node)), ", " + entry
 
 
 def _document_end(text: str) -> int:
     """Position of the ``...`` line that closes the document, else the end of the text."""
-    for event in yaml.parse(text, Loader=yaml.SafeLoader):
-        if isinstance(event, yaml.DocumentEndEvent) and event.explicit:
-            return event.start_mark.index
+    reader = _reader(text)
+    while reader.check_token():
+        token = reader.get_token()
+        if isinstance(token, yaml.DocumentEndToken):
+            return token.start_mark.index
     return len(text)
 
 
 def _amend(text: str, root, add_scripts: bool, add_gate: bool, add_list: str | None,
            listed) -> str:
-    """Insert the missing settings into ``text``, keeping every existing byte."""
+    """Insert the missing settings into ``text``, keeping every existing byte.
+
+    A list that is an alias is left as it is: an insertion there would change
+    the other place too.
+    """
+    if not (add_scripts or add_gate or add_list):
+        return text
+    first_end = LINE_END.search(text)
+    newline = first_end[0] if first_end else "\n"
+    if text and text[-1] not in "\r\n":
+        text += newline  # node positions before the end stay valid
     edits: list[tuple[int, int, str]] = []
-    if (add_scripts or add_gate or add_list) and text and not text.endswith("\n"):
-        text += "\n"  # node positions before the end stay valid
-    settings = []
-    if add_scripts:
-        settings.append((SCRIPTS_KEY, SCRIPTS_VALUE, False))
-    if add_gate:
-        settings.append((AGE_GATE_KEY, AGE_GATE_VALUE, False))
-    if add_list == "create":
-        settings.append((PREAPPROVED_KEY, PREAPPROVED_SCOPE, True))
-    if add_list == "append":
-        if listed.flow_style:
-            position, entry = _flow_insertion(text, listed, _quoted(PREAPPROVED_SCOPE))
-            edits.append((position, 0, entry))
+    settings = [f"{SCRIPTS_KEY}: {SCRIPTS_VALUE}"] * add_scripts + [f"{AGE_GATE_KEY}: {AGE_GATE_VALUE}"] * add_gate
+    if add_list == "append" and not hasattr(listed, "aliased"):
+        if listed.flow_style or not listed.value:
+            position, entry = _flow_insertion(text, listed, NEW_ITEM)
         else:
-            # The list starts at its first dash: copy the indentation in front of it.
-            dash = listed.start_mark.index
-            if text[dash] != "-":  # an anchor or tag stands before the list
-                dash = text.rindex("-", 0, listed.value[0].start_mark.index)
-            indent = text[text.rfind("\n", 0, dash) + 1:dash]
-            edits.append((_next_line(text, _content_end(listed)), 0, f"{indent}- {_quoted(PREAPPROVED_SCOPE)}\n"))
-    if settings:
-        if root is not None and root.flow_style:
-            parts = [f"{k}: [{_quoted(v)}]" if is_list else f"{k}: {v}" for k, v, is_list in settings]
-            position, entry = _flow_insertion(text, root, ", ".join(parts))
+            dash = text.rindex("-", 0, listed.value[0].start_mark.index + 1)
+            position = _next_line(text, _content_end(text, listed))
+            entry = f"{_indentation(text, dash)}- {NEW_ITEM}{newline}"
+        edits.append((position, 0, entry))
+    if root is not None and root.flow_style:
+        if add_list == "create":
+            settings.append(f"{PREAPPROVED_KEY}: [ {NEW_ITEM} ]")
+        if settings:
+            position, entry = _flow_insertion(text, root, ", ".join(settings))
             edits.append((position, 1, entry))
-        else:
-            # New keys stand below the existing ones, which may be indented.
-            indent = " " * (root.start_mark.column if root is not None else 0)
-            lines = [f"{indent}{k}:\n{indent}  - {_quoted(v)}\n" if is_list else f"{indent}{k}: {v}\n"
-                     for k, v, is_list in settings]
-            edits.append((_document_end(text), 1, "".join(lines)))
+    else:
+        has_keys = root is not None
+        indent = _indentation(text, root.value[0][0].start_mark.index) if has_keys else ""
+        if add_list == "create":
+            settings += [f"{PREAPPROVED_KEY}:", f"  - {NEW_ITEM}"]
+        position = _next_line(text, _content_end(text, root)) if has_keys else _document_end(text)
+        edits.append((position, 1, "".join(f"{indent}{line}{newline}" for line in settings)))
     # Apply from the end; at one position the list item lands before new keys.
-    out = text
-    for pos, _, piece in sorted(edits, key=lambda e: (e[0], e[1]), reverse=True):
-        out = out[:pos] + piece + out[pos:]
-    return out
+    for position, _, piece in sorted(edits, reverse=True):
+        text = text[:position] + piece + text[position:]
+    return text
 
 
 @F.pandas_udf(INSPECTION)

@@ -4,16 +4,12 @@ configuration, and the ordered commits that would fix them.
 Per-file probes of a forge become joins over the exported file table: every
 check first filters ``repo_files`` to the few paths it needs (the filter
 reaches the Parquet scan), so unrelated bodies such as lock files and READMEs
-are never decoded or shuffled.  The template table is configuration, a handful
-of rows: it is read once on the Spark driver behind a size check and becomes column
-literals, so pairing each repository with each template is a generator
-(``explode``) rather than a join.
+are never decoded or shuffled.  Templates are a table of any length, joined to the
+files by path; what a repository lacks is found by grouping the paths it has.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +19,8 @@ from fleetlens.functions.yarnrc import (AGE_GATE_KEY, AGE_GATE_VALUE, PREAPPROVE
                                         PREAPPROVED_SCOPE, SCRIPTS_KEY, SCRIPTS_VALUE,
                                         inspect_yarnrc)
 from fleetlens.session import fresh_folder, ship_package, work_dir
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.forge import read_repo_listing
+from fleetlens.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_ORG = "cuebox-hq"
 # Name prefixes of module and surface repositories (case-sensitive).
@@ -47,9 +44,6 @@ STEPS: tuple[tuple[int, str, str], ...] = (
     (4, "yarn", "chore: update yarn config"),
 )
 
-# Upper bound on configuration rows read to the Spark driver.
-MAX_TEMPLATES = 1000
-
 PLAN_SCHEMA = T.StructType([
     T.StructField("repo_id", T.LongType()), T.StructField("repo", T.StringType()),
     T.StructField("default_branch", T.StringType()), T.StructField("step_order", T.IntegerType()),
@@ -59,25 +53,6 @@ PLAN_SCHEMA = T.StructType([
 ])
 
 
-@dataclass(frozen=True)
-class Template:
-    path: str
-    kind: str
-    accepted: tuple[str, ...]
-
-
-def load_templates(file_templates: DataFrame, limit: int = MAX_TEMPLATES) -> list[Template]:
-    """Read the template configuration, refusing more than ``limit`` rows."""
-    rows = file_templates.select("path", "kind", "accepted").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"file_templates holds more than {limit} rows; it is configuration")
-    return [Template(r.path, r.kind, tuple(r.accepted or ())) for r in rows]
-
-
-def string_array(values) -> Column:
-    return F.array(*[F.lit(v) for v in values]) if values else F.array().cast("array<string>")
-
-
 # ---------------------------------------------------------------- files
 
 
@@ -99,23 +74,20 @@ def decoded_files(repo_files: DataFrame, paths: list[str] | None = None) -> Data
             .drop("content").withColumnRenamed("text", "content"))
 
 
-def audit_paths(templates: list[Template]) -> list[str]:
-    """Every path an audit check reads: manifest, marker, lock file, yarn files, templates."""
-    fixed = [MANIFEST_PATH, OPT_OUT_MARKER, FORBIDDEN_PATH, PACKAGE_JSON, YARNRC]
-    return fixed + [t.path for t in templates if t.path not in fixed]
-
-
-def audit_files(repo_files: DataFrame, templates: list[Template]) -> DataFrame:
+def audit_files(repo_files: DataFrame, templates: DataFrame) -> DataFrame:
     """The files the audit reads, decoded once and checkpointed for all checks.
 
-    The export is scanned once with a path filter, and files that only need to
-    exist, such as lock files, lose their bodies there; the small decoded result is written to
+    The export is scanned once, and files that only need to exist, such as
+    lock files, lose their bodies there; the small decoded result is written to
     the checkpoint folder and every check reads it instead of the export.
     """
     work_dir(repo_files.sparkSession)
-    read = [PACKAGE_JSON, YARNRC] + [t.path for t in templates if t.kind == "synced"]
-    bodies = repo_files.withColumn("content", F.when(F.col("path").isin(read), F.col("content")))
-    return decoded_files(bodies, audit_paths(templates)).drop("raw").checkpoint()
+    fixed = [MANIFEST_PATH, OPT_OUT_MARKER, FORBIDDEN_PATH, PACKAGE_JSON, YARNRC]
+    kinds = templates.select("path", F.col("kind").alias("_kind"))
+    wanted = repo_files.join(kinds, "path", "left").filter(F.col("path").isin(fixed) | F.col("_kind").isNotNull())
+    read = F.col("path").isin(PACKAGE_JSON, YARNRC) | F.coalesce(F.col("_kind") == "synced", F.lit(False))
+    bodies = wanted.withColumn("content", F.when(read, F.col("content"))).select(repo_files.columns)
+    return decoded_files(bodies).drop("raw").checkpoint()
 
 
 def managed_repos(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
@@ -129,53 +101,42 @@ def managed_repos(repos: DataFrame, repo_files: DataFrame, org: str = DEFAULT_OR
             .select("repo_id", F.col("name").alias("repo"), "default_branch"))
 
 
-def _with_paths(repos: DataFrame, templates: list[Template]) -> DataFrame:
-    """Each repository paired with each template: ``path``, ``accepted``, ``wanted``."""
-    entries = F.array(*[F.struct(F.lit(t.path).alias("path"),
-                                 string_array(t.accepted).alias("accepted"))
-                        for t in templates])
-    return (repos.select("*", F.explode(entries).alias("_t"))
-            .select(*repos.columns, F.col("_t.path").alias("path"),
-                    F.col("_t.accepted").alias("accepted"),
-                    F.col("_t.accepted")[0].alias("wanted")))
+def _without_needed(repos: DataFrame, held: DataFrame, needed: DataFrame) -> DataFrame:
+    """Rows (repo_id, repo, path) for each path of ``needed`` that a repository does not hold.
+
+    The paths held are grouped by repository and taken from the list of all
+    paths, so only what is missing becomes a row.
+    """
+    paths = needed.agg(F.sort_array(F.collect_set("path")).alias("paths")).scalar()
+    found = held.groupBy("repo_id").agg(F.collect_set("path").alias("_held"))
+    missing = F.array_except(paths, F.coalesce("_held", F.array().cast("array<string>")))
+    return repos.join(found, "repo_id", "left").select("repo_id", "repo", F.explode(missing).alias("path"))
 
 
-def missing_required_files(managed: DataFrame, repo_files: DataFrame,
-                           templates: list[Template]) -> DataFrame:
+def missing_required_files(managed: DataFrame, repo_files: DataFrame, templates: DataFrame) -> DataFrame:
     """Required paths absent from managed repositories; content never compared."""
-    required = [t for t in templates if t.kind == "required"]
-    if not required:
-        return managed.select("repo_id", "repo", F.lit(None).cast("string").alias("path"),
-                              F.lit(None).cast("string").alias("content")).limit(0)
-    present = (repo_files.filter(F.col("path").isin([t.path for t in required]))
-               .select("repo_id", "path"))
-    pairs = _with_paths(managed.select("repo_id", "repo"), required)
-    return (pairs.join(present, on=["repo_id", "path"], how="left_anti")
-            .select("repo_id", "repo", "path", F.col("wanted").alias("content")))
-
-
-def template_drift(managed: DataFrame, repo_files: DataFrame,
-                   templates: list[Template]) -> DataFrame:
+    required = templates.filter(F.col("kind") == "required").select("path", F.get("accepted", F.lit(0)).alias("content"))
+    held = repo_files.select("repo_id", "path").join(required, "path", "left_semi")
+    missing = _without_needed(managed.select("repo_id", "repo"), held, required)
+    return missing.join(required, "path").select("repo_id", "repo", "path", "content")
+
+
+def template_drift(managed: DataFrame, repo_files: DataFrame, templates: DataFrame) -> DataFrame:
     """Synced templates absent (create) or equal to no accepted variant (update).
 
     Repositories holding the opt-out marker are exempt.  Comparison is
     byte-exact on decoded text, with no trimming.
     """
-    synced = [t for t in templates if t.kind == "synced"]
-    if not synced:
-        return managed.select("repo_id", "repo", *[F.lit(None).cast("string").alias(c)
-                                                   for c in ("path", "action", "new_content")]
-                              ).limit(0)
+    synced = templates.filter(F.col("kind") == "synced").select("path", "accepted")
     exempt = repo_files.filter(F.col("path") == F.lit(OPT_OUT_MARKER)).select("repo_id")
     targets = managed.select("repo_id", "repo").join(exempt, on="repo_id", how="left_anti")
-    files = decoded_files(repo_files, [t.path for t in synced]).select(
-        "repo_id", "path", "content", F.lit(True).alias("_present"))
-    joined = _with_paths(targets, synced).join(files, on=["repo_id", "path"], how="left")
+    files = decoded_files(repo_files.join(synced, "path", "left_semi")).select("repo_id", "path", "content")
     accepted = F.coalesce(F.array_contains("accepted", F.col("content")), F.lit(False))
-    action = (F.when(F.col("_present").isNull(), F.lit("create"))
-              .when(~accepted, F.lit("update")))
-    return (joined.withColumn("action", action).filter(F.col("action").isNotNull())
-            .select("repo_id", "repo", "path", "action", F.col("wanted").alias("new_content")))
+    stale = files.join(synced, "path").filter(~accepted).select("repo_id", "path")
+    changes = (targets.join(stale, "repo_id").withColumn("action", F.lit("update"))
+               .unionByName(_without_needed(targets, files, synced).withColumn("action", F.lit("create"))))
+    return changes.join(synced, "path").select("repo_id", "repo", "path", "action",
+                                               F.get("accepted", F.lit(0)).alias("new_content"))
 
 
 def forbidden_files(managed: DataFrame, repo_files: DataFrame) -> DataFrame:
@@ -254,10 +215,21 @@ def yarnrc_policy_gaps(managed: DataFrame, repo_files: DataFrame,
             .select("repo_id", "repo", "g.key_name", "g.action", "g.value"))
 
 
+def yarnrc_amended_content(managed: DataFrame, repo_files: DataFrame) -> DataFrame:
+    """The new text of each ``.yarnrc.yml`` that lacks a setting and can be read.
+
+    A file has a gap exactly when a script or age-gate setting is missing: a
+    missing list alone is none.
+    """
+    gap = F.col("rc.readable") & (~F.col("rc.has_scripts") | ~F.col("rc.has_gate"))
+    return (yarnrc_inspection(managed, repo_files).filter(gap)
+            .select("repo_id", "repo", F.col("rc.amended").alias("new_content")))
+
+
 # ---------------------------------------------------------------- plan
 
 
-def change_plan(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
+def change_plan(repos: DataFrame, repo_files: DataFrame, templates: DataFrame,
                 org: str = DEFAULT_ORG) -> DataFrame:
     """Every planned file change of managed repositories, tagged with its commit step."""
     if "status" not in repo_files.columns:
@@ -282,20 +254,15 @@ def change_plan(repos: DataFrame, repo_files: DataFrame, templates: list[Templat
     upgrades = tag(package_manager_upgrades(managed, repo_files)
                    .withColumn("path", F.lit(PACKAGE_JSON)),
                    "yarn", F.lit("update"), none, F.col("new_content"))
-    # A readable file has a gap exactly when a script or age-gate setting is
-    # missing (a missing list alone is never a gap), so the rows come straight
-    # from one inspection.
-    rc = yarnrc_inspection(managed, repo_files)
-    rc_changes = (rc.filter(F.col("rc.readable") & (~F.col("rc.has_scripts") | ~F.col("rc.has_gate")))
-                  .withColumn("path", F.lit(YARNRC)))
-    rc_rows = tag(rc_changes, "yarn", F.lit("update"), none, F.col("rc.amended"))
+    rc_rows = tag(yarnrc_amended_content(managed, repo_files).withColumn("path", F.lit(YARNRC)),
+                  "yarn", F.lit("update"), none, F.col("new_content"))
     changes = workflow.unionByName(drift).unionByName(locks).unionByName(upgrades) \
         .unionByName(rc_rows)
     return (changes.join(managed, on="repo_id", how="inner")
             .select(*[f.name for f in PLAN_SCHEMA.fields]))
 
 
-def compliance_report(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
+def compliance_report(repos: DataFrame, repo_files: DataFrame, templates: DataFrame,
                       org: str = DEFAULT_ORG) -> DataFrame:
     """One line per managed repository telling which checks pass."""
     if "status" not in repo_files.columns:
@@ -361,7 +328,7 @@ def apply_plan(repo_files: DataFrame, plan: DataFrame) -> DataFrame:
     return kept.unionByName(written.select(*repo_files.columns))
 
 
-def drift_fixpoint(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
+def drift_fixpoint(repos: DataFrame, repo_files: DataFrame, templates: DataFrame,
                    org: str = DEFAULT_ORG, max_rounds: int = 5) -> DataFrame:
     """Apply the plan and audit again until nothing is planned or ``max_rounds`` pass.
 
@@ -402,12 +369,31 @@ def load_repo_snapshot(repo_files: DataFrame) -> DataFrame:
                                             "status")
 
 
+def load_repo_listing(spark: SparkSession, listing: str, out: str | None = None) -> DataFrame:
+    """Load the forge's repository listing; write ``repos`` and the lines that can't be read under ``out``.
+
+    Pages overlap while repositories change, so of several lines of one id the
+    latest push counts.  ``out`` defaults to a new run folder; the stored
+    repository table is returned.
+    """
+    out = out or fresh_folder(spark, "repo_listing")
+    lines = read_repo_listing(spark, listing)
+    columns = [f.name for f in SCHEMAS["repos"].fields]
+    others = [c for c in columns if c not in ("repo_id", "pushed_at")]
+    latest = (lines.filter(F.col("reason").isNull()).groupBy("repo_id")
+              .agg(F.max(F.struct("pushed_at", *others)).alias("latest")).select("repo_id", "latest.*").select(columns))
+    latest.write.mode("errorifexists").parquet(table_path(out, "repos"))
+    lines.filter(F.col("reason").isNotNull()).select("line", "reason").distinct().write.mode("errorifexists").parquet(
+        f"{out}/quarantine")
+    return read_table(spark, out, "repos")
+
+
 # ---------------------------------------------------------------- jobs over exports
 
 
 def _inputs(spark: SparkSession, root: str):
     return (read_table(spark, root, "repos"), read_table(spark, root, "repo_files"),
-            load_templates(read_table(spark, root, "file_templates")))
+            read_table(spark, root, "file_templates"))
 
 
 def managed_repos_job(spark: SparkSession, root: str) -> DataFrame:
@@ -439,6 +425,11 @@ def yarnrc_policy_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return yarnrc_policy_gaps(managed_repos(repos, files), files)
 
 
+def yarnrc_amended_content_job(spark: SparkSession, root: str) -> DataFrame:
+    repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
+    return yarnrc_amended_content(managed_repos(repos, files), files)
+
+
 def config_change_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Audit job: the plan table, stored at ``out`` (default: a new run folder) and read back."""
     plan = change_plan(*_inputs(spark, root))

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.files import (body_bytes, git_blob_sha, json_members, json_object,
                                        json_string, let, variant_string)
-from fleetlens.plans.drift import (MANIFEST_PATH, PACKAGE_JSON, Template, decoded_files,
-                                   load_templates, managed_repos, string_array)
+from fleetlens.plans.drift import MANIFEST_PATH, PACKAGE_JSON, decoded_files, managed_repos
 from fleetlens.plans.usage import module_catalog
 from fleetlens.sources.tables import read_table
 
@@ -104,18 +103,17 @@ def catalog_repo_coverage(known_modules: DataFrame, repos: DataFrame, repo_files
                     F.coalesce("repos", F.lit(0)).cast("bigint").alias("repos")))
 
 
-def template_variant_inventory(repos: DataFrame, repo_files: DataFrame, templates: list[Template],
+def template_variant_inventory(repos: DataFrame, repo_files: DataFrame, templates: DataFrame,
                                org: str = DEFAULT_ORG) -> DataFrame:
     """Distinct contents of each synced template across managed repositories."""
-    synced = [t for t in templates if t.kind == "synced"]
+    synced = templates.filter(F.col("kind") == "synced").select("path", "accepted")
     managed = managed_repos(repos, repo_files, org).select("repo_id")
-    files = decoded_files(repo_files, [t.path for t in synced]).select("repo_id", "path", "content")
+    files = decoded_files(repo_files.join(synced, "path", "left_semi")).select("repo_id", "path", "content")
     held = files.join(managed, "repo_id", "left_semi")
-    accepted = F.create_map(*[x for t in synced for x in (F.lit(t.path), string_array(t.accepted))])
     counts = held.groupBy("path", "content").agg(F.count_distinct("repo_id").alias("repos"))
-    position = F.array_position(accepted[F.col("path")], F.col("content"))
-    return counts.select("path", "content", "repos",
-                         F.when(position > 0, (position - 1).cast("int")).alias("accepted_index"))
+    position = F.array_position("accepted", F.col("content"))
+    return counts.join(synced, "path").select("path", "content", "repos",
+                                              F.when(position > 0, (position - 1).cast("int")).alias("accepted_index"))
 
 
 def blob_sha_mismatches(repo_files: DataFrame) -> DataFrame:
@@ -166,7 +164,7 @@ def catalog_repo_coverage_job(spark: SparkSession, root: str) -> DataFrame:
 def template_variant_inventory_job(spark: SparkSession, root: str) -> DataFrame:
     return template_variant_inventory(read_table(spark, root, "repos"),
                                       read_table(spark, root, "repo_files"),
-                                      load_templates(read_table(spark, root, "file_templates")))
+                                      read_table(spark, root, "file_templates"))
 
 
 def blob_sha_mismatches_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,11 +17,10 @@ REPOS_SCHEMA = "repo_id bigint, name string, owner string, archived boolean, def
 WORKFLOW = "name: checks\n"
 BUG = "name: Bug report\n"
 CONFIG = "blank_issues_enabled: false\n"
-TEMPLATES = [
-    drift.Template(".github/workflows/cuebox-module-checks.yaml", "required", (WORKFLOW,)),
-    drift.Template(".github/ISSUE_TEMPLATE/bug_report.yml", "synced", (BUG,)),
-    drift.Template(".github/ISSUE_TEMPLATE/config.yml", "synced", (CONFIG, CONFIG.rstrip("\n"))),
-]
+CHECKS, REPORT, SETTINGS = (".github/workflows/cuebox-module-checks.yaml", ".github/ISSUE_TEMPLATE/bug_report.yml",
+                            ".github/ISSUE_TEMPLATE/config.yml")
+TEMPLATES = [(CHECKS, "required", [WORKFLOW]), (REPORT, "synced", [BUG]),
+             (SETTINGS, "synced", [CONFIG, CONFIG.rstrip("\n")])]
 
 
 def b64(text: str) -> str:
@@ -47,11 +46,11 @@ def tables(spark):
     files = [file(i, n, drift.MANIFEST_PATH, "{}") for i, n in
              [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (5, "e"), (6, "f")]]
     files += [
-        file(2, "b", TEMPLATES[0].path, "other workflow\n"),
-        file(2, "b", TEMPLATES[1].path, BUG.rstrip("\n")),
-        file(2, "b", TEMPLATES[2].path, CONFIG.rstrip("\n")),
+        file(2, "b", CHECKS, "other workflow\n"),
+        file(2, "b", REPORT, BUG.rstrip("\n")),
+        file(2, "b", SETTINGS, CONFIG.rstrip("\n")),
         file(3, "c", drift.OPT_OUT_MARKER, ""),
-        file(3, "c", TEMPLATES[1].path, "stale\n"),
+        file(3, "c", REPORT, "stale\n"),
         file(3, "c", "package-lock.json", "{}"),
         file(3, "c", "package-lock.json", "{}"),
         file(3, "c", "sub/package-lock.json", "{}"),
@@ -64,16 +63,21 @@ def tables(spark):
     return (spark.createDataFrame(repos, REPOS_SCHEMA), spark.createDataFrame(files, FILES_SCHEMA))
 
 
-def test_audit_steps(tables):
+@pytest.fixture()
+def templates(spark):
+    return spark.createDataFrame(TEMPLATES, "path string, kind string, accepted array<string>")
+
+
+def test_audit_steps(tables, templates):
     repos, files = tables
     managed = drift.managed_repos(repos, files)
     assert sorted(r.repo for r in managed.collect()) == ["cuebox-module-a", "cuebox-module-b",
                                                         "cuebox-module-c"]
-    missing = {(r.repo_id, r.path) for r in drift.missing_required_files(managed, files, TEMPLATES).collect()}
-    assert missing == {(1, TEMPLATES[0].path), (3, TEMPLATES[0].path)}
-    drifted = {(r.repo_id, r.path, r.action) for r in drift.template_drift(managed, files, TEMPLATES).collect()}
-    assert drifted == {(1, TEMPLATES[1].path, "create"), (1, TEMPLATES[2].path, "create"),
-                       (2, TEMPLATES[1].path, "update")}
+    missing = {(r.repo_id, r.path) for r in drift.missing_required_files(managed, files, templates).collect()}
+    assert missing == {(1, CHECKS), (3, CHECKS)}
+    drifted = {(r.repo_id, r.path, r.action) for r in drift.template_drift(managed, files, templates).collect()}
+    assert drifted == {(1, REPORT, "create"), (1, SETTINGS, "create"),
+                       (2, REPORT, "update")}
     locks = [(r.repo_id, r.path) for r in drift.forbidden_files(managed, files).collect()]
     assert locks == [(3, "package-lock.json")]
     upgrades = drift.package_manager_upgrades(managed, files).collect()
@@ -84,16 +88,16 @@ def test_audit_steps(tables):
                     (2, "npmPreapprovedPackages", "create"), (3, "*", "needs_review")}
 
 
-def test_plan_converges(tables):
+def test_plan_converges(tables, templates):
     repos, files = tables
-    plan = drift.change_plan(repos, files, TEMPLATES)
+    plan = drift.change_plan(repos, files, templates)
     steps = sorted({(r.repo_id, r.step_order, r.path, r.action) for r in plan.collect()})
     assert (3, 3, "package-lock.json", "delete") in steps
     assert (2, 4, ".yarnrc.yml", "update") in steps
     after = drift.apply_plan(files, plan)
-    assert drift.change_plan(repos, after, TEMPLATES).count() == 0
+    assert drift.change_plan(repos, after, templates).count() == 0
     fix = {r.repo_id: (r.rounds, r.remaining, r.needs_review)
-           for r in drift.drift_fixpoint(repos, files, TEMPLATES).collect()}
+           for r in drift.drift_fixpoint(repos, files, templates).collect()}
     assert fix == {1: (1, 0, False), 2: (1, 0, False), 3: (1, 0, True)}
 
 
@@ -131,8 +135,8 @@ def test_yarnrc_rules(text, gaps):
     assert found == gaps
     again = inspect_text(facts["amended"])
     assert again["has_scripts"] and again["has_gate"]
-    assert facts["amended"].startswith(text if text.endswith("\n") or not text else text + "\n") or \
-        text.startswith("{")
+    rest = iter(facts["amended"])
+    assert all(c in rest for c in text)  # nothing is removed or moved
 
 
 POLICY = {"enableScripts": False, "npmMinimalAgeGate": "3d"}
@@ -163,7 +167,53 @@ def test_amended_yarnrc_is_valid_and_keeps_its_content(text, expected):
     assert all(c in rest for c in text)  # nothing is removed or moved
 
 
-def test_audit_stores_no_lock_file_body(spark):
+def test_audit_stores_no_lock_file_body(spark, templates):
     rows = [file(1, "cuebox-module-a", "package-lock.json", "{}"), file(1, "cuebox-module-a", "package.json", "{}")]
-    stored = drift.audit_files(spark.createDataFrame(rows, FILES_SCHEMA), TEMPLATES)
+    stored = drift.audit_files(spark.createDataFrame(rows, FILES_SCHEMA), templates)
     assert {r.path: r.content for r in stored.collect()} == {"package-lock.json": None, "package.json": "{}"}
+
+
+KEYS = ["enableScripts: false", "npmMinimalAgeGate: 3d", "npmPreapprovedPackages:", '  - "@cuebox-module/*"']
+NEW = "".join(f"{line}\n" for line in KEYS)
+
+
+@pytest.mark.parametrize("text, amended", [
+    ("a: 1 # one\n\n# later\n", f"a: 1 # one\n{NEW}\n# later\n"),
+    ("a: 1\r\nb: 2", "a: 1\r\nb: 2\r\n" + NEW.replace("\n", "\r\n")),
+    ("  a: 1\n...\n", "  a: 1\n" + "".join(f"  {line}\n" for line in KEYS) + "...\n"),
+    ("# none\n...\n", f"# none\n{NEW}...\n"),
+    ("---\n# none", f"---\n# none\n{NEW}"),
+    ("a:\t1\t# tabs\n", f"a:\t1\t# tabs\n{NEW}"),
+    ("a: |\n  text\n\n# later\n", f"a: |\n  text\n{NEW}\n# later\n"),
+    ("a: |+\n  text\n\n", f"a: |+\n  text\n\n{NEW}"),
+    ("a: &x [1]\nb: *x\nc: 3\n", f"a: &x [1]\nb: *x\nc: 3\n{NEW}"),
+    ("a: &x [1]\nb: *x\n", f"a: &x [1]\nb: *x\n{NEW}"),
+    ("npmPreapprovedPackages: [ x , ]\n", 'npmPreapprovedPackages: [ x, "@cuebox-module/*" , ]\n' + "".join(
+        f"{line}\n" for line in KEYS[:2])),
+    ("npmPreapprovedPackages:\n    - x # y\n# z\na: 1\n",
+     'npmPreapprovedPackages:\n    - x # y\n    - "@cuebox-module/*"\n# z\na: 1\n' + "".join(f"{line}\n" for line in KEYS[:2])),
+    ("{ a: 1 }\n", '{ a: 1, enableScripts: false, npmMinimalAgeGate: 3d, npmPreapprovedPackages: [ "@cuebox-module/*" ] }\n'),
+])
+def test_amended_yarnrc_follows_the_style_of_the_file(text, amended):
+    assert inspect_text(text)["amended"] == amended
+
+
+def test_tabs_may_not_indent_blocks():
+    assert not inspect_text("a:\n\tb: 1\n")["readable"]
+    assert inspect_text("a: {\n\tb: 1 }\n\t\n")["readable"]
+
+
+def test_any_number_of_templates(spark, tables):
+    repos, files = tables
+    many = [(f"required/{k}", "required", [str(k)]) for k in range(1001)] + [(f"synced/{k}", "synced", [str(k)]) for k in range(1001)]
+    templates = spark.createDataFrame(many, "path string, kind string, accepted array<string>")
+    held = spark.createDataFrame([file(1, "a", "required/7", "other"), file(1, "a", "synced/7", "other"),
+                                  file(1, "a", "synced/8", "8")], FILES_SCHEMA)
+    managed, files = drift.managed_repos(repos, files), files.unionByName(held)
+    missing = drift.missing_required_files(managed, files, templates).collect()
+    assert {r.path for r in missing if r.repo_id == 1} == {f"required/{k}" for k in range(1001) if k != 7}
+    assert len(missing) == 3002 and all(r.path == f"required/{r.content}" for r in missing)
+    drifted = {r.path: r.action for r in drift.template_drift(managed, files, templates).collect() if r.repo_id == 1}
+    assert drifted == {f"synced/{k}": "update" if k == 7 else "create" for k in range(1001) if k != 8}
+    none = templates.limit(0)
+    assert drift.missing_required_files(managed, files, none).count() == drift.template_drift(managed, files, none).count() == 0

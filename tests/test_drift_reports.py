@@ -14,7 +14,7 @@ from fleetlens.sources.tables import read_table
 def inputs(spark, data_dir):
     root = f"{data_dir}/odd"
     repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
-    templates = drift.load_templates(read_table(spark, root, "file_templates"))
+    templates = read_table(spark, root, "file_templates")
     return repos, files, templates
 
 

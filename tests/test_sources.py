@@ -57,3 +57,28 @@ def test_file_export(spark, scratch):
         fh.write("\n".join(json.dumps(i) for i in items) + "\n")
     table = {r.path: (r.content, r.status) for r in load_repo_snapshot(read_file_export(spark, path)).collect()}
     assert table == {"README.md": ("hi", "ok"), "big.bin": (None, "missing_body")}
+
+
+def test_repository_listing_keeps_broken_lines(spark, scratch):
+    import datetime as dt
+
+    from fleetlens.plans.drift import load_repo_listing
+
+    good = '{"id": 1, "name": "a", "owner": {"login": "o", "x": 1}, "archived": false, "default_branch": "main", "pushed_at": "2026-01-02T03:04:05Z", "new": []}'
+    later = good.replace("2026-01-02", "2026-01-03").replace("false", "true")
+    broken = {good[:-1]: "not one complete JSON object", good + " x": "not one complete JSON object",
+              good + good: "not one complete JSON object", "[]": "not one complete JSON object", "": "not one complete JSON object",
+              '{"name": "b"}': "no id", '{"id": 3, "name": null}': "no name", '{"id": "x", "name": "c"}': "a field of another type",
+              '{"id": 4, "name": "d", "pushed_at": "soon"}': "a field of another type"}
+    spark.createDataFrame([(x,) for x in [good, later, good, '{"id": 2, "name": "é "}', *broken, *broken]], "line string") \
+        .write.text(f"{scratch}/listing")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        loaded = load_repo_listing(spark, f"{scratch}/listing", f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {tuple(r) for r in loaded.collect()} == {
+        (1, "a", "o", True, "main", dt.datetime(2026, 1, 3, 3, 4, 5)), (2, "é ", None, None, None, None)}
+    assert loaded.count() == 2
+    assert {r.line: r.reason for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()} == broken
