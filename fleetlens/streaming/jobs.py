@@ -2,11 +2,11 @@
 
 Sources are file streams over exported Parquet folders (in production, the
 folder an exporter appends to); each query checkpoints its progress, so a
-restart resumes where it stopped.  Aggregates keep their state in Spark's state
-store and run in update mode: each micro-batch writes only the groups it
-changed into a change log, partitioned by batch id and overwritten on replay,
-so a retried batch never double-counts.  Counts and latest times only grow, so
-the current table is the greatest value per key over the log.
+restart resumes where it stopped.  Each micro-batch is merged into a stored
+table with one row per key.  Counts and latest times only grow, so the greatest
+value counts, and a retried batch changes nothing.  Counts keep their state in
+Spark's state store and hand over only the groups that changed; latest times
+need no state but the table.
 """
 
 from __future__ import annotations
@@ -18,9 +18,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, PERIODS, cutoff
+from fleetlens.operators.live_table import LiveTable
 from fleetlens.plans import triage
 from fleetlens.plans.usage import DESCRIPTION_WIDTH, counted_modules
 from fleetlens.session import run_folder
@@ -67,40 +67,14 @@ def read_export_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def _change_log_writer(output: str, partition_by: list[str] | None = None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if partition_by:
-            # One writer task per partition value, not one file per (task, value).
-            writer = batch.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        else:
-            writer = batch.write.mode("overwrite")
-        writer.parquet(f"{output}/batch_id={batch_id}")
-    return write
-
-
-def run_to_change_log(updates: DataFrame, paths: StreamPaths, partition_by: list[str] | None = None,
-                      name: str | None = None) -> None:
-    """Run an update-mode aggregate until the available input is consumed."""
-    query = (updates.writeStream.outputMode("update")
-             .option("checkpointLocation", paths.checkpoint)
-             .foreachBatch(_change_log_writer(paths.output, partition_by))
-             .trigger(availableNow=True))
-    if name:
-        query = query.queryName(name)
-    handle = query.start()
-    handle.awaitTermination()
-    if handle.exception() is not None:
-        raise RuntimeError(str(handle.exception()))
-
-
-def current_from_log(spark: SparkSession, output: str, keys: list[str], value: str,
-                     schema: str) -> DataFrame:
-    """The current table: the greatest ``value`` per key over all logged changes."""
-    try:
-        log = spark.read.parquet(output)
-    except AnalysisException:  # nothing was logged: an empty input stream
-        return spark.createDataFrame([], schema)
-    return log.groupBy(*keys).agg(F.max(value).alias(value))
+def run_into_table(rows: DataFrame, paths: StreamPaths, table: LiveTable, mode: str = "update") -> DataFrame:
+    """Merge a stream into ``table`` until the available input is consumed, and return the table."""
+    query = (rows.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint)
+             .foreachBatch(table.merge).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return table.current(rows.sparkSession)
 
 
 # ---------------------------------------------------------------- module sightings
@@ -109,12 +83,10 @@ def current_from_log(spark: SparkSession, output: str, keys: list[str], value: s
 def module_last_seen_merge(spark: SparkSession, folder: str, paths: StreamPaths,
                            files_per_batch: int | None = None) -> DataFrame:
     """Stream sighting exports into one latest time per (module_id, user_id)."""
-    use_rocksdb_when_unset(spark)
     rows = read_export_stream(spark, folder, "module_last_seen", files_per_batch)
-    latest = rows.groupBy("module_id", "user_id").agg(F.max("last_seen").alias("last_seen"))
-    run_to_change_log(latest, paths)
-    return current_from_log(spark, paths.output, ["module_id", "user_id"], "last_seen",
-                            "module_id bigint, user_id bigint, last_seen timestamp_ntz")
+    table = LiveTable(paths.output, "module_id bigint, user_id bigint, last_seen timestamp_ntz",
+                      ("module_id", "user_id"), "last_seen")
+    return run_into_table(rows, paths, table, "append")
 
 
 def module_daily_users(spark: SparkSession, folder: str, known_modules: DataFrame,
@@ -123,7 +95,7 @@ def module_daily_users(spark: SparkSession, folder: str, known_modules: DataFram
 
     The catalog is a static lookup joined to the stream.  Each (day, module,
     user) is kept once in state, then counted; late rows still count because
-    no watermark drops them.  The change log is partitioned by day.
+    no watermark drops them.  The stored table is partitioned by day.
     """
     use_rocksdb_when_unset(spark)
     ids = counted_modules(known_modules).select(F.col("id").alias("module_id"),
@@ -133,9 +105,8 @@ def module_daily_users(spark: SparkSession, folder: str, known_modules: DataFram
                  .select(F.to_date("last_seen").alias("day"), "module", "user_id"))
     counts = sightings.dropDuplicates(["day", "module", "user_id"]).groupBy("day", "module") \
         .agg(F.count(F.lit(1)).alias("users"))
-    run_to_change_log(counts, paths, partition_by=["day"])
-    return current_from_log(spark, paths.output, ["day", "module"], "users",
-                            "day date, module string, users bigint")
+    return run_into_table(counts, paths, LiveTable(
+        paths.output, "day date, module string, users bigint", ("day", "module"), "users", part="day"))
 
 
 # ---------------------------------------------------------------- surfaces and installs
@@ -153,9 +124,9 @@ def surface_counts_stream(spark: SparkSession, folder: str, paths: StreamPaths,
               .select(F.explode(F.array_compact(periods)).alias("type"), "surface_description", "id"))
     counts = tagged.dropDuplicates(["type", "surface_description", "id"]) \
         .groupBy("type", "surface_description").agg(F.count(F.lit(1)).alias("count"))
-    run_to_change_log(counts, paths)
-    current = current_from_log(spark, paths.output, ["type", "surface_description"], "count",
-                               "type string, surface_description string, count bigint")
+    current = run_into_table(counts, paths, LiveTable(
+        paths.output, "type string, surface_description string, count bigint", ("type", "surface_description"), "count",
+        buckets=8))
     return current.select("type", F.substring("surface_description", 1, DESCRIPTION_WIDTH)
                           .alias("description"), "count")
 
@@ -182,9 +153,9 @@ def install_updates_hourly(spark: SparkSession, folder: str, paths: StreamPaths,
               .agg(F.count(F.lit(1)).alias("installs"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "platform",
                       "installs"))
-    run_to_change_log(counts, paths)
-    return current_from_log(spark, paths.output, ["window_start", "platform"], "installs",
-                            "window_start timestamp_ntz, platform string, installs bigint")
+    return run_into_table(counts, paths, LiveTable(
+        paths.output, "window_start timestamp_ntz, platform string, installs bigint", ("window_start", "platform"),
+        "installs", buckets=8))
 
 
 # ---------------------------------------------------------------- triage

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fleetlens.operators.live_table import LiveTable
 from fleetlens.plans.state import merge_module_sightings
 from fleetlens.streaming import jobs as streams
 from tests.helpers import bag
@@ -107,3 +108,39 @@ def test_surface_and_hourly_streams_resume(spark, scratch, data_dir):
                        F.col("os_platform").alias("platform"))
               .agg(F.count(F.lit(1)).alias("installs")))
     assert bag(i_out.collect()) == bag(hourly.collect())
+
+
+TABLE = "k bigint, day date, n bigint"
+
+
+def test_replayed_and_interrupted_batches_leave_one_row_per_key(spark, scratch):
+    first, second = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), TABLE)
+
+    for part in ("day", None):
+        table = LiveTable(f"{scratch}/{part}", TABLE, ("k", "day"), "n", part, buckets=2)
+        assert table.current(spark).count() == 0
+        table.merge(rows((1, first, 1), (2, first, 5), (None, second, None)), 0)
+        table.merge(rows((1, first, 3), (2, first, 4)), 1)
+        for _ in range(2):  # the last batch is repeated, as after a stop before its progress was stored
+            table.merge(rows((1, first, 4), (3, second, 1)), 2)
+        table.merge(rows(), 3)
+        expected = {(1, first, 4), (2, first, 5), (3, second, 1), (None, second, None)}
+        assert bag(table.current(spark).collect()) == bag(expected)
+        # a batch that stopped before its list of folders was written does not show
+        rows((9, first, 9)).withColumn("bucket", F.lit(0)).withColumn("batch_id", F.lit(4)).write.mode("append").partitionBy(
+            part or "bucket", "batch_id").parquet(table.path)
+        assert bag(table.current(spark).collect()) == bag(expected)
+
+
+def test_day_of_a_stored_stream_holds_one_count_per_module(spark, scratch):
+    known = spark.createDataFrame([(1, "m1", "CONNECTION", "")],
+                                  "id bigint, module_name string, module_type string, module_version string")
+    day = dt.datetime(2026, 2, 1)
+    _export_in_parts(spark, f"{scratch}/in", "module_last_seen", [(1, k, day) for k in range(6)], SCHEMA, 3)
+    paths = streams.StreamPaths(f"{scratch}/ck", f"{scratch}/out")
+    streams.module_daily_users(spark, f"{scratch}/in", known, paths, files_per_batch=1)
+    newest = sorted(os.listdir(f"{scratch}/out/day=2026-02-01"))[-1]
+    assert [(r.module, r.users) for r in spark.read.parquet(f"{scratch}/out/day=2026-02-01/{newest}").collect()] == [("m1", 6)]
