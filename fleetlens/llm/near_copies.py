@@ -8,14 +8,17 @@ the smallest id is kept.
    its greatest shingle hash, so that 128 values cost 64 evaluations.  They make
    32 bands of four.  Linked documents share a band but for one pair in 20
    million.  Documents with equal sets become one node before anything else.
-2. *Parents.*  Documents that share bands are not compared pair by pair.  Each
-   is compared, on its full set, with the most central one of its bands: the
-   one that shares most bands with most others, as the text from which copies
-   were made does.
-3. *The rest.*  Links between nodes that are still in different groups are found
-   exactly.  If two sets are similar enough, one of the first shingles of
-   either, rarest first, is in both.  Edited copies differ in rare shingles, so
-   few pairs remain to compare.
+2. *Centres.*  Documents that share bands are not compared pair by pair.  Each
+   is compared, on its full set, with the most central one of each of its
+   bands: the one that shares most bands with most others, as the text from
+   which copies were made does.  Those that are not linked to it elect another
+   centre among themselves.
+3. *The rest.*  A set is now described by its differences from the centre.  Two
+   sets of which one is not linked to the centre can only be similar if they
+   share some of these differences, and the sizes say how many.  So they meet in
+   one of the first differences of either, rarest first.  Edited copies differ
+   from the centre each in its own way, so few pairs remain to compare, however
+   large the group.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.batches import documents, list_array, map_batches, steps, texts
@@ -88,65 +91,66 @@ def _store(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.parquet(folder)
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose full sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes a with b: sizes of their full sets, the shingles that only one has, and whether they are linked."""
     both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.withColumn("shared", shared)
-            .where(100 * F.col("shared") >= MIN_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared")))
-            .select("a", "b"))
+    differ = F.concat(F.array_except("of_a", "of_b"), F.array_except("of_b", "of_a"))
+    sizes = F.size("of_a") + F.size("of_b")
+    return both.select("a", "b", F.size("of_a").cast("long").alias("n"), sizes.alias("sizes"), differ.alias("differ")).select(
+        "a", "b", "n", "differ", ((100 + MIN_PERCENT) * F.size("differ") <= (100 - MIN_PERCENT) * F.col("sizes")).alias("linked"))
 
 
-def _central(nodes: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Members of shared bands (band, node), and for each its most central companion (a, b)."""
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Members (band, node, weight) with each band's most central one."""
+    top = members.groupBy("band").agg(F.max(F.struct("weight", "node"))["node"].alias("centre"))
+    return members.join(top, "band")
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """The nodes of bands that several share.  A node weighs as much as its bands have members."""
     each = nodes.select("node", F.explode("bands").alias("band"))
     shared = each.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    members = _store(each.join(shared, "band"), f"{folder}/members")
-    weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
-    ranked = members.select("band", "node").join(weight, "node").withColumn("rank", F.struct("weight", "node"))
-    top = ranked.groupBy("band").agg(F.max("rank").alias("top"))
-    parents = (ranked.join(top, "band").groupBy("node").agg(F.max("rank").alias("own"), F.max("top").alias("top"))
-               .where(F.col("top") > F.col("own")).select(F.col("node").alias("a"), F.col("top.node").alias("b")))
-    return members, parents
-
-
-def _remaining(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of nodes in different groups that may be similar, by their rarest shingles."""
-    group = F.coalesce("root", F.col("node"))
-    grouped = (members.select("band", "node").join(labels, "node", "left")
-               .select("band", "node", group.alias("group")))
-    mixed_bands = (grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                   .where("low < high").select("band"))
-    open_nodes = grouped.join(mixed_bands, "band", "left_semi").select("node", "group").distinct()
-    tokens = sets.join(open_nodes, "node").select(
-        "node", "group", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = tokens.groupBy("shingle").agg(F.count("*").alias("held"), F.min("group").alias("low"),
-                                           F.max("group").alias("high")).where("held > 1")
-    # shingles that no other set has come first in the order of rarity; only their number matters
-    ordered = (tokens.join(common, "shingle").groupBy("node", "group", "n")
-               .agg(F.array_sort(F.collect_list(F.struct("held", "shingle", "low", "high"))).alias("common")))
-    own = F.col("n") - F.size("common")
-    percent = F.lit(MIN_PERCENT)
-    long_prefix = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1 - own
-    short_prefix = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1 - own
-
-    def prefix(length: F.Column, side: str) -> DataFrame:
-        """The first shingles with their places, less those that one group alone has."""
+    members = each.join(shared, "band")
+    return members.join(members.groupBy("node").agg(F.sum("members").alias("weight")), "node").select("band", "node", "weight")
+
+
+def _remaining(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs of nodes in different groups that may be similar, by their rarest differences from a common centre b."""
+    more, less = 100 + MIN_PERCENT, 100 - MIN_PERCENT
+    # two sets are similar if they share at least (excess of one + excess of the other) / 2 / more differences
+    grouped = compared.join(labels.withColumnRenamed("node", "a"), "a", "left").select(
+        F.col("b").alias("centre"), F.col("a").alias("node"), F.coalesce("root", "a").alias("group"), "linked", "differ",
+        F.size("differ").alias("n"), (more * F.size("differ") - less * F.col("n")).alias("excess"))
+    open_centres = grouped.groupBy("centre").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.min("excess").alias("least"),
+        F.min(F.when(~F.col("linked"), F.col("excess"))).alias("least_far")).where("low < high AND least_far IS NOT NULL")
+    grouped = grouped.join(open_centres.select("centre", "least", "least_far"), "centre")
+    each = grouped.select("centre", "node", "group", F.explode("differ").alias("shingle"))
+    common = each.groupBy("centre", "shingle").agg(
+        F.count("*").alias("held"), F.min("group").alias("low"), F.max("group").alias("high")).where("held > 1")
+    # differences that no other set has come first in the order of rarity; only their number matters
+    known = (each.join(common, ["centre", "shingle"]).groupBy("centre", "node")
+             .agg(F.array_sort(F.collect_list(F.struct("held", "shingle", "low", "high"))).alias("common")))
+    ordered = grouped.drop("differ").join(known, ["centre", "node"]).withColumn("own", F.col("n") - F.size("common"))
+
+    def needed(excess: Column) -> Column:
+        return F.greatest(F.ceil(excess / (2 * more)), F.lit(1))
+
+    def prefix(rows: DataFrame, partner: str, side: str) -> DataFrame:
+        """The first differences with their places, less those that one group alone has."""
+        length = F.col("n") - needed(F.col("excess") + F.col(partner)) + 1 - F.col("own")
         first = F.filter(F.transform(F.slice("common", 1, F.greatest(length, F.lit(0)).cast("int")), lambda t, k: F.struct(
-            t["shingle"], (t["low"] < t["high"]).alias("open"), (F.col("own") + k).alias("place"))), lambda t: t["open"])
-        return ordered.withColumn("own", own).select(
-            F.explode(first).alias("t"), F.col("node").alias(side), F.col("group").alias(f"group_{side}"),
-            F.col("n").alias(f"n_{side}")).select(
-            "t.shingle", F.col("t.place").alias(f"place_{side}"), side, f"group_{side}", f"n_{side}")
+            t["shingle"], (t["low"] < t["high"]).alias("open"), (F.col("n") - F.col("own") - k).alias("left"))), lambda t: t["open"])
+        return rows.select("centre", F.explode(first).alias("t"), F.col("node").alias(side), F.col("group").alias(f"group_{side}"),
+                           F.col("excess").alias(f"excess_{side}")).select(
+            "centre", "t.shingle", F.col("t.left").alias(f"left_{side}"), side, f"group_{side}", f"excess_{side}")
 
-    # similar sets share so many shingles that they meet before either has this many left
-    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
-    return (prefix(short_prefix, "a").join(prefix(long_prefix, "b"), "shingle")
-            .where((F.col("group_a") != F.col("group_b")) & (F.col("n_a") <= F.col("n_b"))
-                   & ((F.col("n_a") < F.col("n_b")) | (F.col("a") < F.col("b")))
-                   & (F.col("n_a") - F.col("place_a") >= needed) & (F.col("n_b") - F.col("place_b") >= needed))
-            .select("a", "b").distinct())
+    # of two sets in different groups one at least is not linked to the centre
+    least = needed(F.col("excess_a") + F.col("excess_b"))
+    return (prefix(ordered, "least_far", "a").join(prefix(ordered.where("NOT linked"), "least", "b"), ["centre", "shingle"])
+            .where((F.col("group_a") != F.col("group_b")) & (F.col("left_a") >= least) & (F.col("left_b") >= least))
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -170,8 +174,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     nodes = _store(sketches.where("n_shingles > 0").groupBy("node").agg(
         F.min("doc_id").alias("id"), F.min("text_hash").alias("text_hash"), F.first("bands").alias("bands")),
         f"{folder}/nodes")
-    members, parents = _central(nodes, folder)
-    parents = _store(parents, f"{folder}/parents")
+    members = _store(_members(nodes), f"{folder}/members")
     asked_for = _store(nodes.join(members.select("node").distinct(), "node", "left_semi").select("text_hash"),
                        f"{folder}/asked")
     # of equal texts one is enough: the one that stands first by its id
@@ -179,9 +182,18 @@ def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
                .groupBy("text_hash").agg(F.first("text").alias("text")).select("text"))
     sets = _store(map_batches(sources, lambda batches: _full_sets(batches, shingle_words),
                               "node long, shingles array<long>"), f"{folder}/sets")
-    links = _store(_links(parents, sets), f"{folder}/links")
-    labels = components(links)
-    more = _store(_links(_remaining(members, sets, labels), sets), f"{folder}/more-links")
+    central = _with_centres(members)
+
+    def compare(bands: DataFrame, name: str) -> DataFrame:
+        pairs = bands.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+        return _store(_compared(pairs, sets), f"{folder}/{name}")
+
+    compared = compare(central, "compared")
+    far = compared.where("NOT linked").select(F.col("a").alias("node"), F.col("b").alias("centre"))
+    others = compare(_with_centres(central.join(far, ["node", "centre"], "left_semi").select("band", "node", "weight")), "others")
+    links = compared.where("linked").select("a", "b").unionByName(others.where("linked").select("a", "b"))
+    candidates = _store(_remaining(compared, components(links)), f"{folder}/candidates")
+    more = _store(_compared(candidates, sets).where("linked").select("a", "b"), f"{folder}/more-links")
     labels = components(links.unionByName(more))
     groups = nodes.select("node", "id").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("id").alias("component_id"))
