@@ -1,7 +1,9 @@
 """A corpus pipeline: from raw documents to the token ids that a model is trained on.
 
 Each stage takes what the one before it kept.  All but the last return the
-columns of ``documents``.
+columns of ``documents``.  Nulls, repeated rows and empty tables are fine in
+every stage: a document without text fails the quality rules, and of documents
+that are alike the one with the smallest id stays, or one without any id.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from fleetlens.llm.cascade import keep_good
 from fleetlens.llm.leaks import find_leaks
 from fleetlens.llm.near_copies import near_copies
 from fleetlens.llm.secrets import redact_secrets
-from fleetlens.llm.spans import lookup
+from fleetlens.llm.spans import lookup, unused_name
 from fleetlens.session import fresh_folder
 from fleetlens.sources.tables import table_path
 
@@ -25,23 +27,18 @@ from fleetlens.sources.tables import table_path
 SHINGLE_WORDS = 5
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a key for each row, as ids can be missing or repeated."""
-    folder = fresh_folder(docs.sparkSession, "keyed")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a key for each row, as ids can be missing or repeated; and the key's name."""
+    folder, key = fresh_folder(docs.sparkSession, "keyed"), unused_name(docs, "row")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder), key
 
 
-def _by_row(keyed: DataFrame) -> DataFrame:
-    """The texts, with the rows' keys as ids."""
-    return keyed.select(F.col("_row").alias("doc_id"), "text")
-
-
-def _without(keyed: DataFrame, rows: DataFrame) -> DataFrame:
-    """The documents without the given rows, which are stored first: they are few and read twice."""
+def _without(keyed: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The documents without the given rows (row), which are stored first: they are few and read twice."""
     folder = fresh_folder(keyed.sparkSession, "removed")
-    rows.distinct().write.parquet(folder)
-    return keyed.join(lookup(keyed.sparkSession.read.parquet(folder), 16), "_row", "left_anti").drop("_row")
+    rows.select(F.col("row").alias(key)).distinct().write.parquet(folder)
+    return keyed.join(lookup(keyed.sparkSession.read.parquet(folder), 16), key, "left_anti").drop(key)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -51,23 +48,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    keyed, folder = _keyed(docs), fresh_folder(spark, "copies")
-    near_copies(_by_row(keyed), SHINGLE_WORDS).select(
-        F.col("doc_id").alias("_row"), "component_id", "kept").write.parquet(folder)
+    (keyed, key), folder = _keyed(docs), fresh_folder(spark, "copies")
+    near_copies(keyed.select(F.col(key).alias("doc_id"), "text"), SHINGLE_WORDS).select(
+        F.col("doc_id").alias("row"), "component_id", "kept").write.parquet(folder)
     groups = spark.read.parquet(folder)
     # a group is named after its first row, which stays unless another has a smaller id
-    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
-    better = (groups.join(keyed.select("_row", "doc_id"), "_row").groupBy("component_id").agg(smallest.alias("_row"))
-              .where("_row != component_id"))
-    copies = groups.where("NOT kept").select("_row").join(better, "_row", "left_anti")
-    return _without(keyed, copies.union(better.select("component_id")))
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    better = (groups.join(keyed.select(F.col(key).alias("row"), "doc_id"), "row").groupBy("component_id")
+              .agg(smallest.alias("row")).where("row != component_id"))
+    copies = groups.where("NOT kept").select("row").join(better, "row", "left_anti")
+    return _without(keyed, key, copies.union(better.select("component_id")))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain an item of ``benchmark``."""
-    keyed = _keyed(docs)
-    leaks = find_leaks(_by_row(keyed), spark.read.parquet(table_path(root, "benchmark")))
-    return _without(keyed, leaks.select(F.col("doc_id").alias("_row")))
+    keyed, key = _keyed(docs)
+    leaks = find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), spark.read.parquet(table_path(root, "benchmark")))
+    return _without(keyed, key, leaks.select(F.col("doc_id").alias("row")))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -78,7 +75,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document's token ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return encode_documents(docs, vocabulary).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+    return encode_documents(docs, vocabulary, decode=False).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
