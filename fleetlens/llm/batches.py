@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -21,11 +23,27 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, "documents"))
 
 
+def _release() -> None:
+    """Give free memory back to the system: Python workers idle between tasks, and each would keep its most."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
                 schema: str) -> DataFrame:
-    """``rows.mapInArrow``, with this package at hand where the function runs."""
+    """``rows.mapInArrow``, with this package at hand where the function runs; memory is released after each partition."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            _release()
+
+    return rows.mapInArrow(run, schema)
 
 
 def steps(batches: Iterable[pa.RecordBatch], column: str = "text",

@@ -77,6 +77,10 @@ class BytePairEncoder:
         byte_of = {letter: b for b, letter in enumerate(letters)}
         self.bytes_of = {token: bytes(byte_of[c] for c in text) for text, token in self.vocab.items()}
         self.bytes_of |= {token: text.encode() for text, token in self.special.items()}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop what was remembered of texts."""
         self.fits: dict[int, bool] = {}
         self.known = Remembered(self)
 
@@ -192,30 +196,36 @@ def encoder_of(spec: str) -> BytePairEncoder:
     return BytePairEncoder(spec)
 
 
-def encode_batches(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+def encode_batches(batches: Iterable[pa.RecordBatch], spec: str, decode: bool) -> Iterator[pa.RecordBatch]:
     encoder = encoder_of(spec)
-    for batch in steps(batches):
-        ids = [encoder.encode(t) for t in texts(batch)]
-        decoded = [encoder.decode(x.tolist()) for x in ids]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), list_array(np.concatenate(ids), [len(x) for x in ids], pa.int32()),
-             pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"])
-
-
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    try:
+        for batch in steps(batches):
+            ids = [encoder.encode(t) for t in texts(batch)]
+            columns = {"doc_id": batch.column("doc_id"),
+                       "ids": list_array(np.concatenate(ids), [len(x) for x in ids], pa.int32())}
+            if decode:
+                columns["decoded"] = pa.array([encoder.decode(x.tolist()) for x in ids], pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
+    finally:
+        encoder.forget()
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, decode: bool = True) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     ``vocabulary`` is the path of a byte-level BPE vocabulary (``tokenizers``
     JSON), read where the job is started.  Returns one row per input row:
-    doc_id, ids array<int>, decoded string.  A null or empty text has no ids
-    and decodes to the empty text; a null doc_id stays null; repeated rows are
-    encoded each; an empty table gives no rows.  Other columns are ignored.
+    doc_id, ids array<int>, and decoded string if ``decode``.  A null or empty
+    text has no ids and decodes to the empty text; a null doc_id stays null;
+    repeated rows are encoded each; an empty table gives no rows.  Other
+    columns are ignored.
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, a few MB
     return map_batches(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"),
-        lambda batches: encode_batches(batches, spec.value), "doc_id long, ids array<int>, decoded string")
+        lambda batches: encode_batches(batches, spec.value, decode),
+        "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def encoded_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

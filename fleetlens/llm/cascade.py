@@ -96,16 +96,14 @@ RULES: tuple[Rule, ...] = (too_many_symbols, odd_word_length, too_many_repeated_
                            mostly_bullets, mostly_cut_off, stutters)
 
 
-def by_rejections_per_second(sample: Sequence[str], rules: Sequence[Rule]) -> list[Rule]:
-    """The rules, by the share of the sample that each rejects over the time that it takes."""
-    sized = [(t, len(t.encode().split())) for t in sample]
-
-    def worth(rule: Rule) -> float:
+def trial(sample: Sequence[str], rules: Sequence[Rule]) -> list[tuple[int, float]]:
+    """How many texts each rule rejects, and the seconds that it takes."""
+    sized, found = [(t, len(t.encode().split())) for t in sample], []
+    for rule in rules:
         began = time.perf_counter()
         rejected = sum(rule(t, n) for t, n in sized)
-        return rejected / max(time.perf_counter() - began, 1e-9)
-
-    return sorted(rules, key=worth, reverse=True)
+        found.append((rejected, time.perf_counter() - began))
+    return found
 
 
 def passes(text: str, n_words: int, cascade: Sequence[Rule]) -> bool:
@@ -157,9 +155,21 @@ def measure(batches: Iterable[pa.RecordBatch], cascade: Sequence[Rule]) -> Itera
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Order the rules by what they do on at most ``sample_rows`` documents."""
+    """Order the rules by rejections per second on at most ``sample_rows`` documents.
+
+    They are tried where the documents are; only counts and times come back.
+    """
+    def tried(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in steps(batches):
+            rejected, seconds = zip(*trial(texts(batch), rules))
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(rejected, pa.int64()),
+                                              pa.array(seconds, pa.float64())], ["rule", "rejected", "seconds"])
+
     sample = docs.where(F.length("text") > 0).select("text").limit(sample_rows)
-    return by_rejections_per_second([r[0] for r in sample.collect()], rules)
+    sums = map_batches(sample, tried, "rule int, rejected long, seconds double").groupBy("rule").agg(
+        F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
+    worth = {r.rule: r.rejected / max(r.seconds, 1e-9) for r in sums}
+    return [rules[k] for k in sorted(range(len(rules)), key=lambda k: -worth.get(k, 0))]
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES,

@@ -63,7 +63,7 @@ KINDS = (
 
 def _is_name(word: Column) -> Column:
     """Whether a word is long enough to tell something, and no mere punctuation."""
-    return (F.length(word) >= 3) & (F.length(word) < NEAR_CHARS // 2) & word.rlike(r"[\p{L}\p{N}]")
+    return (F.length(word) >= 3) & word.rlike(r"[\p{L}\p{N}]")
 
 
 def _outside(text: Column, found: Column) -> Column:
@@ -136,29 +136,11 @@ def _word_spans(text: Column, words: Column) -> Column:
     quoted = F.transform(words, lambda w: F.concat(F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")),
                                                    F.lit(r"\E")))
     pattern = F.concat(F.lit(r"(?<![^\x20\x09-\x0D])(?:"), F.array_join(quoted, "|"), F.lit(r")(?![^\x20\x09-\x0D])"))
-    pieces = F.zip_with(F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1),
-                        lambda m, gap: F.struct(m.alias("found"), F.length(gap).alias("gap")))
+    return spans.matches(text, pattern, "term", len(KINDS), lambda m: m.isNotNull())
 
-    def add(state: Column, piece: Column) -> Column:
-        start = (state["at"] + piece["gap"]).cast("int")
-        end = (start + F.length(piece["found"])).cast("int")
-        span = F.struct(start.alias("start"), F.lit(len(KINDS)).alias("rank"), end.alias("end"),
-                        F.lit("term").alias("kind"), piece["found"].alias("found"))
-        return F.struct(end.alias("at"), F.when(piece["found"].isNotNull(), F.concat(state["out"], F.array(span)))
-                        .otherwise(state["out"]).alias("out"))
 
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{spans.SPAN}>").alias("out")),
-                       add, lambda state: state["out"])
-
-
-def find_personal(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Find personal data, and words that disclose it, in every whole text.
-
-    Returns one row per input row: doc_id, base (spans of the four kinds) and
-    terms (spans of disclosing words).  A null or empty text has none; null ids
-    and repeated rows are searched like others, and equal texts count once in
-    the statistics; an empty table gives no rows.  Other columns are ignored.
-    """
+def _search(docs: DataFrame, disclosure: float, min_texts: int) -> DataFrame:
+    """Each row's doc_id, text_hash, base and terms."""
     folder = fresh_folder(docs.sparkSession, "personal")
     text = F.coalesce("text", F.lit(""))
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
@@ -172,15 +154,35 @@ def find_personal(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: in
              .join(spans.lookup(words, 200), "text_hash")
              .select("text_hash", _word_spans(F.col("text"), F.col("words")).alias("terms")).distinct())
     return found.select("doc_id", "text_hash", "base").join(terms, "text_hash", "left").select(
-        "doc_id", "base", F.coalesce("terms", F.array().cast(f"array<{spans.SPAN}>")).alias("terms"))
+        "doc_id", "text_hash", "base", F.coalesce("terms", F.array().cast(f"array<{spans.SPAN}>")).alias("terms"))
+
+
+def find_personal(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """Find personal data, and words that disclose it, in every whole text.
+
+    Returns one row per input row: doc_id, base (spans of the four kinds) and
+    terms (spans of disclosing words).  A null or empty text has none; null ids
+    and repeated rows are searched like others, and equal texts count once in
+    the statistics; an empty table gives no rows.  Other columns are ignored.
+    """
+    return _search(docs, disclosure, min_texts).select("doc_id", "base", "terms")
 
 
-def sanitise(text: Column, found: Column) -> Column:
-    """The text with entities generalised to their kind and disclosing words to ``[number]`` or
-    ``[name]``; words in lower case are removed."""
-    return spans.masked(text, found, lambda s: F.when(s["kind"] != "term", F.concat(F.lit("["), s["kind"], F.lit("]")))
-                        .when(s["found"].rlike("[0-9]"), "[number]").when(s["found"].rlike(r"^\p{Lu}"), "[name]")
-                        .otherwise(""))
+def _general(span: Column) -> Column:
+    """What takes a span's place: an entity's kind, ``[number]`` or ``[name]``; words in lower case are removed."""
+    return (F.when(span["kind"] != "term", F.concat(F.lit("["), span["kind"], F.lit("]")))
+            .when(span["found"].rlike("[0-9]"), "[number]").when(span["found"].rlike(r"^\p{Lu}"), "[name]").otherwise(""))
+
+
+def sanitise(docs: DataFrame, disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
+    """``docs`` with personal data and the words that disclose it generalised or removed.
+
+    All rows and columns stay; a null text stays null.
+    """
+    found = _search(docs, disclosure, min_texts).select(
+        "text_hash", F.array_sort(F.concat("base", "terms")).alias("spans")).where(F.size("spans") > 0)
+    each = _store(found.dropDuplicates(["text_hash"]), fresh_folder(docs.sparkSession, "personal-spans"))
+    return spans.replace_in_texts(docs, each, _general)
 
 
 def personal_job(spark: SparkSession, root: str) -> DataFrame:
@@ -190,3 +192,8 @@ def personal_job(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", *[spans.count(F.col("base"), k.name).alias(f"n_{k.name}") for k in KINDS],
         F.sha2(spans.written(F.col("base")), 256).alias("base_sha256"), spans.written(every).alias("spans"),
         F.size("terms").cast("long").alias("n_term"))
+
+
+def sanitised_job(spark: SparkSession, root: str) -> DataFrame:
+    """The whole ``documents`` table without personal data."""
+    return sanitise(documents(spark, root))

@@ -86,19 +86,20 @@ def scan_secrets(docs: DataFrame, repository: tuple[str, ...] = ("source", "lang
 
 def redact_secrets(docs: DataFrame, repository: tuple[str, ...] = ("source", "lang"), owner: str = "source",
                    max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
-    """``docs`` with ``[secret]`` in place of every live secret; examples stay."""
-    shared = _sharing(_candidates(docs, list(repository), owner))
-    live = (shared.where(_is_live(F.struct("owners", "repositories"), max_owners, max_repositories))
-            .groupBy("text_hash").agg(F.collect_set("secret").alias("live")))
+    """``docs`` with ``[secret]`` in place of every live secret, where it was found; examples stay.
+
+    All rows and columns stay, nulls and repeated rows too.
+    """
+    found = _candidates(docs, list(repository), owner)
+    live = _sharing(found).where(_is_live(F.struct("owners", "repositories"), max_owners, max_repositories))
+    each = found.where(F.size("spans") > 0).dropDuplicates(["text_hash"]).select("text_hash", F.explode("spans").alias("span"))
+    secret = _secret(F.col("span"))
+    places = each.select("text_hash", secret.alias("secret"), (F.col("span.end") - F.length(secret)).alias("start"),
+                         F.col("span.end").alias("end"))  # an assignment ends with its value
     folder = fresh_folder(docs.sparkSession, "live-secrets")
-    live.write.parquet(folder)
-    live = spans.lookup(docs.sparkSession.read.parquet(folder).select(
-        F.col("text_hash").alias("_text_hash"), F.col("live").alias("_live")), 200)
-    clean = F.aggregate(F.array_sort("_live", lambda a, b: F.length(b) - F.length(a)), F.col("text"),
-                        lambda text, secret: F.replace(text, secret, F.lit("[secret]")))
-    return (docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit("")))).join(live, "_text_hash", "left")
-            .withColumn("text", F.when(F.col("_live").isNotNull(), clean).otherwise(F.col("text")))
-            .select(docs.columns))
+    (places.join(live, ["text_hash", "secret"]).groupBy("text_hash")
+     .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")).write.parquet(folder))
+    return spans.replace_in_texts(docs, docs.sparkSession.read.parquet(folder), lambda span: F.lit("[secret]"))
 
 
 def secrets_job(spark: SparkSession, root: str) -> DataFrame:

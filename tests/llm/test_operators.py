@@ -91,11 +91,13 @@ def test_quality_statistics_and_verdicts(spark):
     assert rows[1].n_symbols == 177
 
 
-def test_rules_are_ordered_by_rejections_per_second():
+def test_rules_are_ordered_by_rejections_per_second(spark):
     def never(text: str, n: int) -> bool:
         return False
 
-    assert cascade.by_rejections_per_second(["# # # #"] * 50, [never, cascade.too_many_symbols])[1] is never
+    docs = table(spark, ["# # # #"] * 50 + [None])
+    assert cascade.order_rules(docs, [never, cascade.too_many_symbols])[1] is never
+    assert cascade.order_rules(docs.limit(0), [never]) == [never]
 
 
 def test_scores_count_words_and_learn(spark):
@@ -229,3 +231,51 @@ def test_pipeline_removes_rows_without_ids_and_with_repeated_ids(spark, tmp_path
     assert Counter(r.doc_id for r in clean.collect()) == {3: 1, 9: 1, 2: 2, None: 1}
     single = corpus_pipeline.one_of_near_copies(spark, docs, str(tmp_path))
     assert Counter(map(tuple, single.collect())) == {(3, item): 1, (3, other): 1, (2, same): 1}
+
+
+def test_only_found_secrets_are_replaced(spark):
+    # made up for the test; the value stands in the text once more, as an ordinary word
+    text = "é The secret: chocolate is best. I like chocolates. token=abcdefab0123456789abcdefab0123 end"
+    docs = spark.createDataFrame([(1, text, "en", "s", 5, 6), (None, None, "en", "s", 5, 6)],
+                                 "doc_id long, text string, lang string, source string, text_hash int, _Text_hash int")
+    clean = secrets.redact_secrets(docs)
+    assert clean.columns == docs.columns
+    assert {tuple(r) for r in clean.collect()} == {
+        (1, "é The secret: [secret] is best. I like chocolates. token=[secret] end", "en", "s", 5, 6),
+        (None, None, "en", "s", 5, 6)}
+
+
+def test_many_matches_are_placed_and_masked(spark):
+    words = [RANDOM.choice(["é", "word", "a@b.cc", "10.0.0.1"]) for _ in range(1500)]
+    text, expected, at = " ".join(words), [], 0
+    for w in words:
+        if w in ("a@b.cc", "10.0.0.1"):
+            expected.append((at, at + len(w)))
+        at += len(w) + 1
+    found = personal.find_personal(table(spark, [text])).first().base
+    assert [(s.start, s.end) for s in found] == expected
+    clean = personal.sanitise(table(spark, [text, None])).collect()
+    assert {r.text for r in clean} == {text.replace("a@b.cc", "[email]").replace("10.0.0.1", "[ip]"), None}
+
+
+def test_sanitised_texts_hide_names(spark):
+    texts = [f"Quillon {prose(60)} write to someone{k}@mail.example.org" for k in range(9)] + [prose(60) for _ in range(60)]
+    clean = {r.doc_id: r for r in personal.sanitise(table(spark, texts), disclosure=0.9).collect()}
+    assert len(clean) == 69 and clean[1].source == "src0"
+    for k in range(1, 10):  # "write" stands beside addresses only, and isn't a name
+        assert clean[k].text == texts[k - 1].replace("Quillon", "[name]").replace(" write ", "  ").replace(
+            f"someone{k - 1}@mail.example.org", "[email]")
+    assert all(clean[k].text == texts[k - 1] for k in range(10, 70))
+
+
+def test_pipeline_on_odd_and_empty_tables(spark, tmp_path):
+    clean = " ".join(f"word{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    rows = [(1, clean, "en", "s"), (1, clean, "en", "s"), (None, clean + " more", None, None), (2, None, "en", "s"), (3, "", "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs.withColumn("_row", docs.doc_id).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [(r.doc_id, r.n_tokens > 60) for r in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [(1, True)]
+    (tmp_path / "none").mkdir()
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "none" / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0
