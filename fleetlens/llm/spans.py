@@ -116,7 +116,7 @@ def masked(text: Column, spans: Column, label: Callable[[Column], Column]) -> Co
             return F.concat(F.array_join(F.zip_with(blocks, F.slice(ends, 1, F.size(blocks)), block), ""), rest)
         return let(_running(F.transform(blocks, lambda b: F.array_max(b["end"])), F.greatest), joined)
 
-    return F.when(F.size(spans) > 0, let(_in_blocks(spans), whole)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(let(spans, _in_blocks), whole)).otherwise(text)
 
 
 def lookup(table: DataFrame, row_bytes: int) -> DataFrame:
