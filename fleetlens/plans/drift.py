@@ -396,58 +396,59 @@ def _inputs(spark: SparkSession, root: str):
             read_table(spark, root, "file_templates"))
 
 
-def managed_repos_job(spark: SparkSession, root: str) -> DataFrame:
-    return managed_repos(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"))
+def managed_repos_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return managed_repos(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"), org=org)
 
 
-def missing_required_files_job(spark: SparkSession, root: str) -> DataFrame:
+def missing_required_files_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files, templates = _inputs(spark, root)
-    return missing_required_files(managed_repos(repos, files), files, templates)
+    return missing_required_files(managed_repos(repos, files, org=org), files, templates)
 
 
-def template_drift_job(spark: SparkSession, root: str) -> DataFrame:
+def template_drift_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files, templates = _inputs(spark, root)
-    return template_drift(managed_repos(repos, files), files, templates)
+    return template_drift(managed_repos(repos, files, org=org), files, templates)
 
 
-def forbidden_files_job(spark: SparkSession, root: str) -> DataFrame:
+def forbidden_files_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
-    return forbidden_files(managed_repos(repos, files), files)
+    return forbidden_files(managed_repos(repos, files, org=org), files)
 
 
-def package_manager_upgrades_job(spark: SparkSession, root: str) -> DataFrame:
+def package_manager_upgrades_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
-    return package_manager_upgrades(managed_repos(repos, files), files)
+    return package_manager_upgrades(managed_repos(repos, files, org=org), files)
 
 
-def yarnrc_policy_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+def yarnrc_policy_gaps_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
-    return yarnrc_policy_gaps(managed_repos(repos, files), files)
+    return yarnrc_policy_gaps(managed_repos(repos, files, org=org), files)
 
 
-def yarnrc_amended_content_job(spark: SparkSession, root: str) -> DataFrame:
+def yarnrc_amended_content_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     repos, files = read_table(spark, root, "repos"), read_table(spark, root, "repo_files")
-    return yarnrc_amended_content(managed_repos(repos, files), files)
+    return yarnrc_amended_content(managed_repos(repos, files, org=org), files)
 
 
-def config_change_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def config_change_plan_job(spark: SparkSession, root: str,
+                           out: str | None = None, org: str = DEFAULT_ORG) -> DataFrame:
     """Audit job: the plan table, stored at ``out`` (default: a new run folder) and read back."""
-    plan = change_plan(*_inputs(spark, root))
+    plan = change_plan(*_inputs(spark, root), org=org)
     out = out or fresh_folder(spark, "change_plan")
     plan.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
-def repo_compliance_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return compliance_report(*_inputs(spark, root))
+def repo_compliance_report_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return compliance_report(*_inputs(spark, root), org=org)
 
 
-def drift_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift_summary(change_plan(*_inputs(spark, root)))
+def drift_summary_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return drift_summary(change_plan(*_inputs(spark, root), org=org))
 
 
-def drift_fixpoint_job(spark: SparkSession, root: str) -> DataFrame:
-    return drift_fixpoint(*_inputs(spark, root))
+def drift_fixpoint_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return drift_fixpoint(*_inputs(spark, root), org=org)
 
 
 def load_repo_snapshot_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -139,32 +139,32 @@ def blob_sha_mismatches(repo_files: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over exports
 
 
-def yarn_version_inventory_job(spark: SparkSession, root: str) -> DataFrame:
-    return yarn_version_inventory(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"))
+def yarn_version_inventory_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return yarn_version_inventory(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"), org=org)
 
 
-def dependency_inventory_job(spark: SparkSession, root: str) -> DataFrame:
-    return dependency_inventory(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"))
+def dependency_inventory_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return dependency_inventory(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"), org=org)
 
 
-def base_package_versions_job(spark: SparkSession, root: str) -> DataFrame:
-    return base_package_versions(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"))
+def base_package_versions_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return base_package_versions(read_table(spark, root, "repos"), read_table(spark, root, "repo_files"), org=org)
 
 
-def manifest_runtime_summary_job(spark: SparkSession, root: str) -> DataFrame:
+def manifest_runtime_summary_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     return manifest_runtime_summary(read_table(spark, root, "repos"),
-                                    read_table(spark, root, "repo_files"))
+                                    read_table(spark, root, "repo_files"), org=org)
 
 
-def catalog_repo_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+def catalog_repo_coverage_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     return catalog_repo_coverage(read_table(spark, root, "known_modules"),
-                                 read_table(spark, root, "repos"), read_table(spark, root, "repo_files"))
+                                 read_table(spark, root, "repos"), read_table(spark, root, "repo_files"), org=org)
 
 
-def template_variant_inventory_job(spark: SparkSession, root: str) -> DataFrame:
+def template_variant_inventory_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
     return template_variant_inventory(read_table(spark, root, "repos"),
                                       read_table(spark, root, "repo_files"),
-                                      read_table(spark, root, "file_templates"))
+                                      read_table(spark, root, "file_templates"), org=org)
 
 
 def blob_sha_mismatches_job(spark: SparkSession, root: str) -> DataFrame:

@@ -195,42 +195,43 @@ def _modules(spark: SparkSession, root: str):
     return read_table(spark, root, "known_modules"), read_table(spark, root, "module_last_seen")
 
 
-def module_usage_by_platform_job(spark: SparkSession, root: str) -> DataFrame:
-    return module_usage_by_platform(*_modules(spark, root), read_table(spark, root, "installs"))
+def module_usage_by_platform_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return module_usage_by_platform(*_modules(spark, root), read_table(spark, root, "installs"), as_of=as_of)
 
 
-def module_usage_by_app_version_job(spark: SparkSession, root: str) -> DataFrame:
+def module_usage_by_app_version_job(spark: SparkSession, root: str,
+                                    as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     return module_usage_by_app_version(*_modules(spark, root), read_table(spark, root, "installs"),
-                                       read_table(spark, root, "build_aliases"))
+                                       read_table(spark, root, "build_aliases"), as_of=as_of)
 
 
-def module_version_adoption_job(spark: SparkSession, root: str) -> DataFrame:
-    return module_version_adoption(*_modules(spark, root))
+def module_version_adoption_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return module_version_adoption(*_modules(spark, root), as_of=as_of)
 
 
-def modules_per_user_histogram_job(spark: SparkSession, root: str) -> DataFrame:
-    return modules_per_user_histogram(*_modules(spark, root))
+def modules_per_user_histogram_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return modules_per_user_histogram(*_modules(spark, root), as_of=as_of)
 
 
 def user_last_activity_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     return user_last_activity_by_day(read_table(spark, root, "module_last_seen"))
 
 
-def module_rank_by_users_job(spark: SparkSession, root: str) -> DataFrame:
-    return module_rank_by_users(*_modules(spark, root))
+def module_rank_by_users_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return module_rank_by_users(*_modules(spark, root), as_of=as_of)
 
 
-def approx_module_usage_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_module_usage(*_modules(spark, root))
+def approx_module_usage_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return approx_module_usage(*_modules(spark, root), as_of=as_of)
 
 
 def approx_surface_totals_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_surface_totals(read_table(spark, root, "surface_last_seen"))
 
 
-def module_co_usage_pairs_job(spark: SparkSession, root: str) -> DataFrame:
-    return co_usage_pairs(*_modules(spark, root))
+def module_co_usage_pairs_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return co_usage_pairs(*_modules(spark, root), as_of=as_of)
 
 
-def module_coadoption_clusters_job(spark: SparkSession, root: str) -> DataFrame:
-    return module_coadoption_clusters(*_modules(spark, root))
+def module_coadoption_clusters_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return module_coadoption_clusters(*_modules(spark, root), as_of=as_of)

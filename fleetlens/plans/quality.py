@@ -165,8 +165,8 @@ def orphan_user_sightings_job(spark: SparkSession, root: str) -> DataFrame:
                                  read_table(spark, root, "module_last_seen"))
 
 
-def future_dated_rows_job(spark: SparkSession, root: str) -> DataFrame:
-    return future_dated_rows({n: read_table(spark, root, n) for n in TIME_COLUMNS})
+def future_dated_rows_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return future_dated_rows({n: read_table(spark, root, n) for n in TIME_COLUMNS}, as_of=as_of)
 
 
 def surface_label_collisions_job(spark: SparkSession, root: str) -> DataFrame:

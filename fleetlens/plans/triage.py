@@ -168,24 +168,25 @@ def superseded_bumps(prs: DataFrame, org: str = DEFAULT_ORG) -> DataFrame:
 # ---------------------------------------------------------------- jobs over exports
 
 
-def recent_bot_prs_job(spark: SparkSession, root: str) -> DataFrame:
-    return recent_bot_prs(read_table(spark, root, "pull_requests"))
+def recent_bot_prs_job(spark: SparkSession, root: str,
+                       org: str = DEFAULT_ORG, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    return recent_bot_prs(read_table(spark, root, "pull_requests"), org=org, limit=limit)
 
 
-def in_scope_prs_job(spark: SparkSession, root: str) -> DataFrame:
-    return in_scope_prs(read_table(spark, root, "pull_requests"))
+def in_scope_prs_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return in_scope_prs(read_table(spark, root, "pull_requests"), org=org)
 
 
-def bump_classification_job(spark: SparkSession, root: str) -> DataFrame:
-    return bump_classification(read_table(spark, root, "pull_requests"))
+def bump_classification_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return bump_classification(read_table(spark, root, "pull_requests"), org=org)
 
 
-def bot_pr_backlog_job(spark: SparkSession, root: str) -> DataFrame:
-    return bot_pr_backlog(read_table(spark, root, "pull_requests"))
+def bot_pr_backlog_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return bot_pr_backlog(read_table(spark, root, "pull_requests"), org=org)
 
 
-def superseded_bumps_job(spark: SparkSession, root: str) -> DataFrame:
-    return superseded_bumps(read_table(spark, root, "pull_requests"))
+def superseded_bumps_job(spark: SparkSession, root: str, org: str = DEFAULT_ORG) -> DataFrame:
+    return superseded_bumps(read_table(spark, root, "pull_requests"), org=org)
 
 
 def write_merge_plan(plan: DataFrame, path: str) -> None:
@@ -196,9 +197,10 @@ def write_merge_plan(plan: DataFrame, path: str) -> None:
     plan.write.mode("errorifexists").parquet(path)
 
 
-def dependency_merge_plan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def dependency_merge_plan_job(spark: SparkSession, root: str,
+                              out: str | None = None, org: str = DEFAULT_ORG, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Triage job: plan from the export, stored at ``out`` (default: a new run folder) and read back."""
-    plan = merge_plan(read_table(spark, root, "pull_requests"))
+    plan = merge_plan(read_table(spark, root, "pull_requests"), org=org, limit=limit)
     out = out or fresh_folder(spark, "merge_plan")
     write_merge_plan(plan, out)
     return spark.read.parquet(out)

@@ -248,25 +248,29 @@ def surface_totals(surface_last_seen: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over exports
 
 
-def users_by_platform_job(spark: SparkSession, root: str) -> DataFrame:
-    return users_by_platform(read_table(spark, root, "installs"))
+def users_by_platform_job(spark: SparkSession, root: str,
+                          as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
+    return users_by_platform(read_table(spark, root, "installs"), as_of=as_of, app=app)
 
 
-def users_by_os_release_job(spark: SparkSession, root: str) -> DataFrame:
-    return users_by_os_release(read_table(spark, root, "installs"))
+def users_by_os_release_job(spark: SparkSession, root: str,
+                            as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
+    return users_by_os_release(read_table(spark, root, "installs"), as_of=as_of, app=app)
 
 
-def users_by_version_job(spark: SparkSession, root: str) -> DataFrame:
+def users_by_version_job(spark: SparkSession, root: str,
+                         as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
     return users_by_version(read_table(spark, root, "installs"),
-                            read_table(spark, root, "build_aliases"))
+                            read_table(spark, root, "build_aliases"), as_of=as_of, app=app)
 
 
-def users_by_app_job(spark: SparkSession, root: str) -> DataFrame:
-    return users_by_app(read_table(spark, root, "installs"))
+def users_by_app_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return users_by_app(read_table(spark, root, "installs"), as_of=as_of)
 
 
-def active_installs_by_period_job(spark: SparkSession, root: str) -> DataFrame:
-    return active_installs_by_period(read_table(spark, root, "installs"))
+def active_installs_by_period_job(spark: SparkSession, root: str,
+                                  as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
+    return active_installs_by_period(read_table(spark, root, "installs"), as_of=as_of, app=app)
 
 
 def build_version_map_job(spark: SparkSession, root: str) -> DataFrame:
@@ -282,23 +286,24 @@ def module_catalog_job(spark: SparkSession, root: str) -> DataFrame:
     return module_catalog(read_table(spark, root, "known_modules"))
 
 
-def module_usage_job(spark: SparkSession, root: str) -> DataFrame:
+def module_usage_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     return module_usage(read_table(spark, root, "known_modules"),
-                        read_table(spark, root, "module_last_seen"))
+                        read_table(spark, root, "module_last_seen"), as_of=as_of)
 
 
-def release_channel_mix_job(spark: SparkSession, root: str) -> DataFrame:
+def release_channel_mix_job(spark: SparkSession, root: str,
+                            as_of: str | dt.date = DEFAULT_AS_OF, app: str = DEFAULT_APP) -> DataFrame:
     return release_channel_mix(read_table(spark, root, "installs"),
-                               read_table(spark, root, "build_aliases"))
+                               read_table(spark, root, "build_aliases"), as_of=as_of, app=app)
 
 
-def module_reach_job(spark: SparkSession, root: str) -> DataFrame:
+def module_reach_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     return module_reach(read_table(spark, root, "known_modules"),
-                        read_table(spark, root, "module_last_seen"))
+                        read_table(spark, root, "module_last_seen"), as_of=as_of)
 
 
-def surface_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    return surface_counts(read_table(spark, root, "surface_last_seen"))
+def surface_counts_job(spark: SparkSession, root: str, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return surface_counts(read_table(spark, root, "surface_last_seen"), as_of=as_of)
 
 
 def surface_totals_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_page_is_top_k(spark, data_dir):
 
 # Jobs that write stores or start streams when called; their plans are covered elsewhere.
 SIDE_EFFECT_JOBS = {"usage_snapshot", "usage_snapshot_dry_run", "usage_snapshot_sql_sink",
-                    "module_last_seen_upsert", "surface_last_seen_upsert", "drift_fixpoint",
+                    "module_last_seen_upsert", "surface_last_seen_upsert", "drift_fixpoint", "usage_backfill",
                     "install_inactivity_model"}
 
 
@@ -64,3 +64,17 @@ def test_command_line_lists_jobs(capsys):
     main(["list"])
     names = capsys.readouterr().out.split()
     assert "users_by_version" in names and "config_change_plan" in names
+
+
+def test_reports_take_a_date_and_an_application(spark, data_dir):
+    import inspect
+
+    from fleetlens.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("users_by_version", "module_usage", "surface_counts", "module_rank_by_users", "install_staleness_histogram"):
+        assert "as_of" in inspect.signature(jobs[name]).parameters, name
+    root = f"{data_dir}/sf0.001"
+    today = usage.active_installs_by_period(read_table(spark, root, "installs"), "2026-02-01", "cuebox-headless").collect()
+    assert jobs["active_installs_by_period"](spark, root, as_of="2026-02-01", app="cuebox-headless").collect() == today
+    assert jobs["active_installs_by_period"](spark, root).collect() != today
+    assert jobs["managed_repos"](spark, root, org="nobody").count() == 0
