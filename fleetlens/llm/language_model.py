@@ -1,16 +1,14 @@
-"""Scores of documents under a small causal self-attention model.
-
-The model predicts the subword ids of a text one by one.  Each position asks
-earlier positions of its window how much their context resembles its own; the
-attention that falls on positions holding an id is the probability of that id.
-What falls on none of them goes to a second distribution, which says how ids
-follow the beginnings of words; its counts come from all training documents.
-These counts grow with the corpus and stay in tables: each distinct word's
-probabilities are worked out once, and sent to the blocks of texts that have it.
-
-The attention's few hundred parameters are trained in numpy: every task starts
-from the same ones and climbs on its own documents, and the results are averaged.
-Windows overlap, so that each id is scored once and has a context.
+"""Scores of documents under a language model that is learned from the others.
+
+A small self-attention model (see ``attention``) predicts the first subword id of
+each word from what it has read of the text.  The rest of the word's probability
+is a mix of two: how often the training documents go on to this very word after
+that id, and how the attention spells it, id by id.  Every distinct word is
+counted, so the counts grow with the corpus.
+
+Texts are cut into words and ids once, in blocks of documents.  Each block asks
+for the counts of its distinct words, and keeps them; training and scoring
+then read the blocks without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,466 +18,139 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm import attention
 from fleetlens.llm.batches import documents, map_batches, spread, steps, texts
 from fleetlens.llm.bpe import PRETOKEN
-from fleetlens.llm.shingles import mixed
-from fleetlens.llm.word_sums import Numbers, buckets, cut_words, in_buckets, merged_counts
+from fleetlens.llm.word_sums import COUNTS, Numbers, buckets, cut_words, in_buckets, merged_counts
 from fleetlens.session import fresh_folder
 
-#: Ids scored in a window, and ids before them that are context only.
-SCORED, CONTEXT = 32, 32
+#: Text bytes in a block of documents, at most (one document at least).
+BLOCK_BYTES = 8 << 20
 #: Words that are encoded at once.
 WORDS_TOGETHER = 50_000
-#: Length of the vectors that stand for ids, and windows that are worked on at once.
-WIDTH, TOGETHER = 16, 256
-#: Text bytes in a block of documents, about; each block gets the probabilities of its distinct words.
-BLOCK_BYTES = 16 << 20
 FOLDS, HELD_OUT = 7, 2
+#: The training documents are learned from in this many parts, each by the round that has its number.  Models
+#: are averaged after each round, so early rounds are short: they only have to give the later ones a common start.
+ROUNDS = [range(0, 1), range(1, 4), range(4, 16)]
+PARTS = 16
+#: Rows of the model's table that are averaged together.
+CHUNK = 1024
 
 
 def is_held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % FOLDS == HELD_OUT
 
 
-def pair_key(context: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    return mixed(context.view(np.uint64) + mixed(ids.astype(np.uint64) + np.uint64(1))).view(np.int64)
-
-
-def prefixes(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A hash of the ids that stand before each id in its word."""
-    context = np.empty(len(flat), np.uint64)
-    now, left, k = np.ones(len(starts), np.uint64), np.arange(len(starts)), 0
-    while len(left):
-        place = starts[left] + k
-        context[place] = now
-        now = mixed(now * np.uint64(3) + flat[place].astype(np.uint64) + np.uint64(1))
-        k += 1
-        more = lengths[left] > k
-        left, now = left[more], now[more]
-    return context.view(np.int64)
-
-
-def before(flat: np.ndarray, starts: np.ndarray, start: int) -> np.ndarray:
-    """The id before each id in its word, or ``start``."""
-    found = np.r_[start, flat[:-1]].astype(np.int64)
-    found[starts] = start
-    return found
-
-
-class Attention(NamedTuple):
-    """The trained parameters."""
-
-    match: np.ndarray
-    distance: np.ndarray
-    none: np.ndarray
-
-    @classmethod
-    def first(cls) -> Attention:
-        return cls(np.eye(WIDTH) * 0.5, -0.02 * np.arange(SCORED + CONTEXT), np.r_[3.0, np.zeros(WIDTH)])
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self])
-
-    @classmethod
-    def of(cls, flat: np.ndarray) -> Attention:
-        a, b = WIDTH * WIDTH, WIDTH * WIDTH + SCORED + CONTEXT
-        return cls(flat[:a].reshape(WIDTH, WIDTH), flat[a:b], flat[b:])
-
-
-class Stream(NamedTuple):
-    """The ids of several texts in a row, each ending in an id of its own kind that nothing else has."""
-
-    ids: np.ndarray
-    chance: np.ndarray
-    owner: np.ndarray
-
-
-class WordIds(NamedTuple):
-    """The ids of distinct words, one word after another, and what the followers alone say of them.
-
-    The last entry is the end of a text.
-    """
-
-    numbers: dict[bytes, int]
-    times: np.ndarray
-    flat: np.ndarray
-    chance: np.ndarray
-    starts: np.ndarray
-    shown: np.ndarray
-    ended: np.ndarray
-
-
-class Corpus(NamedTuple):
-    """Size of the vocabulary, and of the training documents: how many, their words, and their distinct words."""
-
-    size: int
-    n_docs: int
-    n_words: int
-    distinct: int
-
-    @property
-    def stop(self) -> float:
-        """Probability that a text ends where a word could start."""
-        return (self.n_docs + 1) / (self.n_words + self.n_docs + 2)
-
-
 class Vocabulary(NamedTuple):
-    """A byte-level BPE vocabulary, and how many bytes each of its ids stands for."""
+    """A byte-level BPE vocabulary, and the bytes that each of its ids stands for."""
 
     encoding: tiktoken.Encoding
+    tokens: list[bytes]
     n_bytes: np.ndarray
 
-    @property
-    def size(self) -> int:
-        return len(self.n_bytes)
-
 
 @lru_cache(1)
 def vocabulary_of(spec: str) -> Vocabulary:
     """Read a rank file's text; a Python worker keeps the result from task to task."""
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, spec.splitlines())}
-    n_bytes = np.zeros(1 + max(ranks.values()), np.int64)
-    n_bytes[list(ranks.values())] = [len(token) for token in ranks]
-    return Vocabulary(tiktoken.Encoding("ranks", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={}), n_bytes)
+    tokens = [b""] * (1 + max(ranks.values()))
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return Vocabulary(tiktoken.Encoding("ranks", pat_str=PRETOKEN, mergeable_ranks=ranks, special_tokens={}), tokens,
+                      np.array(list(map(len, tokens))))
 
 
 #: White space on both sides of the space between two words, where a pre-token may reach across it.
 JOINED = re.compile(r"\s \s")
 
 
-def ids_of(words: list[bytes], vocabulary: Vocabulary, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of the words one after another, each word with ``end`` behind it; where each starts, and its length."""
-    flat, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+def ids_of(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the words, one word after another and each with a space before it, and how many each has."""
+    flat, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
     for k in range(0, len(words), WORDS_TOGETHER):
         some = words[k:k + WORDS_TOGETHER]
         text = " " + b" ".join(some).decode()
         if JOINED.search(text):
             found = [vocabulary.encoding.encode_ordinary(" " + w.decode()) for w in some]
-            ids, length = np.array([i for x in found for i in x], np.int64), np.array([len(x) for x in found], np.int64)
+            flat.append(np.array([i for x in found for i in x], np.int32))
+            lengths.append(np.array([len(x) for x in found], np.int32))
         else:  # a word's ids end where its bytes do
-            ids = np.array(vocabulary.encoding.encode_ordinary(text), np.int64)
+            ids = np.array(vocabulary.encoding.encode_ordinary(text), np.int32)
             word_ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)
-            length = np.diff(np.searchsorted(np.cumsum(vocabulary.n_bytes[ids]), word_ends) + 1, prepend=0)
-        flat.append(np.insert(ids, np.cumsum(length), end))
-        lengths.append(length + 1)
-    length = np.concatenate(lengths)
-    return np.concatenate(flat), np.cumsum(length) - length, length
-
-
-def word_ids(rows: list[dict], corpus: Corpus) -> WordIds:
-    """Put together what a block was sent about its words."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(r[name] for r in rows), kind)
-
-    words = [w for r in rows for w in r["words"].split(b" ")]
-    flat, lengths = np.r_[joined("ids", np.int32), corpus.size + 1], np.r_[joined("lengths", np.int32), 1]
-    starts = np.cumsum(lengths) - lengths
-    chance = np.r_[joined("chances", np.float32).astype(np.float64), 1.0]
-    ended = chance[starts + lengths - 1]
-    chance[starts] *= 1 - corpus.stop
-    chance[-1] = corpus.stop
-    return WordIds(dict(zip(words, range(len(words)))), np.r_[joined("times", np.int64), corpus.n_docs], flat, chance,
-                   starts, np.r_[lengths[:-1] - 1, 1], ended)
-
-
-def occurrences(whole: list[str], words: WordIds) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of the texts' words, with an end after each text, and the text that each belongs to."""
-    sizes = np.zeros(len(whole), np.int64)
-
-    def entries() -> Iterator[int]:
-        for k, text in enumerate(whole):
-            found = cut_words(text, lower=True)
-            sizes[k] = len(found)
-            yield from map(words.numbers.__getitem__, found)
-            yield len(words.starts) - 1
-
-    word = np.fromiter(entries(), np.int64)
-    return word, np.repeat(np.arange(len(whole)), sizes + 1)
-
-
-def stream(word: np.ndarray, owner: np.ndarray, words: WordIds) -> Stream:
-    """The texts' ids, with the probability that the followers alone give to each."""
-    shown = words.shown[word]
-    place = spread(words.starts[word], shown)
-    found = words.chance[place]
-    first = np.cumsum(shown) - shown
-    inner = np.r_[False, owner[1:] == owner[:-1]]  # a word or end after a word, which ended
-    found[first[inner]] *= words.ended[word[:-1][inner[1:]]]
-    return Stream(words.flat[place], found, np.repeat(owner, shown))
-
-
-@lru_cache(1)
-def _vectors(size: int) -> np.ndarray:
-    """Random vectors that stand for the ids, the same in every process."""
-    return np.random.default_rng(11).standard_normal((size + 2, WIDTH), np.float32) / np.float32(WIDTH ** 0.5)
-
-
-BACK = np.arange(SCORED)[:, None] + CONTEXT - np.arange(SCORED + CONTEXT)
-EARLIER = BACK > 0
-
-
-def windows(text: Stream, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of overlapping windows: contexts asking and asked, equal ids, who may be asked, and chances."""
-    n = len(text.ids)
-    after = -n % SCORED
-    ids = np.r_[np.full(CONTEXT, -1), text.ids, np.full(after, -2)].astype(np.int32)
-    owner = np.r_[np.full(CONTEXT, -1), text.owner, np.full(after, -2)].astype(np.int32)
-    vector = _vectors(size)
-    before = np.r_[size, np.where(owner[1:] == owner[:-1], ids[:-1], size)]
-    last = vector[before]
-    context = last.copy()
-    context[1:] += np.float32(0.5) * last[:-1]  # the id before last
-    chance = np.r_[text.chance, np.ones(after)]
-    step = SCORED + CONTEXT
-    all_context = sliding_window_view(context, step, axis=0)[::SCORED]
-    all_ids, all_owner = sliding_window_view(ids, step)[::SCORED], sliding_window_view(owner, step)[::SCORED]
-    for k in range(0, len(all_ids), TOGETHER):
-        asked = all_context[k:k + TOGETHER]
-        i, o = all_ids[k:k + TOGETHER], all_owner[k:k + TOGETHER]
-        # copies, as products of overlapping views are slow
-        yield (np.ascontiguousarray(np.swapaxes(asked[:, :, CONTEXT:], 1, 2)), np.ascontiguousarray(asked),
-               i[:, CONTEXT:, None] == i[:, None, :],
-               (o[:, CONTEXT:, None] == o[:, None, :]) & EARLIER,
-               chance[k * SCORED:(k + len(i)) * SCORED].reshape(len(i), SCORED))
-
-
-def attend(window: tuple[np.ndarray, ...], by: Attention) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Attention on each earlier position, attention on none, and the probability of each id."""
-    asking, asked, equal, allowed, chance = window
-    score = (asking @ by.match.astype(np.float32)) @ asked
-    score += by.distance.astype(np.float32)[np.maximum(BACK, 0)]
-    np.minimum(score, 30, out=score)
-    weight = np.exp(score, out=score)
-    weight *= allowed
-    none = np.exp(np.clip(by.none[0] + asking @ by.none[1:].astype(np.float32), -30, 30))
-    total = none + weight.sum(-1)
-    weight /= total[..., None]
-    none /= total
-    return weight, none, none * chance + np.einsum("bqk,bqk->bq", weight, equal)
-
-
-def gradient(window: tuple[np.ndarray, ...], by: Attention) -> np.ndarray:
-    """How the mean log probability of the ids changes with each parameter."""
-    asking, asked, equal, _, chance = window
-    weight, none, p = attend(window, by)
-    on = weight * (equal - p[..., None]) / p[..., None]
-    off = none * (chance - p) / p
-    match = np.tensordot(asking, on @ np.swapaxes(asked, 1, 2), ((0, 1), (0, 1)))
-    distance = np.bincount(np.maximum(BACK, 0).ravel(), on.sum(0).ravel(), SCORED + CONTEXT)
-    return np.concatenate([match.ravel(), distance, [off.sum()], np.tensordot(off, asking, ((0, 1), (0, 1)))]) / p.size
-
-
-def train(text: Stream, size: int, flat: np.ndarray, state: dict) -> np.ndarray:
-    """Climb the mean log probability by one step (Adam) for each batch of windows."""
-    for window in windows(text, size):
-        slope = gradient(window, Attention.of(flat))
-        state["n"] = n = state.get("n", 0) + 1
-        state["mean"] = 0.9 * state.get("mean", 0) + 0.1 * slope
-        state["square"] = 0.99 * state.get("square", 0) + 0.01 * slope ** 2
-        flat = flat + 0.02 * (state["mean"] / (1 - 0.9 ** n)) / (np.sqrt(state["square"] / (1 - 0.99 ** n)) + 1e-8)
-    return flat
-
-
-def log10_scores(text: Stream, n: int, size: int, by: Attention) -> np.ndarray:
-    """The log10 probability of each of the ``n`` whole texts."""
-    p = np.concatenate([attend(w, by)[2].ravel() for w in windows(text, size)])[:len(text.ids)]
-    return np.bincount(text.owner, np.log10(p), n)
-
-
-def _store(table: DataFrame, folder: str) -> DataFrame:
-    table.write.parquet(folder)
-    return table.sparkSession.read.parquet(folder)
+            flat.append(ids)
+            lengths.append(np.diff(np.searchsorted(np.cumsum(vocabulary.n_bytes[ids]), word_ends) + 1,
+                                   prepend=0).astype(np.int32))
+    return np.concatenate(flat), np.concatenate(lengths)
 
 
-def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put documents that follow each other into blocks."""
-    block, held = TaskContext.get().partitionId() << 32, 0
-    for batch in steps(batches):
-        if held > BLOCK_BYTES:
-            block, held = block + 1, 0
-        held += batch.column("text").nbytes
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(batch.num_rows, block)), *batch.columns],
-                                         ["block", *batch.schema.names])
+#: A block's documents: the word at each place (the last number is the end of a text), and the ids of each distinct word.
+BLOCK = "doc_id array<long>, held_out array<boolean>, sizes binary, places binary, lengths binary, ids binary"
+ARROW = pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+                   *[(name, pa.binary()) for name in ("sizes", "places", "lengths", "ids")],
+                   ("bucket", pa.int32()), ("words", pa.binary()), ("times", pa.binary())])
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each block with its rows, which come one after another."""
-    def cut() -> Iterator[tuple[int, pa.RecordBatch]]:
-        for batch in batches:
-            block = batch.column("block").to_numpy()
-            edges = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)] if len(block) else []
-            for a, b in zip(edges, edges[1:]):
-                yield int(block[a]), batch.slice(a, b - a)
-
-    for block, rows in groupby(cut(), itemgetter(0)):
-        yield block, map(itemgetter(1), rows)
-
-
-def _asked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each block, and how often its training documents have them."""
-    for block, rows in _runs(batches):
-        numbers, found = Numbers(), []
-        for batch in rows:
-            held_out = batch.column("held_out")
-            found.append(np.fromiter((numbers[w] for t in texts(batch.filter(pc.invert(held_out)))
-                                      for w in cut_words(t, lower=True)), np.int64))
-            for text in texts(batch.filter(held_out)):
-                for word in cut_words(text, lower=True):
-                    numbers[word]
+def _cut(batches: Iterable[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Each block's documents in one row, and its distinct words, with their counts in training documents, in buckets."""
+    vocabulary = vocabulary_of(spec)
+    for number, batch in enumerate(steps(batches, limit=BLOCK_BYTES)):
+        block, numbers = (TaskContext.get().partitionId() << 32) + number, Numbers()
+        found = [np.fromiter(map(numbers.__getitem__, cut_words(t, lower=True)), np.int32) for t in texts(batch)]
         words = list(numbers)
-        for some in in_buckets(words, np.bincount(np.concatenate(found), minlength=len(words)), buckets(words)):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(some.num_rows, block)), *some.columns],
-                                             ["block", *some.schema.names])
-
-
-class Spelled(NamedTuple):
-    """The ids of a bucket's words, and its distinct pairs of a word's beginning and the id after it."""
-
-    flat: np.ndarray
-    lengths: np.ndarray
-    prefix: np.ndarray
-    before: np.ndarray
-    id: np.ndarray
-    pair: np.ndarray
-
-    @classmethod
-    def of(cls, words: bytes, spec: str, size: int) -> Spelled:
-        flat, starts, lengths = ids_of(words.split(b" "), vocabulary_of(spec), size + 1)
-        prefix = prefixes(flat, starts, lengths)
-        _, first, pair = np.unique(pair_key(prefix, flat), return_index=True, return_inverse=True)
-        return cls(flat, lengths, prefix[first], before(flat, starts, size)[first], flat[first], pair)
-
-
-def _pairs(batches: Iterable[pa.RecordBatch], spec: str, size: int) -> Iterator[pa.RecordBatch]:
-    """How often each id follows each beginning of a word, for each bucket of words."""
+        bucket = buckets(words)
+        order = np.argsort(bucket, kind="stable")
+        words = [words[k] for k in order]
+        rank = np.empty(len(words) + 1, np.int32)
+        rank[order], rank[-1] = np.arange(len(words)), len(words)
+        places = rank[np.concatenate([np.r_[x, len(words)].astype(np.int32) for x in found])]
+        sizes = np.array([len(x) + 1 for x in found])
+        held_out = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        times = np.bincount(places[~np.repeat(held_out, sizes)], minlength=len(words) + 1)[:-1]
+        ids, lengths = ids_of(words, vocabulary)
+        yield pa.RecordBatch.from_pylist(
+            [{"block": block, "doc_id": batch.column("doc_id").to_pylist(), "held_out": held_out.tolist(),
+              "sizes": sizes.tobytes(), "places": places.tobytes(),
+              "lengths": np.r_[lengths, 1].astype(np.int32).tobytes(),
+              "ids": np.r_[ids, len(vocabulary.tokens)].astype(np.int32).tobytes()}], ARROW)
+        for part in in_buckets(words, times, bucket[order]):
+            yield pa.RecordBatch.from_pylist([{"block": block} | r for r in part.to_pylist()], ARROW)
+
+
+def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell each block how often its words occur in all; a bucket's own row comes before those of the blocks."""
     for batch in batches:
         for r in batch.to_pylist():
-            found = Spelled.of(r["words"], spec, size)
-            n = np.bincount(found.pair, np.repeat(np.frombuffer(r["times"], np.int64), found.lengths)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), r["bucket"], np.int32)), pa.array(np.arange(len(n), dtype=np.int32)),
-                 pa.array(found.prefix), pa.array(found.before), pa.array(found.id), pa.array(n)],
-                ["bucket", "pair", "prefix", "before", "id", "n"])
-
-
-def _smoothed(rows: DataFrame, pairs: DataFrame, context: str, other: str, name: str) -> DataFrame:
-    """Add the probability of an id after its context; ``other`` stands for ids that are new there."""
-    seen = F.count_if(F.col("n") > 0)  # a context with many different followers has more new ones to come
-    contexts = pairs.groupBy(context).agg((F.sum("n") + seen).alias("whole"), seen.alias("different"))
-    return (rows.join(contexts, context)
-            .withColumn(name, F.when(F.col("whole") > 0, (F.col("n") + F.col("different") * F.col(other)) / F.col("whole"))
-                        .otherwise(F.col(other))).drop("whole", "different"))
-
+            words = r["words"].split(b" ")
+            if r["block"] is None:
+                known = dict(zip(words, np.frombuffer(r["times"], np.int64).tolist()))
+                continue
+            times = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            yield pa.RecordBatch.from_arrays([pa.array([r["block"]]), pa.array([r["bucket"]], pa.int32()),
+                                              pa.array([times.tobytes()])], ["block", "bucket", "times"])
 
-def _spelled_out(batches: Iterable[pa.RecordBatch], spec: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Each bucket's words with their ids and the ids' probabilities."""
-    names = ["bucket", "words", "times", "lengths", "ids", "chances"]
-    for batch in batches:
-        for k in range(batch.num_rows):
-            r = batch.slice(k, 1)
-            chances = r.column("chances").flatten()
-            pair, value = (chances.field(name).to_numpy() for name in ("pair", "chance"))
-            words = r.column("words")[0].as_py()
-            found, chance = Spelled.of(words, spec, size), np.empty(len(pair), np.float32)
-            chance[pair] = value
-            yield pa.RecordBatch.from_arrays(
-                [r.column("bucket"), r.column("words"), r.column("times"),
-                 *[pa.array([x.tobytes()], pa.binary()) for x in (
-                     found.lengths.astype(np.int32), found.flat.astype(np.int32), chance[found.pair])]], names)
 
+class Corpus(NamedTuple):
+    """The training documents, their words, and their distinct words."""
 
-LEXICON = "words binary, times binary, lengths binary, ids binary, chances binary"
+    n_docs: int
+    n_words: int
+    distinct: int
 
+    @property
+    def n_tokens(self) -> int:
+        return self.n_words + self.n_docs
 
-def learn_words(counts: DataFrame, spec: str, size: int, folder: str) -> DataFrame:
-    """Each distinct word's ids, and the probability of each after the ids before it in the word.
 
-    ``counts`` has all words that are asked for, with 0 for those that no
-    training document has.  Every pair of ids counts, however rare.
-    """
-    shared = counts.sparkSession.sparkContext.broadcast(spec)
-    asked = _store(map_batches(counts, lambda batches: _pairs(batches, shared.value, size),
-                               "bucket int, pair int, prefix long, before long, id long, n long"), f"{folder}/asked-pairs")
-    pairs = _store(asked.groupBy("prefix", "before", "id").agg(F.sum("n").alias("n")), f"{folder}/pairs")
-    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    ids = pairs.groupBy("id").agg(((F.sum("n") + 1) / (total + size + 2)).alias("frequency"))
-    after_id = pairs.groupBy("before", "id").agg(F.sum("n").alias("n"))
-    short = _smoothed(after_id.join(ids, "id"), after_id, "before", "frequency", "short").select("before", "id", "short")
-    whole = _smoothed(pairs.join(short, ["before", "id"]), pairs, "prefix", "short", "chance")
-    chances = (asked.select("bucket", "pair", "prefix", "id").join(whole.select("prefix", "id", "chance"), ["prefix", "id"])
-               .groupBy("bucket").agg(F.collect_list(F.struct("pair", "chance")).alias("chances")))
-    return _store(map_batches(counts.join(chances, "bucket"), lambda batches: _spelled_out(batches, shared.value, size),
-                              f"bucket int, {LEXICON}"), f"{folder}/words")
-
-
-def _sent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Answer each block's row with what its bucket, whose row comes first, says of the words."""
-    for batch in batches:
-        out = []
-        for r in batch.to_pylist():
-            if r["block"] is None:
-                numbers = {w: k for k, w in enumerate(r["words"].split(b" "))}
-                times, lengths, ids, chances = (np.frombuffer(r[name], kind) for name, kind in (
-                    ("times", np.int64), ("lengths", np.int32), ("ids", np.int32), ("chances", np.float32)))
-                starts = np.cumsum(lengths) - lengths
-                continue
-            word = np.array([numbers[w] for w in r["words"].split(b" ")])
-            place = spread(starts[word], lengths[word])
-            out.append((r["block"], r["words"], *[x.tobytes() for x in (
-                times[word], lengths[word], ids[place], chances[place])]))
-        if out:
-            block, *found = zip(*out)
-            yield pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), *[pa.array(x, pa.binary()) for x in found]],
-                                             ["block", "words", "times", "lengths", "ids", "chances"])
-
-
-def _with_words(batches: Iterable[pa.RecordBatch], corpus: Corpus) -> Iterator[tuple[WordIds, pa.RecordBatch]]:
-    """A few megabytes of documents at a time, with the words of their block, whose rows come first."""
-    for _, rows in _runs(batches):
-        heard, words = [], None
-        for batch in rows:
-            is_text = batch.column("words").is_null()
-            heard += batch.filter(pc.invert(is_text)).to_pylist()
-            for some in steps([batch.filter(is_text)]):
-                words = words or word_ids(heard, corpus)
-                yield words, some
-
-
-def _arranged(docs: DataFrame, sent: DataFrame) -> DataFrame:
-    """Each block's words, and then its documents."""
-    return (sent.unionByName(docs, allowMissingColumns=True).repartition("block")
-            .sortWithinPartitions("block", F.col("words").isNull()))
-
-
-def learn_attention(docs: DataFrame, sent: DataFrame, corpus: Corpus) -> Attention:
-    """Train on each task's share of the documents, and average by the ids that each task saw."""
-    def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, state, seen = Attention.first().flat(), {}, 0
-        for words, batch in _with_words(batches, corpus):
-            text = stream(*occurrences(texts(batch), words), words)
-            flat, seen = train(text, corpus.size, flat, state), seen + len(text.ids)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * seen),
-                                          pa.array(np.full(len(flat), float(seen)))], ["k", "value", "seen"])
-
-    mean = (map_batches(_arranged(docs, sent), climb, "k long, value double, seen double").groupBy("k")
-            .agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")).where("seen > 0").orderBy("k").collect())
-    return Attention.of(np.array([r.value / r.seen for r in mean])) if mean else Attention.first()
-
-
-def measure(counts: DataFrame, n_docs: int, size: int) -> Corpus:
+def measure(counts: DataFrame, n_docs: int) -> Corpus:
     """Count the training documents' words."""
     def sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -487,10 +158,140 @@ def measure(counts: DataFrame, n_docs: int, size: int) -> Corpus:
             yield pa.RecordBatch.from_arrays([pa.array([int(t.sum()) for t in times], pa.int64()),
                                               pa.array([int((t > 0).sum()) for t in times], pa.int64())], ["n", "distinct"])
 
-    return Corpus(size, n_docs, *map_batches(counts.select("times"), sums, "n long, distinct long").agg(
+    return Corpus(n_docs, *map_batches(counts.select("times"), sums, "n long, distinct long").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first())
 
 
+class Starts(NamedTuple):
+    """How often the training documents have each id, and how likely a word that starts with it is new.
+
+    New words are expected about as often as words that were seen only once, but
+    never more often than not: known words keep a share where all were seen once.
+    """
+
+    counts: np.ndarray
+    new: np.ndarray
+
+
+class Texts:
+    """Some of a block's documents, as words and as ids."""
+
+    def __init__(self, row: dict, corpus: Corpus, chosen: np.ndarray | None = None) -> None:
+        sizes, places, lengths, ids = (np.frombuffer(row[name], kind) for name, kind in (
+            ("sizes", np.int64), ("places", np.int32), ("lengths", np.int32), ("ids", np.int32)))
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        if chosen is not None:
+            places, owner = places[chosen[owner]], owner[chosen[owner]]
+        self.owner, self.ends = owner, places == len(lengths) - 1
+        self.times = np.r_[np.frombuffer(b"".join(row["times"] or []), np.int64), corpus.n_docs][places]
+        length = lengths[places]
+        self.first = np.cumsum(length, dtype=np.int64) - length
+        self.ids = ids[spread((np.cumsum(lengths, dtype=np.int64) - lengths)[places], length)]
+        self.id_owner = np.repeat(owner, length)
+
+    def scores(self, chance: np.ndarray, begin: np.ndarray, starts: Starts) -> np.ndarray:
+        """The log probability of each word (or end), from what the attention says of the ids.
+
+        ``begin`` is the log probability that a new word begins at an id's place.
+        """
+        first = self.ids[self.first]
+        starting = chance[self.first].astype(np.float64)
+        begins = begin[self.first].astype(np.float64)
+        spelled = np.add.reduceat(chance, self.first, dtype=np.float64) - starting + np.where(
+            self.ends, 0, np.r_[begins[1:], 0])  # a word ends where the next begins
+        new = starts.new[first]
+        with np.errstate(divide="ignore"):
+            counted = np.log((1 - new) * self.times / np.maximum(starts.counts[first], 1))
+        return starting - begins + np.logaddexp(counted, np.log(new) + spelled)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
+def count_ids(blocks: DataFrame, corpus: Corpus, n_ids: int) -> Starts:
+    """Count the training documents' ids, and those that start a word which occurs nowhere else."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, n_ids), np.int64)
+        for row in _rows(batches):
+            some = Texts(row, corpus, ~np.array(row["held_out"]))
+            total += [np.bincount(some.ids, minlength=n_ids),
+                      np.bincount(some.ids[some.first[some.times == 1]], minlength=n_ids)]
+        found = np.flatnonzero(total[0])
+        yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, total[:, found])], ["id", "n", "single"])
+
+    counts = np.zeros((2, n_ids), np.int64)
+    for r in map_batches(blocks, count, "id long, n long, single long").groupBy("id").agg(
+            F.sum("n").alias("n"), F.sum("single").alias("single")).collect():
+        counts[:, r.id] = r.n, r.single  # one row for each id of the vocabulary at most
+    return Starts(counts[0], (counts[1] + 1) / (counts.sum(0) + 2))
+
+
+def _averaged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average each chunk of rows, weighted by how much the tasks saw of each; a chunk's rows come together."""
+    chunk = total = weight = None
+
+    def out() -> pa.RecordBatch:
+        mean = (total / np.maximum(weight, 1e-9)[:, None]).astype(np.float32)
+        return pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([mean.tobytes()])], ["chunk", "rows"])
+
+    for r in _rows(batches):
+        seen = np.frombuffer(r["seen"], np.float32)
+        rows = np.frombuffer(r["rows"], np.float32).reshape(len(seen), -1) * seen[:, None].astype(np.float64)
+        if r["chunk"] == chunk:
+            total, weight = total + rows, weight + seen
+        else:
+            if chunk is not None:
+                yield out()
+            chunk, total, weight = r["chunk"], rows, seen.astype(np.float64)
+    if chunk is not None:
+        yield out()
+
+
+def learn_attention(blocks: DataFrame, corpus: Corpus, by: attention.Classes) -> np.ndarray:
+    """Train on every training document once.
+
+    In each round every task starts from the same model and learns from its own
+    documents; the results are averaged.
+    """
+    table = attention.Model.first(by).table
+    for parts in ROUNDS:
+        start = blocks.sparkSession.sparkContext.broadcast((table, by))  # its size follows from the vocabulary
+
+        def climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table, by = start.value
+            model, squares = attention.Model(table.copy()), np.zeros(len(table), np.float32)
+            seen = np.full(len(table), 1e-3, np.float32)
+            for row in _rows(batches):
+                part = np.arange(len(row["held_out"])) % PARTS
+                some = Texts(row, corpus, ~np.array(row["held_out"]) & (part >= parts[0]) & (part <= parts[-1]))
+                if not len(some.ids):
+                    continue
+                attention.run(some.ids, some.id_owner, by, model, squares)
+                seen[:model.n_ids] += np.bincount(some.ids, minlength=model.n_ids)
+                seen[model.n_ids:] += len(some.ids)
+            if seen[-1] > 1:
+                for k in range(0, len(table), CHUNK):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([k // CHUNK], pa.int32()), pa.array([model.table[k:k + CHUNK].tobytes()]),
+                         pa.array([seen[k:k + CHUNK].tobytes()])], ["chunk", "rows", "seen"])
+
+        learned = map_batches(blocks, climb, "chunk int, rows binary, seen binary")
+        mean = map_batches(learned.repartition("chunk").sortWithinPartitions("chunk"), _averaged, "chunk int, rows binary")
+        found = sorted(mean.collect())
+        if found:
+            table = np.frombuffer(b"".join(r.rows for r in found), np.float32).reshape(table.shape)
+        start.unpersist()
+    return table
+
+
+def _store(table: DataFrame, folder: str) -> DataFrame:
+    table.write.option("compression", "zstd").parquet(folder)
+    return table.sparkSession.read.parquet(folder)
+
+
 def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Score every whole text, after learning from those that aren't held out.
 
@@ -505,37 +306,45 @@ def score_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     with open(vocabulary, encoding="utf-8") as file:
         spec = file.read()
-    size = vocabulary_of(spec).size
+    tokens = vocabulary_of(spec).tokens
     folder = fresh_folder(docs.sparkSession, "language-model")
-    docs = _store(map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                          is_held_out(F.col("doc_id")).alias("held_out"), "text"), _numbered,
-                              "block long, doc_id long, held_out boolean, text string"), f"{folder}/blocks")
-    asked = _store(map_batches(docs, _asked, "block long, bucket int, words binary, times binary"), f"{folder}/asked")
+    shared = docs.sparkSession.sparkContext.broadcast(spec)
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), is_held_out(F.col("doc_id")).alias("held_out"), "text")
+    cut = _store(map_batches(docs, lambda batches: _cut(batches, shared.value), f"block long, {BLOCK}, {COUNTS}"),
+                 f"{folder}/cut")
+    asked = cut.where("bucket IS NOT NULL").select("block", "bucket", "words", "times")
     counts = _store(merged_counts(asked), f"{folder}/counts")
-    training = docs.where("NOT held_out")
-    corpus = measure(counts, training.count(), size)
-    rows = learn_words(counts, spec, size, folder).unionByName(
-        asked.select("block", "bucket", "words"), allowMissingColumns=True)
-    sent = _store(map_batches(rows.repartition("bucket").sortWithinPartitions("bucket", F.col("block").asc_nulls_first()),
-                              _sent, f"block long, {LEXICON}"), f"{folder}/sent")
-    by = learn_attention(training, sent, corpus).flat()
-    total, distinct = corpus.n_words + corpus.n_docs, corpus.distinct + bool(corpus.n_docs)  # with the ends
+    told = map_batches(
+        counts.unionByName(asked.drop("times"), allowMissingColumns=True).repartition("bucket")
+        .sortWithinPartitions("bucket", F.col("block").asc_nulls_first()), _answers, "block long, bucket int, times binary")
+    times = told.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "times"))).times.alias("times"))
+    blocks = _store(cut.where("bucket IS NULL").drop("bucket", "words", "times").join(times, "block", "left"),
+                    f"{folder}/blocks")
+
+    n_docs = blocks.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda x: ~x))), F.lit(0))).first()[0]
+    corpus = measure(counts, n_docs)
+    starts = count_ids(blocks, corpus, len(tokens) + 1)
+    by = attention.classes(tokens, starts.counts)
+    model = docs.sparkSession.sparkContext.broadcast((learn_attention(blocks, corpus, by), by, starts))
+    distinct = corpus.distinct + bool(n_docs)  # with the end
 
     def scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, batch in _with_words(batches, corpus):
-            whole = texts(batch)
-            word, owner = occurrences(whole, words)
-            times = words.times[word]
+        table, by, starts = model.value
+        trained = attention.Model(table)
+        for row in _rows(batches):
+            whole = Texts(row, corpus)
+            score = whole.scores(*attention.run(whole.ids, whole.id_owner, by, trained), starts) / np.log(10)
+            base = np.log10((whole.times + 1) / (corpus.n_tokens + distinct + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.bincount(owner)),
-                 pa.array(np.bincount(owner, times > 0).astype(np.int64)),
-                 pa.array(np.bincount(owner, np.log10((times + 1) / (total + distinct + 1)))),
-                 pa.array(log10_scores(stream(word, owner, words), len(whole), size, Attention.of(by)))],
+                [pa.array(row["doc_id"], pa.int64()), pa.array(row["held_out"], pa.bool_()),
+                 pa.array(np.bincount(whole.owner)), pa.array(np.bincount(whole.owner, whole.times > 0).astype(np.int64)),
+                 pa.array(np.bincount(whole.owner, base)), pa.array(np.bincount(whole.owner, score))],
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    return map_batches(_arranged(docs, sent), scores, "doc_id long, held_out boolean, n_tokens long, n_known long, "
+    return map_batches(blocks, scores, "doc_id long, held_out boolean, n_tokens long, n_known long, "
                        "base_score double, score double").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(corpus.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
 
 
 def language_scores_job(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

@@ -11,12 +11,13 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from fleetlens.llm import (bpe, cascade, language_model, leaks, near_copies, personal, secrets, shards, token_counts,
-                           urls)
+from fleetlens.llm import (attention, bpe, cascade, language_model, leaks, near_copies, personal, secrets, shards,
+                           token_counts, urls)
 from fleetlens.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, n_tokens string, node string, kept string"
@@ -115,11 +116,27 @@ def test_scores_count_words_and_learn(spark):
         assert -3 * r.n_tokens < r.score < 0  # at worst one in a thousand for each word of a dozen
 
 
-def test_attention_learns_from_every_training_document(spark, monkeypatch):
-    learned, learn = [], language_model.learn_attention
-    monkeypatch.setattr(language_model, "learn_attention", lambda *args: learned.append(learn(*args)) or learned[-1])
-    language_model.score_documents(table(spark, [prose(60), prose(60)]), vocabulary("byte_bpe_50k.tiktoken"))
-    assert (learned[0].flat() != language_model.Attention.first().flat()).any()
+def test_held_out_scores_beat_word_frequencies_where_context_tells(spark):
+    """Texts of two made-up languages, whose words are only told apart by what stands before them."""
+    words = [["red", "house", "water", "green", "light", "stone", "small", "night"],
+             ["rouge", "maison", "eau", "vert", "jour", "pierre", "petit", "nuit"]]
+    docs = [" ".join(RANDOM.choice(words[k % 2]) for _ in range(80)) for k in range(900)]
+    rows = language_model.score_documents(table(spark, docs), vocabulary("byte_bpe_50k.tiktoken")).where("held_out").collect()
+    assert len(rows) > 50 and all(r.score > r.base_score + 10 for r in rows)
+
+
+def test_attention_climbs_along_its_slope():
+    by = attention.classes([b" a", b"b", b" C", b"1"], np.array([5, 3, 2, 1, 1]))
+    ids, owner = np.array([0, 1, 0, 1, 2, 4] * 40), np.repeat(np.arange(40), 6)
+    model = attention.Model.first(by)
+    before = attention.run(ids, owner, by, model)[0].mean()
+    squares = np.zeros(len(model.table), np.float32)
+    for _ in range(30):
+        attention.run(ids, owner, by, model, squares)
+    chance, begin = attention.run(ids, owner, by, model)
+    assert chance.mean() > before + 0.5 and (begin <= 1e-5).all()
+    alone = attention.run(ids[:6], owner[:6], by, model)[0]
+    assert np.allclose(chance[-6:], alone, atol=1e-4)  # other texts in the window have no say
 
 
 def test_scores_use_what_was_seen_once_in_a_large_corpus(spark):
