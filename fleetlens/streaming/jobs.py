@@ -3,10 +3,10 @@
 Sources are file streams over exported Parquet folders (in production, the
 folder an exporter appends to); each query checkpoints its progress, so a
 restart resumes where it stopped.  Each micro-batch is merged into a stored
-table with one row per key.  Counts and latest times only grow, so the greatest
-value counts, and a retried batch changes nothing.  Counts keep their state in
-Spark's state store and hand over only the groups that changed; latest times
-need no state but the table.
+table with one row per key, and a retried batch changes nothing.  Latest times
+need no state but the table.  Distinct counts keep what they have counted in
+files beside it, which cost a sequential read and write however many values
+there are.  Counts of rows and the triage keep their state in Spark's state store.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.periods import DEFAULT_AS_OF, PERIODS, cutoff
-from fleetlens.operators.live_table import LiveTable
+from fleetlens.operators.live_table import DistinctCounts, LiveTable
 from fleetlens.plans import triage
 from fleetlens.plans.usage import DESCRIPTION_WIDTH, counted_modules
 from fleetlens.session import run_folder
@@ -67,14 +67,15 @@ def read_export_stream(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def run_into_table(rows: DataFrame, paths: StreamPaths, table: LiveTable, mode: str = "update") -> DataFrame:
+def run_into_table(rows: DataFrame, paths: StreamPaths, table: LiveTable | DistinctCounts,
+                   mode: str = "update") -> DataFrame:
     """Merge a stream into ``table`` until the available input is consumed, and return the table."""
     query = (rows.writeStream.outputMode(mode).option("checkpointLocation", paths.checkpoint)
              .foreachBatch(table.merge).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    return table.current(rows.sparkSession)
+    return (table.table if isinstance(table, DistinctCounts) else table).current(rows.sparkSession)
 
 
 # ---------------------------------------------------------------- module sightings
@@ -94,19 +95,16 @@ def module_daily_users(spark: SparkSession, folder: str, known_modules: DataFram
     """Stream distinct installations per module name and calendar day of sighting.
 
     The catalog is a static lookup joined to the stream.  Each (day, module,
-    user) is kept once in state, then counted; late rows still count because
-    no watermark drops them.  The stored table is partitioned by day.
+    user) is stored once, then counted; late rows still count because what was
+    counted is never dropped.  The stored table is partitioned by day.
     """
-    use_rocksdb_when_unset(spark)
     ids = counted_modules(known_modules).select(F.col("id").alias("module_id"),
                                                 F.col("module_name").alias("module"))
     rows = read_export_stream(spark, folder, "module_last_seen", files_per_batch)
     sightings = (rows.filter(F.col("last_seen").isNotNull()).join(ids, "module_id", "inner")
                  .select(F.to_date("last_seen").alias("day"), "module", "user_id"))
-    counts = sightings.dropDuplicates(["day", "module", "user_id"]).groupBy("day", "module") \
-        .agg(F.count(F.lit(1)).alias("users"))
-    return run_into_table(counts, paths, LiveTable(
-        paths.output, "day date, module string, users bigint", ("day", "module"), "users", part="day"))
+    table = LiveTable(paths.output, "day date, module string, users bigint", ("day", "module"), "users", part="day")
+    return run_into_table(sightings, paths, DistinctCounts(table, "user_id"), "append")
 
 
 # ---------------------------------------------------------------- surfaces and installs
@@ -116,17 +114,14 @@ def surface_counts_stream(spark: SparkSession, folder: str, paths: StreamPaths,
                           as_of: str | dt.date = DEFAULT_AS_OF,
                           files_per_batch: int | None = None) -> DataFrame:
     """Stream the per-period surface report: distinct ids per full description."""
-    use_rocksdb_when_unset(spark)
     rows = read_export_stream(spark, folder, "surface_last_seen", files_per_batch)
     periods = F.array(*[F.when(F.col("last_seen") >= cutoff(as_of, d), F.lit(label))
                         for label, d in PERIODS])
     tagged = (rows.filter(F.col("last_seen") >= cutoff(as_of, max(d for _, d in PERIODS)))
               .select(F.explode(F.array_compact(periods)).alias("type"), "surface_description", "id"))
-    counts = tagged.dropDuplicates(["type", "surface_description", "id"]) \
-        .groupBy("type", "surface_description").agg(F.count(F.lit(1)).alias("count"))
-    current = run_into_table(counts, paths, LiveTable(
-        paths.output, "type string, surface_description string, count bigint", ("type", "surface_description"), "count",
-        buckets=8))
+    table = LiveTable(paths.output, "type string, surface_description string, count bigint",
+                      ("type", "surface_description"), "count", buckets=8)
+    current = run_into_table(tagged, paths, DistinctCounts(table, "id"), "append")
     return current.select("type", F.substring("surface_description", 1, DESCRIPTION_WIDTH)
                           .alias("description"), "count")
 

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators.live_table import LiveTable
+from fleetlens.operators.live_table import DistinctCounts, LiveTable
 from fleetlens.plans.state import merge_module_sightings
 from fleetlens.streaming import jobs as streams
 from tests.helpers import bag
@@ -144,3 +144,31 @@ def test_day_of_a_stored_stream_holds_one_count_per_module(spark, scratch):
     streams.module_daily_users(spark, f"{scratch}/in", known, paths, files_per_batch=1)
     newest = sorted(os.listdir(f"{scratch}/out/day=2026-02-01"))[-1]
     assert [(r.module, r.users) for r in spark.read.parquet(f"{scratch}/out/day=2026-02-01/{newest}").collect()] == [("m1", 6)]
+
+
+def test_distinct_counts_store_each_value_once_and_survive_replays(spark, scratch):
+    first, second = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+    batches = [[(first, 1, 10), (first, 1, 10), (first, 1, None), (second, 2, 10)],
+               [(first, 1, 10), (first, 1, 11), (first, 1, None), (first, None, 10)],
+               [], [(second, 2, 10), (second, 2, 12), (first, None, 10)]]
+    for part in ("day", None):
+        counts = DistinctCounts(LiveTable(f"{scratch}/{part}", TABLE, ("day", "k"), "n", part, buckets=2), "user")
+        for number, rows in enumerate(batches):
+            for _ in range(2):  # each batch is repeated, as after a stop before its progress was stored
+                counts.merge(spark.createDataFrame(rows, "day date, k bigint, user bigint"), number)
+        assert bag(counts.table.current(spark).select("day", "k", "n").collect()) == bag(
+            {(first, 1, 3), (first, None, 1), (second, 2, 2)})
+        seen = spark.read.parquet(f"{scratch}/{part}/_seen")
+        assert seen.count() == seen.select("day", "k", "user").distinct().count() == 6
+
+
+def test_distinct_counts_of_streams_need_no_state_store(spark, scratch):
+    known = spark.createDataFrame([(1, "m1", "CONNECTION", "")],
+                                  "id bigint, module_name string, module_type string, module_version string")
+    _export_in_parts(spark, f"{scratch}/in", "module_last_seen", ROWS, SCHEMA, 2)
+    _export_in_parts(spark, f"{scratch}/in", "surface_last_seen", [(1, "s", dt.datetime(2026, 2, 1))],
+                     "id bigint, surface_description string, last_seen timestamp_ntz", 1)
+    streams.module_daily_users(spark, f"{scratch}/in", known, streams.StreamPaths(f"{scratch}/mck", f"{scratch}/m"))
+    streams.surface_counts_stream(spark, f"{scratch}/in", streams.StreamPaths(f"{scratch}/sck", f"{scratch}/s"))
+    for checkpoint in ("mck", "sck"):
+        assert os.path.isdir(f"{scratch}/{checkpoint}/commits") and not os.path.exists(f"{scratch}/{checkpoint}/state")
