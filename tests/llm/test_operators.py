@@ -62,6 +62,18 @@ def test_odd_rows_give_one_row_each(spark, name):
     assert OPERATORS[name](spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_encoder_keeps_which_tokens_fit_and_solves_long_words(monkeypatch):
+    with open(vocabulary("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = bpe.BytePairEncoder(file.read())
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    words = ["".join(RANDOM.choice(("th", "er", "in", "é", "tion", "a")) for _ in range(n)) for n in (1, 5, 30, 60, 3000)]
+    found = [encoder.encode(f"{w} {w}, {w}!").tolist() for w in words]
+    assert found == [library.encode(f"{w} {w}, {w}!", add_special_tokens=False).ids for w in words]
+    encoder.forget()
+    monkeypatch.setattr(encoder, "_keep_apart", None)  # would fail if it were asked again
+    assert [encoder.encode(f"{w} {w}, {w}!").tolist() for w in words] == found
+
+
 def test_encoding_equals_the_library(spark):
     texts = [prose(40), "it's  two\n spaces ", " a", "<|endoftext|> b", "aaaaaaaaaaa", "1234.5 ..,,", "\u0085x \x1c"]
     texts += ["".join(RANDOM.choice("ab \n'sté1.") for _ in range(50)) for _ in range(60)]
