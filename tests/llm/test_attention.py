@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fleetlens.llm import attention
+from fleetlens.llm import attention, language_model
 
 TOKENS = [bytes([b]) for b in range(33, 233)] + [b" " + bytes([b]) for b in range(97, 123)]
 
@@ -47,3 +47,36 @@ def test_training_follows_the_slope_and_leaves_unseen_ids_alone():
     assert attention.run(ids, owner, by, model)[0].sum() > before
     unseen = np.setdiff1d(np.arange(len(TOKENS)), ids)
     assert len(unseen) > 100 and not (model.table - start)[unseen].any()
+
+
+def test_words_are_read_by_their_first_and_last_id():
+    first, owner, by = some_texts()
+    last = np.random.default_rng(6).permutation(first)
+    model = attention.Model.first(by)
+    model.match[:], model.out[:] = np.eye(attention.WIDTH), np.eye(128, attention.WIDTH)
+    chance, _ = attention.run(first, owner, by, model, last=last)
+    given = (model.vector[np.r_[len(TOKENS), first[:-1]]] + model.vector[np.r_[len(TOKENS), last[:-1]]]).astype(float) / 2
+    for i in range(200):
+        seen = np.arange(max(i // 32 * 32 - 32, 0), i + 1)
+        seen = seen[owner[seen] == owner[i]]
+        weight = np.exp(given[seen] @ given[i])
+        p = np.exp(model.out @ (given[i] + weight @ given[seen] / weight.sum()) + model.bias)
+        assert chance[i] == pytest.approx(np.log(p[by.of[first[i]]] / p.sum()) + np.log(by.share[first[i]]), abs=1e-3)
+    squares = np.zeros(len(model.table), np.float32)
+    for _ in range(5):
+        attention.run(first, owner, by, model, squares, last)
+    assert attention.run(first, owner, by, model, last=last)[0].sum() > chance.sum()
+
+
+def test_long_words_take_one_position_each():
+    """Two texts of three distinct words, which have up to 900 ids."""
+    row = {"sizes": language_model.packed(np.array([4, 3])), "held_out": [False, True],
+           "places": language_model.packed(np.array([0, 1, 2, 3, 2, 0, 3], np.int32)),
+           "first": [language_model.packed(np.array(x, np.int32)) for x in ([5, 300], [70_000])],
+           "last": [language_model.packed(np.array(x, np.int32)) for x in ([6, 300], [8])]}
+    first, owner, last = language_model.read_texts(row, 90_000)
+    assert first.tolist() == [5, 300, 70_000, 89_999, 70_000, 5, 89_999]
+    assert last.tolist() == [6, 300, 8, 89_999, 8, 6, 89_999]
+    assert owner.tolist() == [0, 0, 0, 0, 1, 1, 1]
+    (learned,) = language_model.read_training_texts([row], range(16), 90_000)
+    assert [x.tolist() for x in learned] == [[5, 300, 70_000, 89_999], [0] * 4, [6, 300, 8, 89_999]]
